@@ -63,8 +63,8 @@ def score_task(spark: SparkSession, clean: str, model: str, predictions: str) ->
 
 
 def _read_clean(spark: SparkSession, clean: str) -> DataFrame:
-    numbers = cast_rows(read_delimited(spark, clean, _SEPARATOR).select(FIELDS), "int")
-    return split_label(cut_columns(numbers.withColumn("line_id", field(0)), 1, None), inputs.COUNT_WIDTH)
+    rows = read_delimited(spark, clean, _SEPARATOR).select(field(0).cast("bigint").alias("line_id"), FIELDS)
+    return split_label(cast_rows(cut_columns(rows, 1, None), "int"), inputs.COUNT_WIDTH)
 
 
 @contextmanager

@@ -1,10 +1,11 @@
 """What all models and all trainers share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 from typing import ClassVar, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from rowmill.functions.literals import local_frame
 from rowmill.functions.numbers import all_finite
 from rowmill.operators.columns import with_evaluated
-from rowmill.sources.scratch import cached
 from rowmill.sources.tables import MODEL_SCHEMA
 
 
@@ -78,21 +78,31 @@ def require_row_key(keep: Sequence[str]) -> list[str]:
     return list(keep)
 
 
-@contextmanager
-def training_set(rows: DataFrame, n_classes: int | None = None) -> Iterator[DataFrame]:
-    """Cache and check rows of ``features``, with a ``label`` if ``n_classes`` is given, and shape them for Spark ML."""
-    if n_classes is not None and n_classes < 2:
-        raise ValueError(f"a classifier needs at least 2 classes, not {n_classes}")
-    with cached(rows):
-        _check_training_rows(rows, n_classes)
-        columns = [array_to_vector("features").alias("features")]
-        if n_classes is not None:
-            classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-            columns.append(F.col("label").cast("double").alias("label", metadata=classes))
-        yield rows.select(columns)
+def sum_over_batches(rows: DataFrame, batch_sums: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """Add up the equally long vectors that a function makes of each batch of rows. Each task emits one."""
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(batch_sums(batch) for batch in batches if len(batch))
+        if np.ndim(total):
+            yield pa.record_batch({"place": np.arange(len(total)), "total": total})
+
+    sums = rows.mapInArrow(task_sums, "place BIGINT, total DOUBLE").groupBy("place").sum("total")
+    return np.array([total for _, total in sorted(sums.collect())])
 
 
-def _check_training_rows(rows: DataFrame, n_classes: int | None) -> None:
+def ml_examples(rows: DataFrame, n_classes: int | None = None) -> DataFrame:
+    """Rows of ``features``, with a ``label`` if ``n_classes`` is given, in the shape that Spark ML takes."""
+    columns = [array_to_vector("features").alias("features")]
+    if n_classes is not None:
+        classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+        columns.append(F.col("label").cast("double").alias("label", metadata=classes))
+    return rows.select(columns)
+
+
+def checked_width(rows: DataFrame, n_classes: int | None = None) -> int:
+    """The number of ``features``, once all rows prove to have as many, all finite, and a ``label`` that is a class."""
+    if n_classes is not None and n_classes < 2:
+        raise ValueError(f"a classifier needs at least 2 classes, not {n_classes}")
     label, width = F.col("label"), F.size("features")
     is_class = F.lit(True) if n_classes is None else label.between(0, n_classes - 1) & (label == F.rint(label))
     narrowest, widest, n_not_finite, n_mislabelled = rows.agg(
@@ -109,3 +119,4 @@ def _check_training_rows(rows: DataFrame, n_classes: int | None) -> None:
         raise ValueError(f"{n_not_finite} rows have a feature that is no finite number")
     if n_mislabelled:
         raise ValueError(f"{n_mislabelled} rows have a label that is no class from 0 to {n_classes - 1}")
+    return widest

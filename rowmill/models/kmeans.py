@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowmill.functions.literals import array_literal, local_frame
 from rowmill.functions.vectors import nearest_centre, nearest_distance
-from rowmill.models.base import PointModel, training_set
+from rowmill.models.base import PointModel, checked_width, ml_examples
 from rowmill.operators.sampling import DEFAULT_SEED
 from rowmill.sources.scratch import cached
 
@@ -41,9 +41,10 @@ def train_kmeans(points: DataFrame, k: int, max_iterations: int = 20, seed: int
     """Find ``k`` centres of the ``features``, or fewer if there are fewer distinct points."""
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    with training_set(points) as vectors:
+    with cached(points):
+        checked_width(points)
         # Spark ML insists on two clusters. One step from any single centre leads to the mean.
-        fitted = KMeans(k=max(k, 2), maxIter=max_iterations if k > 1 else 0, seed=seed).fit(vectors)
+        fitted = KMeans(k=max(k, 2), maxIter=max_iterations if k > 1 else 0, seed=seed).fit(ml_examples(points))
         model = KMeansModel([centre.tolist() for centre in fitted.clusterCenters()[:k]])
         return model if k > 1 else refine_centres(model, points, 1)
 

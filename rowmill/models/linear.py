@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowmill.functions.vectors import best_class, dot
-from rowmill.models.base import PointModel, training_set
+from rowmill.models.base import PointModel, checked_width, ml_examples
+from rowmill.models.hinge import minimise_hinge
+from rowmill.sources.scratch import cached
+
+# Newton's method costs the square of the width for each row. Wider rows go to Spark ML's first-order solver.
+MAX_NEWTON_WIDTH = 256
 
 
 @dataclass(frozen=True)
@@ -80,16 +85,22 @@ def train_logistic(rows: DataFrame, n_classes: int = 2, max_iterations: int = 10
     """Minimise the log loss, without a penalty, over rows of ``label`` and ``features``."""
     family = "binomial" if n_classes == 2 else "multinomial"
     trainer = LogisticRegression(family=family, fitIntercept=False, regParam=0.0, maxIter=max_iterations)
-    with training_set(rows, n_classes) as examples:
+    with cached(rows):
+        checked_width(rows, n_classes)
+        examples = ml_examples(rows, n_classes)
         weights = _fit_all_features(examples, lambda data: trainer.fit(data).coefficientMatrix.toArray())
     return LogisticModel((weights if n_classes == 2 else weights[1:] - weights[0]).tolist())
 
 
 def train_svm(rows: DataFrame, max_iterations: int = 100, penalty: float = 0.01) -> SvmModel:
     """Minimise the mean hinge loss plus ``penalty / 2`` times the squared weights, for labels 0 and 1."""
-    trainer = LinearSVC(fitIntercept=False, standardization=False, regParam=penalty, maxIter=max_iterations)
-    with training_set(rows, 2) as examples:
-        weights = _fit_all_features(examples, lambda data: trainer.fit(data).coefficients.toArray()[np.newaxis])
+    if not penalty > 0:
+        raise ValueError(f"the penalty must be above 0, not {penalty!r}")
+    with cached(rows):
+        if (width := checked_width(rows, 2)) <= MAX_NEWTON_WIDTH:
+            return SvmModel(minimise_hinge(rows, width, penalty, max_iterations + 1).tolist())
+        trainer = LinearSVC(fitIntercept=False, standardization=False, regParam=penalty, maxIter=max_iterations)
+        weights = _fit_all_features(ml_examples(rows, 2), lambda data: np.array([trainer.fit(data).coefficients]))
     return SvmModel(weights[0].tolist())
 
 

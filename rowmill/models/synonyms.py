@@ -13,6 +13,7 @@ from rowmill.functions.literals import array_literal
 from rowmill.functions.vectors import as_matrix, nearest_distance
 from rowmill.models.kmeans import train_kmeans
 from rowmill.models.words import WordVectorModel
+from rowmill.operators.lookup import lookup_join
 from rowmill.operators.sampling import sample
 from rowmill.session import broadcast_limit
 from rowmill.sources.scratch import materialize
@@ -125,7 +126,9 @@ def _search_shards(visits: DataFrame, sharded: DataFrame, n: int, shard_words: i
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return _best_matches(queries, candidates, n)
 
-    return visits.groupBy(*shard, "copy").cogroup(residents.groupBy(*shard, "copy")).applyInArrow(search, _MATCH_SCHEMA)
+    # toDF makes the columns of the two sides distinct, although they come from the same table.
+    groups = [side.toDF(*side.columns).groupBy(*shard, "copy") for side in (visits, residents)]
+    return groups[0].cogroup(groups[1]).applyInArrow(search, _MATCH_SCHEMA)
 
 
 def _cells_within_reach(centres: np.ndarray, radii: np.ndarray, inhabited: np.ndarray):

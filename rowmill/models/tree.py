@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowmill.functions.literals import double_sql
-from rowmill.models.base import PointModel, training_set
+from rowmill.models.base import PointModel, checked_width, ml_examples
 from rowmill.operators.sampling import DEFAULT_SEED
+from rowmill.sources.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,9 @@ def train_tree(
     Every node, inner ones too, records how many rows reach it and their commonest label, ties to the lowest.
     """
     trainer = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed)
-    with training_set(rows, n_classes) as examples:
-        splits = TreeModel(_described_nodes(trainer.fit(examples).toDebugString))
+    with cached(rows):
+        checked_width(rows, n_classes)
+        splits = TreeModel(_described_nodes(trainer.fit(ml_examples(rows, n_classes)).toDebugString))
         leaf_counts = rows.groupBy(splits.leaf().alias("leaf"), F.col("label").cast("int")).count().collect()
 
     labels = defaultdict(Counter)

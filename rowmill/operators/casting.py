@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from rowmill.functions.fields import FIELDS, field, field_range
 from rowmill.functions.numbers import all_finite, all_present, digit_numbers, float_numbers
-from rowmill.operators.columns import column_at, is_ragged, parse_position, text_fields, to_ragged, with_evaluated
+from rowmill.operators.columns import (
+    all_columns,
+    column_at,
+    is_ragged,
+    parse_position,
+    text_fields,
+    to_ragged,
+    with_evaluated,
+)
 
 CAST_METHODS = ("no", "int", "float")
 INVALID_METHOD = "Invalid method!"
@@ -69,7 +77,7 @@ def split_label(rows: DataFrame, label: int | str) -> DataFrame:
         others = F.concat(field_range(0, position), field_range(position + 1, None))
         return rows.withColumns({"label": field(position), "features": others.cast("array<double>")}).drop(FIELDS)
     position = rows.columns.index(label) if label in rows.columns else parse_position(label)
-    others = (rows[other].cast("double") for other in range(len(rows.columns)) if other != position)
+    others = (column.cast("double") for other, column in enumerate(all_columns(rows)) if other != position)
     return rows.select(column_at(rows, position).alias("label"), F.array(*others).alias("features"))
 
 

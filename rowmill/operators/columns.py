@@ -18,6 +18,11 @@ def is_ragged(rows: DataFrame) -> bool:
     return FIELDS in rows.columns
 
 
+def all_columns(rows: DataFrame) -> list[Column]:
+    """The frame's columns in order, whatever characters their names hold."""
+    return [F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns]
+
+
 def parse_position(position: object) -> int:
     """A position from 0, given as a number or as a string of ASCII digits."""
     if isinstance(position, str) and position.isascii() and position.isdigit():
@@ -30,20 +35,20 @@ def parse_position(position: object) -> int:
 def column_at(rows: DataFrame, column: int | str) -> Column:
     """The column with that name, or the field at that position, which is null where a ragged row is too short."""
     if column in rows.columns:
-        return rows[rows.columns.index(column)]
+        return all_columns(rows)[rows.columns.index(column)]
     position = parse_position(column)
     if is_ragged(rows):
         return field(position)
     if position >= len(rows.columns):
         raise ValueError(f"{INVALID_COLUMNS} There are only {len(rows.columns)}")
-    return rows[position]
+    return all_columns(rows)[position]
 
 
 def text_fields(rows: DataFrame) -> Column:
     """The fields of a ragged or typed row as an array of text."""
     if is_ragged(rows):
         return F.col(FIELDS).cast("array<string>")
-    return F.array(*(rows[position].cast("string") for position in range(len(rows.columns))))
+    return F.array(*(column.cast("string") for column in all_columns(rows)))
 
 
 def to_ragged(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from rowmill.functions.fields import FIELDS, field_range, split_fields
-from rowmill.operators.columns import is_ragged, to_ragged, with_evaluated
+from rowmill.operators.columns import all_columns, is_ragged, to_ragged, with_evaluated
 
 Expression = Column | str
 RowFunction = Callable[[list], object]
@@ -50,18 +50,20 @@ def map_batches(
     rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str
 ) -> DataFrame:
     """Apply the caller's vectorised function to batches of rows."""
+    names = rows.columns
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(function, batches)
+        return (function(batch.set_axis(names, axis="columns")) for batch in batches)
 
-    return rows.mapInPandas(apply, schema)
+    # mapInPandas cannot take names that hold a dot.
+    return rows.toDF(*map(str, range(len(names)))).mapInPandas(apply, schema)
 
 
 def cut_columns(rows: DataFrame, start: int | None, end: int | None) -> DataFrame:
     """Keep the fields from ``start`` up to but without ``end``, as a Python slice does."""
     if is_ragged(rows):
         return rows.withColumn(FIELDS, field_range(start, end))
-    return rows.select([rows[position] for position in range(len(rows.columns))[start:end]])
+    return rows.select(all_columns(rows)[start:end])
 
 
 def distinct_within_rows(rows: DataFrame) -> DataFrame:

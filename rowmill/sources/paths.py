@@ -57,8 +57,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def holds_parquet(spark: SparkSession, folder: str) -> bool:
     """Whether Parquet files lie directly in ``folder``."""
-    file_system, pattern = _locate(spark, join(literal_glob(folder), "*.parquet"))
-    return bool(file_system.globStatus(pattern))
+    file_system, location = _locate(spark, folder)
+    only_parquet = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.parquet")
+    return len(file_system.listStatus(location, only_parquet)) > 0
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
