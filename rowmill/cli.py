@@ -20,7 +20,7 @@ from rowmill.jobs import (
     tasks,
     text_files,
 )
-from rowmill.session import build_session
+from rowmill.session import session_builder
 from rowmill.sources import paths
 from rowmill.sources.tables import write_table
 from rowmill.streaming import jobs as streams
@@ -50,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then show the first rows of its result or save all of them."""
     options = vars(_parser().parse_args(argv))
     name, save = options.pop("job"), options.pop("save")
-    spark = build_session(f"rowmill {name}")
+    spark = session_builder(f"rowmill {name}").getOrCreate()
     try:
         if save:
             paths.require_new(spark, save)
@@ -77,5 +77,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, **_OPTION_FORMS.get(kind, {}))
     elif kind in _OPTION_FORMS or str in (kind, *get_args(kind)):
-        flag, note = f"--{parameter.name.replace('_', '-')}", None if parameter.default is None else "default: %(default)s"
+        flag = f"--{parameter.name.replace('_', '-')}"
+        note = None if parameter.default is None else "default: %(default)s"
         command.add_argument(flag, default=parameter.default, help=note, **_OPTION_FORMS.get(kind, {}))

@@ -35,39 +35,38 @@ def finite_number(text: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def digit_numbers(fields: Column) -> Column:
-    """All fields as BIGINTs, or null unless each is made of digits. Values from 2^63 on become null elements."""
-    only_digits = F.array_join(fields, "", "?").rlike(r"\A\d*+\z") & ~F.array_contains(fields, "")
-    return F.when(only_digits, fields.try_cast("array<bigint>"))
+def whole_numbers(fields: Column) -> Column:
+    """All fields as BIGINTs. The result passes :func:`all_converted` exactly if each is a whole number."""
+    return F.when(_made_of(fields, "0-9"), fields.try_cast("array<bigint>"))
 
 
 def float_numbers(fields: Column) -> Column:
-    """All fields as DOUBLEs, or null unless each is a float.
+    """All fields as DOUBLEs. The result passes :func:`all_converted` exactly if each is a float.
 
-    The grammar is matched once, against the joined row. Unlike a match per field with ``forall``, that
-    stays inside whole-stage code generation.
+    On the characters of plain decimals the cast is as strict as the grammar, so only the few rows with other
+    characters are matched against that. The match is on the joined row: unlike one per field with ``forall``,
+    it stays inside whole-stage code generation.
     """
     line = F.array_join(fields, ",", "?")
-    return (
-        F.when(F.array_join(fields, "").contains(","), None)
-        .when(line.rlike(_list_of(_DECIMAL)) | (F.size(fields) == 0), fields.try_cast("array<double>"))
-        .when(line.rlike(_list_of(FLOAT_PATTERN)), F.split(_unsigned_nan(line), ",").try_cast("array<double>"))
-    )
+    all_floats = line.rlike(rf"\A{FLOAT_PATTERN}(?:,{FLOAT_PATTERN})*+\z") & ~F.concat_ws("", fields).contains(",")
+    plain = F.when(_made_of(fields, "0-9.eE +-"), fields.try_cast("array<double>"))
+    return plain.when(all_floats, F.split(_unsigned_nan(line), ",").try_cast("array<double>"))
 
 
-def all_present(numbers: Column) -> Column:
-    """Whether an array of whole numbers is not null and holds no null."""
-    # A search that cannot succeed answers null, and not false, exactly if it met a null.
-    return F.array_contains(numbers, -1).isNotNull()
+def all_converted(numbers: Column) -> Column:
+    """Whether a result of :func:`whole_numbers` or :func:`float_numbers` is not null and holds no null."""
+    # A search that fails answers null, and not false, exactly if it met a null. No result holds both NaN and null.
+    return F.array_contains(numbers, math.nan).isNotNull()
 
 
 def all_finite(numbers: Column) -> Column:
-    """Whether no element of a non-empty array is infinite or NaN, which Spark orders above infinity."""
-    return (F.array_max(numbers) < math.inf) & (F.array_min(numbers) > -math.inf)
+    """Whether no element of a non-empty array is null, NaN or infinite."""
+    return ~F.array_contains(numbers, math.nan) & (F.array_max(numbers) < math.inf) & (F.array_min(numbers) > -math.inf)
 
 
-def _list_of(pattern: str) -> str:
-    return rf"\A{pattern}(?:,{pattern})*+\z"
+def _made_of(fields: Column, characters: str) -> Column:
+    """Whether no field is empty or holds anything outside a character class. A failing cast costs an exception."""
+    return F.concat_ws("", fields).rlike(rf"\A[{characters}]*+\z") & ~F.array_contains(fields, "")
 
 
 def _unsigned_nan(text: Column) -> Column:

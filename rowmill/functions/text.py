@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 def ascii_lower(text: Column) -> Column:
     """Lower A-Z and leave every other character as it is, which ``lower`` would not."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Looking for a capital costs far less than translating.
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def text_lines(text: Column) -> Column:

@@ -89,8 +89,8 @@ def sampled_itemsets(
     """A quick estimate of the frequent sets and their support, from a random share of the baskets."""
     drawn = sample(inputs.baskets(spark, data_dir, source), fraction, seed, row_id="line_id")
     model = train_itemsets(drawn, min_support)
-    n_sampled = F.lit(model.n_baskets).cast("bigint")
-    return _listing(model, ",").select("itemset", (F.col("freq") / n_sampled).alias("support"), n_sampled.alias("n_sampled"))
+    found = _listing(model, ",").withColumn("n_sampled", F.lit(model.n_baskets).cast("bigint"))
+    return found.selectExpr("itemset", "freq / n_sampled AS support", "n_sampled")
 
 
 def _listing(model: ItemsetModel, separator: str) -> DataFrame:

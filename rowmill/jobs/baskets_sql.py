@@ -4,7 +4,7 @@ from rowmill.jobs.inputs_sql import BASKET_ITEMS, RECORDS
 
 
 def _mined(items: str) -> str:
-    """The tables ``items``, ``total`` and ``itemsets``: each frequent set is grown by the later items of its baskets."""
+    """The tables ``items``, ``total`` and ``itemsets``: each frequent set grows by its baskets' later items."""
     return f"""
 WITH RECURSIVE items AS MATERIALIZED {items},
 total AS (SELECT count(DISTINCT line_id) AS n FROM items),
@@ -19,7 +19,8 @@ itemsets AS MATERIALIZED (SELECT members, count(*) AS freq FROM holders GROUP BY
 
 
 def _listing(separator: str) -> str:
-    return f"SELECT array_to_string(members, '{separator}') AS itemset, len(members)::INT AS n_items, freq FROM itemsets"
+    itemset = f"array_to_string(members, '{separator}')"
+    return f"SELECT {itemset} AS itemset, len(members)::INT AS n_items, freq FROM itemsets"
 
 
 _RULES = """,

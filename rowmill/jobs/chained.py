@@ -24,6 +24,7 @@ from rowmill.sources.scratch import new_path
 from rowmill.sources.tables import SEPARATORS, read_table, write_table
 
 _SEPARATOR = SEPARATORS["count_lines"]
+_DRAFT_MARK = ".draft-"
 
 
 def chained_tasks_job(
@@ -31,9 +32,12 @@ def chained_tasks_job(
 ) -> DataFrame:
     """Clean the count rows, learn naive Bayes from them and predict them, going on where an earlier call stopped.
 
-    ``output`` gets the folders ``clean``, ``model`` and ``predictions``. A finished chain is refused.
+    ``output`` gets the folders ``clean``, ``model`` and ``predictions``. It is refused if it holds a finished chain,
+    or if it exists and no chain was begun in it.
     """
     folder = output or new_path(spark, "chained-tasks")
+    if "clean" not in (name.partition(_DRAFT_MARK)[0] for name in paths.list_names(spark, folder)):
+        paths.require_new(spark, folder)
     clean, model, predictions = (paths.join(folder, name) for name in ("clean", "model", "predictions"))
     if not paths.exists(spark, clean):
         clean_task(inputs.counts(spark, data_dir, source), clean)
@@ -58,8 +62,8 @@ def train_task(spark: SparkSession, clean: str, model: str) -> None:
 def score_task(spark: SparkSession, clean: str, model: str, predictions: str) -> None:
     """Predict the stored clean rows with the stored model."""
     with _draft_of(spark, predictions) as draft:
-        scored = predict(load_model(spark, model, NaiveBayesModel.kind), _read_clean(spark, clean), ["line_id", "label"])
-        write_table(scored, draft)
+        bayes = load_model(spark, model, NaiveBayesModel.kind)
+        write_table(predict(bayes, _read_clean(spark, clean), ["line_id", "label"]), draft)
 
 
 def _read_clean(spark: SparkSession, clean: str) -> DataFrame:
@@ -69,6 +73,6 @@ def _read_clean(spark: SparkSession, clean: str) -> DataFrame:
 
 @contextmanager
 def _draft_of(spark: SparkSession, path: str) -> Iterator[str]:
-    draft = f"{paths.require_new(spark, path).rstrip('/')}.draft-{uuid.uuid4().hex}"
+    draft = paths.require_new(spark, path).rstrip("/") + _DRAFT_MARK + uuid.uuid4().hex
     yield draft
     paths.publish(spark, draft, path)

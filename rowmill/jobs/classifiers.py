@@ -21,7 +21,12 @@ from rowmill.sources.tables import write_table
 
 
 def train_logistic_job(
-    spark: SparkSession, data_dir: str, *, source: str | None = None, output: str | None = None, max_iterations: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    output: str | None = None,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Fit and save a two-class logistic regression, and report the weight of each feature."""
     output = output_path(spark, output, "logistic")
@@ -31,7 +36,12 @@ def train_logistic_job(
 
 
 def train_multiclass_logistic_job(
-    spark: SparkSession, data_dir: str, *, source: str | None = None, output: str | None = None, max_iterations: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    output: str | None = None,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Fit and save a four-class logistic regression, and report its weights. Those of class 0 are zero."""
     output = output_path(spark, output, "multiclass-logistic")
@@ -41,7 +51,12 @@ def train_multiclass_logistic_job(
 
 
 def train_svm_job(
-    spark: SparkSession, data_dir: str, *, source: str | None = None, output: str | None = None, max_iterations: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    output: str | None = None,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Fit and save a linear support vector machine, and report the weight of each feature."""
     output = output_path(spark, output, "svm")
@@ -112,8 +127,8 @@ def classify_rows_tree(
     output = output_path(spark, output, "tree-classes")
     with cached(inputs.examples(spark, data_dir, TWO_CLASSES, source)) as examples:
         tree = train_tree(examples, TWO_CLASSES.n_classes)
-        classified = examples.select("line_id", "label", tree.leaf().alias("leaf"), tree.prediction().alias("prediction"))
-        return write_table(classified, output)
+        classified = examples.withColumns({"leaf": tree.leaf(), "prediction": tree.prediction()})
+        return write_table(classified.drop("features"), output)
 
 
 def naive_bayes_confusion(

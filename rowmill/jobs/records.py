@@ -2,9 +2,10 @@
 
 import re
 import string
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from types import MappingProxyType
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from rowmill.operators.rows import (
     distinct_within_rows,
     filter_rows,
     filter_with,
+    map_batches,
     map_rows,
     map_with,
 )
@@ -99,6 +101,29 @@ def map_by_function(
     return map_with(sentences, function, result_type).withColumnRenamed(FIELDS, "words")
 
 
+def unit_rates(records: pd.DataFrame) -> pd.DataFrame:
+    """Each record's units per second, where it gives both numbers and took any time."""
+    seconds = records["millis"].astype(float) / 1000
+    return records[["line_id"]].assign(rate=records["units"] / seconds.where(seconds > 0))
+
+
+def map_by_batch_function(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    function: Callable[[pd.DataFrame], pd.DataFrame] = unit_rates,
+    columns: Sequence[str] = ("units", "millis"),
+    schema: str = "line_id BIGINT, rate DOUBLE",
+) -> DataFrame:
+    """Apply a pandas function to batches of typed records: by default, work out each one's units per second.
+
+    The function gets ``line_id`` and the named ``columns``; no others are parsed or sent to Python.
+    """
+    typed = to_typed(inputs.records(spark, data_dir, source), RECORD_COLUMNS)
+    return map_batches(typed.select("line_id", *columns), function, schema)
+
+
 def filter_by_expression(
     spark: SparkSession, data_dir: str, *, source: str | None = None, condition: Expression | None = None
 ) -> DataFrame:

@@ -32,6 +32,10 @@ SELECT line_id, list_filter(
 FROM {SENTENCE_ROWS}
 """
 
+UNIT_RATES_SQL = f"""
+SELECT line_id, units::DOUBLE / nullif(millis::DOUBLE / 1000, 0) AS rate FROM ({TYPED_RECORDS_SQL})
+"""
+
 SLOW_FAILURES_SQL = f"SELECT line_id, line FROM {RECORDS} WHERE fields[6] IN ('fail', 'retry') AND {_MILLIS} >= 1000"
 
 NON_ZERO_AMOUNTS_SQL = f"SELECT line_id, line FROM {RECORDS} WHERE {_AMOUNT} <> 0"

@@ -23,7 +23,8 @@ def score_logistic_job(
 ) -> DataFrame:
     """Write every point's chance of class 1, and its class, under a saved two-class logistic model."""
     logistic = inputs.point_model(spark, data_dir, model, "logistic-regression")
-    return _score_points(spark, data_dir, source, output, probability=logistic.probability(), prediction=logistic.prediction())
+    probability, prediction = logistic.probability(), logistic.prediction()
+    return _score_points(spark, data_dir, source, output, probability=probability, prediction=prediction)
 
 
 def score_multiclass_logistic_job(

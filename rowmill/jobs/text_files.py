@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.functions.fields import FIELDS, field
-from rowmill.functions.literals import local_frame
 from rowmill.jobs import inputs
 from rowmill.jobs.inputs import RecordField
 from rowmill.operators.casting import cast_rows
@@ -40,18 +39,18 @@ def prepare_records_job(
     """
     folders = OwnerFolders(spark, root, owner_id)
     preview_path = paths.require_new(spark, folders.location(DATA, output) + ".previews")
+    text = {"type": "file", "charset": "utf-8", "separator": RECORD_SEPARATOR}
     is_wanted = f"lambda row: len(row) == {len(RecordField)} and row[{RecordField.STATE}] == 'ok'"
     flow = describe_chain(
         [
-            ("read", "data-instream", {"path": source, "type": "file", "charset": "utf-8", "separator": RECORD_SEPARATOR}),
+            ("read", "data-instream", {"path": source, **text}),
             ("successful", "filter", {"lambda": is_wanted}),
             ("cut", "split-col", {"start": str(RecordField.TIME), "end": str(RecordField.STATE)}),
-            ("by_time", "sort", {"columns": "0", "ascending": "True"}),
+            ("by_time", "sort", {"columns": "0", "ascending": "True", "tieSeparator": RECORD_SEPARATOR}),
             ("write", "data-outstream", {"path": output, "separator": RECORD_SEPARATOR}),
         ]
     )
-    previews = [{"step": step, "preview": row} for step, row in run_flow(flow, folders).previews.items()]
-    write_table(local_frame(spark, previews, "step STRING, preview ARRAY<STRING>"), preview_path)
+    write_table(run_flow(flow, folders).preview_table(spark), preview_path)
     return read_numbered_lines(spark, folders.location(DATA, output)).select(F.col("line_id").alias("row_no"), "line")
 
 
@@ -68,8 +67,8 @@ def branching_records_job(
         }
         for branch, rows in branches.items():
             write_delimited(rows, paths.join(output, branch), RECORD_SEPARATOR)
-    written = (read_lines(spark, paths.join(output, name)).select(F.lit(name).alias("branch"), "line") for name in branches)
-    return reduce(DataFrame.union, written)
+    written = (read_lines(spark, paths.join(output, name)).withColumn("branch", F.lit(name)) for name in branches)
+    return reduce(DataFrame.union, written).select("branch", "line")
 
 
 def delimited_roundtrip(

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.fields import FIELDS, field, field_range
-from rowmill.functions.numbers import all_finite, all_present, digit_numbers, float_numbers
+from rowmill.functions.numbers import all_converted, all_finite, float_numbers, whole_numbers
 from rowmill.operators.columns import (
     all_columns,
     column_at,
@@ -20,6 +20,8 @@ from rowmill.operators.columns import (
 CAST_METHODS = ("no", "int", "float")
 INVALID_METHOD = "Invalid method!"
 
+_CONVERSIONS = {"int": whole_numbers, "float": float_numbers}
+
 
 def require_method(method: object) -> str:
     """Return ``method`` if it is one of :data:`CAST_METHODS`."""
@@ -36,7 +38,14 @@ def cast_rows(rows: DataFrame, method: str) -> DataFrame:
     if require_method(method) == "no":
         return rows
     rows = to_ragged(rows)
-    return with_evaluated(rows, FIELDS, _converted(text_fields(rows), method)).where(_is_kept(F.col(FIELDS), method))
+    return with_evaluated(rows, FIELDS, _CONVERSIONS[method](text_fields(rows))).where(all_converted(F.col(FIELDS)))
+
+
+def require_floats(rows: DataFrame) -> DataFrame:
+    """Convert all fields of ragged rows to floats. A row that a cast would drop fails the job instead."""
+    converted, numbers = with_evaluated(rows, FIELDS, float_numbers(text_fields(rows))), F.col(FIELDS)
+    refusal = F.raise_error("a row holds a field that is no number")
+    return converted.withColumn(FIELDS, F.when(all_converted(numbers), numbers).otherwise(refusal))
 
 
 def finite_rows(rows: DataFrame) -> DataFrame:
@@ -44,16 +53,16 @@ def finite_rows(rows: DataFrame) -> DataFrame:
     return cast_rows(rows, "float").where(all_finite(F.col(FIELDS)))
 
 
-def cast_report(
-    rows: DataFrame, by: Sequence[str], row_id: str, methods: Sequence[str] = CAST_METHODS
-) -> DataFrame:
+def cast_report(rows: DataFrame, by: Sequence[str], row_id: str, methods: Sequence[str] = CAST_METHODS) -> DataFrame:
     """For each group and method: ``n_kept``, ``n_dropped`` and the smallest dropped id, ``first_dropped``.
 
     All methods are counted in one pass and combined before the shuffle, so a huge group costs nothing extra.
     """
-    fields = text_fields(rows)
-    kept = {method: _is_kept(_converted(fields, method), method) for method in map(require_method, methods)}
-    flagged = rows.select(*by, row_id, *(flag.eqNullSafe(True).alias(method) for method, flag in kept.items()))
+    kept = {
+        method: F.lit(True) if method == "no" else all_converted(_CONVERSIONS[method](text_fields(rows)))
+        for method in map(require_method, methods)
+    }
+    flagged = rows.select(*by, row_id, *(flag.alias(method) for method, flag in kept.items()))
     reports = [
         F.struct(
             F.lit(method).alias("method"),
@@ -79,11 +88,3 @@ def split_label(rows: DataFrame, label: int | str) -> DataFrame:
     position = rows.columns.index(label) if label in rows.columns else parse_position(label)
     others = (column.cast("double") for other, column in enumerate(all_columns(rows)) if other != position)
     return rows.select(column_at(rows, position).alias("label"), F.array(*others).alias("features"))
-
-
-def _converted(fields: Column, method: str) -> Column:
-    return {"int": digit_numbers, "float": float_numbers}[method](fields) if method != "no" else fields
-
-
-def _is_kept(converted: Column, method: str) -> Column:
-    return all_present(converted) if method == "int" else converted.isNotNull()

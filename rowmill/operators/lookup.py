@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
 from rowmill.session import broadcast_limit
+from rowmill.sources.scratch import materialize
 
 # A key is hot if it holds more than this share of the rows, so there are never more than a thousand.
 HOT_SHARE = 0.001
@@ -14,8 +15,14 @@ HOT_SHARE = 0.001
 
 def measure_bytes(table: DataFrame) -> int:
     """The size in memory of a table of numbers, texts and arrays of them, measured on its rows."""
-    row_bytes = sum(_value_bytes(table[column.name], column.dataType) for column in table.schema)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return table.agg(_total_bytes(table)).first()[0] or 0
+
+
+def materialize_measured(table: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """A stored copy of a table and its :func:`measure_bytes`, from the same pass. Only an empty table has size 0."""
+    size = Observation()
+    stored = materialize(table.observe(size, _total_bytes(table).alias("bytes")), label)
+    return stored, size.get["bytes"] or 0
 
 
 def lookup_join(
@@ -46,6 +53,10 @@ def lookup_join(
     return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _total_bytes(table: DataFrame) -> Column:
+    return F.sum(sum(_value_bytes(F.col(column.name), column.dataType) for column in table.schema))
+
+
 def _value_bytes(value: Column, value_type: DataType) -> Column:
     if isinstance(value_type, StringType):
         content = F.octet_length(value)

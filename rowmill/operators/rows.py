@@ -1,6 +1,7 @@
 """Operators that look at one row at a time. None of them shuffles, and all of them work on streams."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import pandas as pd
 import pyarrow as pa
@@ -81,15 +82,25 @@ def call_per_row(function: RowFunction, row: Column, result_type: DataType | str
 
     @F.arrow_udf(spark_type)
     def call(batch: pa.Array) -> pa.Array:
-        values = batch.to_pylist()
-        if pa.types.is_struct(batch.type):
-            values = [list(value.values()) for value in values]
-        return pa.array([function(value) for value in values], arrow_type)
+        return pa.array(list(map(function, _python_values(batch))), arrow_type)
 
     # Catalyst must not move the call ahead of a filter that keeps rows from it on which it would raise.
     return call.asNondeterministic()(row)
 
 
+def _python_values(column: pa.Array) -> list:
+    """An Arrow column as a list. Converting all fields at once is several times faster than ``to_pylist``."""
+    if pa.types.is_struct(column.type):
+        return list(map(list, zip(*map(_python_values, column.flatten()))))
+    if column.null_count:
+        return column.to_pylist()
+    if pa.types.is_list(column.type):
+        fields, offsets = _python_values(column.flatten()), column.offsets.to_numpy()
+        return [fields[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
+    is_plain = column.type in (pa.string(), pa.int64(), pa.float64())
+    return column.to_numpy(zero_copy_only=False).tolist() if is_plain else column.to_pylist()
+
+
 def _whole_row(rows: DataFrame) -> Column:
     return F.col(FIELDS) if is_ragged(rows) else F.struct("*")
 

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.literals import array_literal
 from rowmill.operators.columns import column_at
+from rowmill.operators.partitions import place_in_task
 from rowmill.sources.scratch import materialize
 
 
@@ -17,7 +18,8 @@ def sort_rows(rows: DataFrame, column: int | str, ascending: bool = True, ties:
     Name a unique column in ``ties`` if one value may be very frequent: ranges are cut on the whole sort key,
     so that value's rows are then spread over many tasks.
     """
-    return rows.orderBy(*_order(rows, column, ascending, ties))
+    key = column_at(rows, column)
+    return rows.orderBy(key.asc() if ascending else key.desc(), *ties)
 
 
 def number_rows(sorted_rows: DataFrame) -> DataFrame:
@@ -27,23 +29,14 @@ def number_rows(sorted_rows: DataFrame) -> DataFrame:
     and the sizes of the ranges before it are added. The ranges are stored first: their bounds are sampled, so
     sorting again could cut them differently.
     """
-    part = F.spark_partition_id()
-    serial = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
-    ranges = materialize(sorted_rows.withColumns({"_range": part, "_serial": serial}), "sorted")
+    places = {"_range": F.spark_partition_id(), "_serial": place_in_task()}
+    ranges = materialize(sorted_rows.withColumns(places), "sorted")
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     row_no = F.get(array_literal(list(starts), "bigint"), "_range") + F.col("_serial")
     return ranges.withColumn("row_no", row_no).drop("_range", "_serial")
 
 
-def top_rows(
-    rows: DataFrame, n: int, column: int | str, ascending: bool = True, ties: Sequence[str] = ()
-) -> DataFrame:
+def top_rows(rows: DataFrame, n: int, column: int | str, ascending: bool = True, ties: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows of the sorted frame, with their ``row_no``. Each task keeps only its best ``n``."""
-    order = _order(rows, column, ascending, ties)
-    return rows.orderBy(*order).limit(n).withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
-
-
-def _order(rows: DataFrame, column: int | str, ascending: bool, ties: Sequence[str]) -> list[Column]:
-    key = column_at(rows, column)
-    return [key.asc() if ascending else key.desc(), *map(F.asc, ties)]
+    return sort_rows(rows, column, ascending, ties).limit(n).withColumn("row_no", place_in_task().cast("int") + 1)

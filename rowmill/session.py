@@ -14,13 +14,14 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _settings_lock = threading.RLock()
 
 
-def build_session(name: str = "rowmill") -> SparkSession:
-    """Return the session of a command-line run. Master, memory and sizes come from ``spark-submit``."""
+def session_builder(name: str = "rowmill") -> SparkSession.Builder:
+    """A builder with the settings that suit the jobs. Master, memory and sizes come from ``spark-submit``."""
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
+        # Noting the Python line of every column expression costs a dozen calls to the JVM for each.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 

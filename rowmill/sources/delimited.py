@@ -12,6 +12,7 @@ from rowmill.functions.literals import local_frame
 from rowmill.functions.text import text_lines, unwrapped
 from rowmill.operators.columns import text_fields
 from rowmill.operators.lookup import lookup_join
+from rowmill.operators.partitions import place_in_task
 from rowmill.operators.rows import split_lines
 from rowmill.sources import paths
 from rowmill.sources.charsets import canonical_charset, has_wide_line_ends, with_decoded
@@ -90,7 +91,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column as UTF-8 text files to a new folder, keeping the frame's order."""
     line = F.col("line")
     # Readers drop a byte order mark that opens a file, so a line that starts with one there gets a second.
-    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    opens_file = place_in_task() == 0
     text = (
         F.when(line.contains("\n") | line.contains("\r"), F.raise_error("a field holds a line break"))
         .when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))

@@ -1,7 +1,10 @@
 """Paths on whatever file system the session is set up for. Nothing here deletes anything."""
 
 import re
+from functools import lru_cache
 
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -90,6 +93,12 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not publish {draft} as {path}")
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

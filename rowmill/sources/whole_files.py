@@ -1,5 +1,7 @@
 """Folders of small files, each read as a whole."""
 
+import os
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,13 +9,18 @@ from pyspark.sql import functions as F
 
 from rowmill.functions.fields import FIELDS, split_fields_by
 from rowmill.functions.literals import local_frame
-from rowmill.functions.text import text_lines, unwrapped
+from rowmill.functions.text import ascii_lower, text_lines, unwrapped
+from rowmill.operators.partitions import spread_over_cores
+from rowmill.operators.rows import call_per_row
 from rowmill.sources import paths
 from rowmill.sources.charsets import with_decoded
 
 # The charsets that an uploaded file may declare; the first holds where none is declared.
 DECLARABLE_CHARSETS = ("utf-8", "gbk", "iso-8859-1", "utf-16")
 
+# The scheme of a folder that every executor has mounted under the same path.
+_MOUNTED = "file:"
+
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row ``(file, content)`` for each file in ``path`` and the folders below it; ``file`` is its full path."""
@@ -30,10 +37,16 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 def read_declared_files(manifest: DataFrame, folder: str) -> DataFrame:
     """Add the ``content`` of the file that each row of a manifest gives the ``name`` of, below ``folder``.
 
-    The content is null if there is no such file.
+    The content is null if there is no such file. On a mounted file system each task opens the files of its own
+    rows, so nothing is listed and no content is shuffled, however many files there are. Other file systems are
+    reached only through Spark's scan, which is then joined to the manifest.
     """
     spark = manifest.sparkSession
-    declared = manifest.withColumn("file", F.concat(F.lit(paths.join(paths.qualified(spark, folder), "")), "name"))
+    location = paths.join(paths.qualified(spark, paths.require_existing(spark, folder)), "")
+    if location.startswith(_MOUNTED):
+        read = partial(_mounted_file, location.removeprefix(_MOUNTED))
+        return spread_over_cores(manifest, "name").withColumn("content", call_per_row(read, F.col("name"), "binary"))
+    declared = manifest.withColumn("file", F.concat(F.lit(location), "name"))
     return declared.join(read_whole_files(spark, folder), "file", "left").drop("file")
 
 
@@ -55,8 +68,15 @@ def file_rows(files: DataFrame) -> DataFrame:
     return lines.withColumns(columns).drop("text", "line")
 
 
+def _mounted_file(folder: str, name: str | None) -> bytes | None:
+    if name is None or ".." in name.split("/") or not os.path.isfile(folder + name):
+        return None
+    with open(folder + name, "rb") as file:
+        return file.read()
+
+
 def _declared_charset() -> Column:
-    return F.lower(F.coalesce("charset", F.lit(DECLARABLE_CHARSETS[0])))
+    return ascii_lower(F.coalesce("charset", F.lit(DECLARABLE_CHARSETS[0])))
 
 
 def _refusal() -> Column:
