@@ -43,15 +43,27 @@ def best_class(column: str, weights: Sequence[Vector], offsets: Vector) -> Colum
 def nearest_centre(column: str, centres: Sequence[Vector]) -> Column:
     """The index of the centre at the smallest Euclidean distance. Ties go to the lowest index."""
     if _unrollable(centres):
-        return _lowest([_distance_sql(column, centre) for centre in centres])
+        return _lowest([_distance_sql(column, map(double_sql, centre)) for centre in centres])
     matrix = np.array(centres)
     return _per_batch(column, lambda points: _nearest(points, matrix)[0], "int")
 
 
+def nearest_of_listed(column: str, listed: str, centres: Sequence[Vector]) -> Column:
+    """:func:`nearest_centre` where the column ``listed`` holds the numbers of all ``centres``, one after the other.
+
+    Constants are written into the generated code. Read from a column, they can change from one iteration to the
+    next while the code stays compiled.
+    """
+    if not _unrollable(centres):
+        return nearest_centre(column, centres)
+    places = np.arange(np.size(centres)).reshape(len(centres), -1)
+    return _lowest([_distance_sql(column, (f"get(`{listed}`, {place})" for place in row)) for row in places])
+
+
 def nearest_distance(column: str, centres: Sequence[Vector]) -> Column:
     """The squared Euclidean distance to the nearest centre."""
     if _unrollable(centres):
-        return F.expr(_least_sql([_distance_sql(column, centre) for centre in centres]))
+        return F.expr(_least_sql([_distance_sql(column, map(double_sql, centre)) for centre in centres]))
     matrix = np.array(centres)
     return _per_batch(column, lambda points: _nearest(points, matrix)[1], "double")
 
@@ -71,8 +83,8 @@ def _dot_sql(column: str, weights: Vector) -> str:
     return " + ".join(f"get(`{column}`, {i}) * {double_sql(weight)}" for i, weight in enumerate(weights))
 
 
-def _distance_sql(column: str, centre: Vector) -> str:
-    return " + ".join(f"power(get(`{column}`, {i}) - {double_sql(value)}, 2)" for i, value in enumerate(centre))
+def _distance_sql(column: str, centre: Iterable[str]) -> str:
+    return " + ".join(f"power(get(`{column}`, {i}) - {value}, 2)" for i, value in enumerate(centre))
 
 
 def _least_sql(scores: Sequence[str]) -> str:

@@ -1,5 +1,5 @@
 """The seven kinds of model: training, scoring and storing them.
 
 Spark ML does the fitting wherever it can. What it learns is kept as plain numbers or as a table, so that fresh
-and stored models score rows in the same way: as column expressions or joins, also on streams.
+and stored models score rows in the same way: as column expressions, which also work on streams, or as joins.
 """

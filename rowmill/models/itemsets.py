@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 from rowmill.models.base import Model, require_row_key
 from rowmill.models.mining import mine_itemsets
-from rowmill.operators.lookup import lookup_join
-from rowmill.sources.scratch import materialize
+from rowmill.operators.columns import with_evaluated
+from rowmill.operators.lookup import lookup_join, materialize_measured
 
 MIN_CONFIDENCE = 0.8
 
+# What a rule implies for a basket that holds the item it is filed under. Most rules fail the cheap first test.
+_IMPLIED_ITEM = """CASE
+    WHEN NOT array_contains(items, get(others, 0)) OR array_contains(items, consequent) THEN NULL
+    WHEN size(others) < 2 OR size(array_except(others, items)) = 0 THEN consequent
+END"""
+
 
 @dataclass(frozen=True)
 class ItemsetModel(Model):
@@ -45,14 +51,13 @@ class ItemsetModel(Model):
 
     def suggestions(self, baskets: DataFrame, keep: Sequence[str], min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
         """One row for each basket and ``item`` that it lacks and a rule implies, with the best ``confidence``."""
-        fired = self._tried_rules(baskets, keep, min_confidence).where("fires")
-        return fired.groupBy(*keep, F.col("consequent").alias("item")).agg(F.max("confidence").alias("confidence"))
+        fired = self._tried_rules(baskets, keep, min_confidence).where("implied IS NOT NULL")
+        return fired.groupBy(*keep, F.col("implied").alias("item")).agg(F.max("confidence").alias("confidence"))
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         # The rows of a basket's first item keep the baskets for which no rule fires.
-        tried = self._tried_rules(rows, keep, MIN_CONFIDENCE).where("fires OR coalesce(pos, 0) = 0")
-        suggested = F.collect_set(F.when(F.col("fires"), F.col("consequent")))
-        return tried.groupBy(*keep).agg(F.sort_array(suggested).alias("prediction"))
+        tried = self._tried_rules(rows, keep, MIN_CONFIDENCE).where("implied IS NOT NULL OR coalesce(pos, 0) = 0")
+        return tried.groupBy(*keep).agg(F.sort_array(F.collect_set("implied")).alias("prediction"))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         n_baskets = F.lit(self.n_baskets).cast("bigint")
@@ -79,18 +84,22 @@ class ItemsetModel(Model):
         )
 
     def _tried_rules(self, baskets: DataFrame, keep: Sequence[str], min_confidence: float) -> DataFrame:
-        """Each basket with the rules worth trying on it, and whether each ``fires``.
+        """Each basket with the rules worth trying on it, and the item ``implied`` by each that fires.
 
-        A rule is filed under just one item of its antecedent, so a basket meets only rules that it shares that
-        item with, and each of them once.
+        A rule is filed under just the rarest item of its antecedent. So a basket meets each rule at most once, and
+        an item that is in most baskets brings in only the few rules that need nothing rarer.
         """
-        antecedent = F.col("antecedent")
-        filed_under = F.get(antecedent, F.pmod(F.hash(antecedent), F.size(antecedent)))
-        rules = self._confident_rules(min_confidence)
-        rules = materialize(rules.select(filed_under.alias("item"), antecedent, "consequent", "confidence"), "rules")
+        rules = self._confident_rules(min_confidence).withColumn("item", F.explode("antecedent"))
+        filed = (
+            lookup_join(rules, self._item_counts(), ["item"], spread_by=["antecedent"])
+            .groupBy("antecedent", "consequent", "confidence")
+            .agg(F.min(F.struct("item_freq", "item"))["item"].alias("item"))
+            .select("item", F.array_remove("antecedent", F.col("item")).alias("others"), "consequent", "confidence")
+        )
         items = baskets.select(*require_row_key(keep), "items", F.posexplode_outer("items").alias("pos", "item"))
-        fires = ~F.array_contains("items", F.col("consequent")) & (F.size(F.array_except(antecedent, "items")) == 0)
-        return lookup_join(items, rules, ["item"], "left", spread_by=keep).withColumn("fires", fires)
+        filed, n_bytes = materialize_measured(filed, "rules")
+        tried = lookup_join(items, filed, ["item"], "left", spread_by=keep, n_bytes=n_bytes)
+        return with_evaluated(tried, "implied", F.expr(_IMPLIED_ITEM))
 
 
 def train_itemsets(baskets: DataFrame, min_support: float) -> ItemsetModel:

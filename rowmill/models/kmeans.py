@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Self
 
 from pyspark.ml.clustering import KMeans
@@ -9,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowmill.functions.literals import array_literal, local_frame
-from rowmill.functions.vectors import nearest_centre, nearest_distance
+from rowmill.functions.vectors import nearest_centre, nearest_distance, nearest_of_listed
 from rowmill.models.base import PointModel, checked_width, ml_examples
+from rowmill.operators.columns import with_evaluated
 from rowmill.operators.sampling import DEFAULT_SEED
 from rowmill.sources.scratch import cached
 
@@ -59,7 +61,8 @@ def refine_centres(model: KMeansModel, points: DataFrame, iterations: int) -> KM
     mean = F.expr(f"array({', '.join(f'avg(get(features, {i}))' for i in range(len(centres[0])))})")
     with cached(points):
         for _ in range(iterations):
-            assigned = points.select(nearest_centre("features", centres).alias("cluster"), "features")
+            listed = with_evaluated(points, "centres", array_literal(list(chain(*centres)), "double"))
+            assigned = listed.select(nearest_of_listed("features", "centres", centres).alias("cluster"), "features")
             means = dict(assigned.groupBy("cluster").agg(mean).collect())
             moved = [means.get(cluster, centre) for cluster, centre in enumerate(centres)]
             if moved == centres:

@@ -23,16 +23,14 @@ _NO_MATCHES = pa.schema({"word": pa.string(), "synonym": pa.string(), "similarit
 
 # A task compares at most this many words with this many others, and holds this many similarities at a time.
 SHARD_WORDS = 20_000
-_BLOCK_CELLS = 2**19
+_BLOCK_CELLS = 2**21
 
 # The centres of at most this many cells are sent to every task, and learnt from this many words for each.
 MAX_CELLS = 4096
 _SAMPLED_WORDS_PER_CELL = 100
 
-# Similarities this close count as tied; matrix products of equal vectors can differ in their last bits.
-_TIE = 1e-13
-# Keeps a cell that only floating-point error would rule out.
-_SLACK = 1e-6
+# Keeps a word or a cell that only rounding, in single precision at worst, would rule out.
+_SLACK = 1e-4
 
 
 def nearest_words(
@@ -151,24 +149,45 @@ def _best_matches(queries: pa.Table, candidates: pa.Table, n: int) -> pa.Table:
     """For each query, the ``n`` other candidates with the largest dot product; ties go to the first by word."""
     if not len(queries) or not len(candidates):
         return _NO_MATCHES
-    candidates = candidates.sort_by("word")
+    candidates = _without_surplus_copies(candidates.sort_by("word"), n + 1)
     left, right = as_matrix(queries["features"]), as_matrix(candidates["features"])
+    rough_left, rough_right = left.astype(np.float32), np.ascontiguousarray(right.T, np.float32)
     itself = pc.index_in(queries["word"], candidates["word"].combine_chunks()).fill_null(-1).to_numpy()
 
-    asked, chosen = [], []
-    step = max(1, _BLOCK_CELLS // len(right))
+    found, step = [], max(1, _BLOCK_CELLS // len(right))
     for start in range(0, len(left), step):
-        scores, own = left[start : start + step] @ right.T, itself[start : start + step]
-        rows = np.arange(len(scores))
-        scores[rows[own >= 0], own[own >= 0]] = -np.inf
-        for _ in range(n):
-            highest = scores.max(axis=1)
-            best = (scores >= (highest - _TIE)[:, np.newaxis]).argmax(axis=1)
-            scores[rows, best] = -np.inf
-            asked.append(start + rows[highest > -np.inf])
-            chosen.append(best[highest > -np.inf])
-
-    asked, chosen = np.concatenate(asked), np.concatenate(chosen)
-    # Summed again element by element, a similarity is the same in both directions and in every block.
-    similarity = np.clip((left[asked] * right[chosen]).sum(axis=1), -1.0, 1.0)
-    return pa.table([queries["word"].take(asked), candidates["word"].take(chosen), similarity], schema=_NO_MATCHES.schema)
+        asked, chosen = _contenders(rough_left[start : start + step] @ rough_right, n + 1)
+        asked += start
+        is_other = chosen != itself[asked]
+        asked, chosen = asked[is_other], chosen[is_other]
+        # Summed again element by element, a similarity is the same in both directions and in every block.
+        similarity = np.clip((left[asked] * right[chosen]).sum(axis=1), -1.0, 1.0)
+        order = np.lexsort((chosen, -similarity, asked))
+        best = order[_rank_in_run(asked[order]) < n]
+        found.append((asked[best], chosen[best], similarity[best]))
+
+    asked, chosen, similarity = map(np.concatenate, zip(*found))
+    columns = [queries["word"].take(asked), candidates["word"].take(chosen), similarity]
+    return pa.table(columns, schema=_NO_MATCHES.schema)
+
+
+def _contenders(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of a few scores, among which are the ``n`` highest of each row.
+
+    The columns are cut into stretches. ``n`` scores reach the ``n``-th highest of their maxima, so no lower one counts.
+    """
+    starts = np.unique(np.linspace(0, scores.shape[1], 4 * n, endpoint=False).astype(int))
+    maxima = np.sort(np.maximum.reduceat(scores, starts, axis=1), axis=1)
+    floor = maxima[:, -min(n, len(starts)), np.newaxis] - np.float32(_SLACK)
+    return np.divmod(np.flatnonzero(scores >= floor), scores.shape[1])
+
+
+def _without_surplus_copies(words: pa.Table, n: int) -> pa.Table:
+    """Of words with the very same vector only the first ``n``, which win every tie against the others."""
+    _, vector_ids = np.unique(as_matrix(words["features"]), axis=0, return_inverse=True)
+    order = np.argsort(vector_ids, kind="stable")
+    return words.take(np.sort(order[_rank_in_run(vector_ids[order]) < n]))
+
+
+def _rank_in_run(sorted_ids: np.ndarray) -> np.ndarray:
+    return np.arange(len(sorted_ids)) - np.searchsorted(sorted_ids, sorted_ids)
