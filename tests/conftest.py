@@ -1,19 +1,17 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from rowmill.session import BROADCAST_LIMIT
+from rowmill.session import BROADCAST_LIMIT, session_builder
 from tests.support import tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

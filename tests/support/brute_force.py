@@ -77,7 +77,9 @@ def best_logistic_weights(features, labels, n_classes):
         scores = features @ weights.T
         chances = np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
         gradient = (chances - np.eye(n_classes)[labels]).T[1:] @ features
-        curvature = [[(features.T * chances[:, a] * ((a == b) - chances[:, b])) @ features for b in classes] for a in classes]
+        curvature = [
+            [(features.T * chances[:, a] * ((a == b) - chances[:, b])) @ features for b in classes] for a in classes
+        ]
         weights[1:] -= np.linalg.solve(np.block(curvature), gradient.ravel()).reshape(gradient.shape)
     return weights
 
@@ -107,7 +109,8 @@ def greedy_tree_hits(features, labels, depth=5):
     for column in features.T if depth and len(labels) > 1 else ():
         order = np.argsort(column)
         left = np.cumsum(np.eye(labels.max() + 1)[labels[order]], axis=0)
-        impurity = sum(s.sum(axis=1) - np.square(s).sum(axis=1) / s.sum(axis=1) for s in (left[:-1], left[-1] - left[:-1]))
+        sides = left[:-1], left[-1] - left[:-1]
+        impurity = sum(side.sum(axis=1) - np.square(side).sum(axis=1) / side.sum(axis=1) for side in sides)
         impurity[np.diff(column[order]) == 0] = np.inf
         if impurity.min() < best[0]:
             best = (impurity.min(), column <= column[order][impurity.argmin()])

@@ -16,7 +16,10 @@ ODD_NUMBERS = [
     *("nan", "-nan", "+NaN", " nan ", "inf", "-Inf", "+infinity", "INFINITY", "infinit", "nanny"),
 ]
 ODD_WHOLES = [str(2**53 + 1), str(2**63 - 1), str(2**63), "0" * 30 + "7"]
-ODD_TEXTS = ["", " ", " DV1 ", "É", "e\u0301", "İ", "\uffff", "📍", '"a', "a\\", "a\tb", "\0", "\u2028", "\x85", "\ufeffx"]
+ODD_TEXTS = [
+    *("", " ", " DV1 ", "É", "e\u0301", "İ", "\uffff", "📍"),
+    *('"a', "a\\", "a\tb", "\0", "\u2028", "\x85", "\ufeffx"),
+]
 
 
 def read_rows(data_dir, table):

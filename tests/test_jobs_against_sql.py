@@ -34,6 +34,7 @@ SQL_OF_JOB = {
     records.write_typed_table: records_sql.TYPED_RECORDS_SQL,
     records.map_by_expression: records_sql.RECORD_TOTALS_SQL,
     records.map_by_function: records_sql.TIDY_WORDS_SQL,
+    records.map_by_batch_function: records_sql.UNIT_RATES_SQL,
     records.filter_by_expression: records_sql.SLOW_FAILURES_SQL,
     records.filter_by_function: records_sql.NON_ZERO_AMOUNTS_SQL,
     records.slice_fields: records_sql.FIELD_RANGES_SQL,

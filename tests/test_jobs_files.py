@@ -1,6 +1,7 @@
 """How the jobs deal with files: real text as input, missing sources, taken outputs, and stops in between."""
 
 import inspect
+import json
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 
 from rowmill.cli import JOBS, main
 from rowmill.jobs import chained, classifiers, classifiers_sql, cleaning, inputs, records, scoring, text_files
-from tests.support import brute_force
+from tests.support import brute_force, flows
 from tests.support.compare import as_tuples, assert_matches_sql, assert_same_rows
 from tests.support.tables import read_rows
 
@@ -125,6 +126,14 @@ def test_chained_tasks_go_on_from_stored_outputs_and_are_never_rerun(spark, smal
     assert contents(tmp_path) == before
 
 
+def test_a_chain_goes_on_after_a_stop_within_its_first_task(spark, small_dir, tmp_path):
+    failing = inputs.counts(spark, small_dir).where("raise_error('stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        chained.clean_task(failing, str(tmp_path / "clean"))
+    result = chained.chained_tasks_job(spark, small_dir, output=str(tmp_path))
+    assert_matches_sql(result, small_dir, classifiers_sql.NAIVE_BAYES_PREDICTIONS_SQL)
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, small_dir, tmp_path):
     main(["top_rows_preview", small_dir, "--n", "3", "--save", str(tmp_path / "top")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "top")), records.top_rows_preview(spark, small_dir, n=3))
@@ -133,3 +142,13 @@ def test_the_command_line_runs_a_job_with_its_options(spark, small_dir, tmp_path
 def test_the_command_line_reports_a_refusal_in_one_line(spark, small_dir):
     with pytest.raises(SystemExit, match="Invalid columns"):
         main(["sort_as_text", small_dir, "--position", "two"])
+
+
+def test_the_command_line_runs_a_flow_from_a_file(spark, tmp_path, capsys):
+    (tmp_path / "4/data").mkdir(parents=True)
+    (tmp_path / "4/data/in").write_text("b,1\na,2\n")
+    flow = flows.chain(flows.source("in"), flows.code("map", "lambda row: row[::-1]"), flows.sink("out", separator=";"))
+    (tmp_path / "flow.json").write_text(json.dumps(flow))
+    main(["run_flow_file", str(tmp_path), str(tmp_path / "flow.json"), "--owner-id", "4"])
+    assert "[1, b]" in capsys.readouterr().out
+    assert [path.read_text() for path in (tmp_path / "4/data/out").glob("part-*")] == ["1;b\n2;a\n"]

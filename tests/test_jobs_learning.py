@@ -155,7 +155,8 @@ def test_classify_rows_tree(spark, folder):
 def test_compare_classifiers(spark, folder):
     _, features, labels = two_classes(folder)
     rows = classifiers.compare_classifiers(spark, folder).collect()
-    logistic, svm = brute_force.best_logistic_weights(features, labels, 2)[1], brute_force.best_svm_weights(features, labels)
+    logistic = brute_force.best_logistic_weights(features, labels, 2)[1]
+    svm = brute_force.best_svm_weights(features, labels)
     assert {row.n_rows for row in rows} == {len(labels)}
     assert {row.model: row.n_correct / row.n_rows for row in rows} == {
         "logistic-regression": pytest.approx(((features @ logistic > 0) == labels).mean(), abs=0.01),
@@ -187,12 +188,16 @@ def test_learned_synonyms_show_meaning(spark, data_root):
     cosines = {(row.word, row.synonym): row.similarity for row in rows}
     assert all(cosines.get(pair[::-1], cosine) == cosine for pair, cosine in cosines.items())
     first = {row.word: lines_with[row.synonym] for row in rows if row.place == 1}
-    lifts = [len(lines_with[w] & first[w]) * len(lines) / len(lines_with[w]) / len(first[w]) for w, _ in counts.most_common(200)]
+    lifts = [
+        len(lines_with[word] & first[word]) * len(lines) / len(lines_with[word]) / len(first[word])
+        for word, _ in counts.most_common(200)
+    ]
     assert sum(lift >= 2 for lift in lifts) >= 100
 
 
 def test_sampled_itemsets(spark, folder):
-    all_baskets = [items for line in brute_force.split_table(folder, "basket_lines").values() if (items := set(line) - {""})]
+    lines = brute_force.split_table(folder, "basket_lines").values()
+    all_baskets = [items for line in lines if (items := set(line) - {""})]
     rows = baskets.sampled_itemsets(spark, folder).collect()
     n, (m,) = len(all_baskets), {row.n_sampled for row in rows}
     assert abs(m - n / 4) <= 2.5 * math.sqrt(n)

@@ -49,6 +49,15 @@ def test_a_folder_gives_one_row_for_each_file(spark, tmp_path):
     assert files == {f"file:{folder}/{name}": content for name, content in contents.items()}
 
 
+@pytest.mark.parametrize("mounted_scheme", ["file:", "none:"])
+def test_declared_files_are_read_from_inside_their_folder_only(spark, tmp_path, monkeypatch, mounted_scheme):
+    monkeypatch.setattr("rowmill.sources.whole_files._MOUNTED", mounted_scheme)
+    write_files(tmp_path, {"in/a b/100%é": b"x", "in/empty": b"", "outside": b"y"})
+    expected = {"a b/100%é": b"x", "empty": b""} | dict.fromkeys(["a b", "../outside", f"{tmp_path}/outside", None])
+    manifest = spark.createDataFrame(zip(expected), "name STRING")
+    assert_same_rows(read_declared_files(manifest, str(tmp_path / "in")), expected.items())
+
+
 def test_declared_files_that_are_missing_are_reported(spark, tmp_path):
     folder = write_files(tmp_path, {"a/here": b"x", "empty": b"", "undeclared": b"y"})
     manifest = [("a/here", "utf-8", ","), ("empty", None, ","), ("gone", "gbk", ",")]
@@ -66,7 +75,7 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
 
 
 def test_written_text_reads_back(spark, tmp_path):
-    rows = [["﻿a", ""], [""], ["﻿"], ['"', "\\", " "], ["", ""], [""]]
+    rows = [["\ufeffa", ""], [""], ["\ufeff"], ['"', "\\", " "], ["", ""], [""]]
     frame = spark.createDataFrame([(row,) for row in rows], "fields ARRAY<STRING>").coalesce(1)
     write_delimited(frame, str(tmp_path / "out*"), "\t")
     assert in_order(read_delimited(spark, str(tmp_path / "out*"), "\t")) == rows
@@ -131,7 +140,8 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
