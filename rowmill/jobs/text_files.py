@@ -108,9 +108,8 @@ def _convert_files(
 ) -> DataFrame:
     output = output_path(spark, output, "merged-files")
     if source is None:
-        files = load_table(spark, data_dir, "stored_files")
+        files = load_table(spark, data_dir, "stored_files").withColumn("found", F.lit(True))
     else:
         files = read_declared_files(read_table(spark, paths.join(source, MANIFEST), MANIFEST_SCHEMA), source)
-    with cached(files):
-        write_table(refused_files(files), paths.join(output, "refused"))
-        return write_table(read(files), paths.join(output, "rows"))
+    write_table(refused_files(files), paths.join(output, "refused"))
+    return write_table(read(files), paths.join(output, "rows"))

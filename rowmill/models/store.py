@@ -8,7 +8,6 @@ folder of its own or an entry, found by its ``path``, in a catalogue table such
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmill.functions.literals import local_frame
 from rowmill.models.base import Model, PointModel
 from rowmill.models.bayes import NaiveBayesModel
 from rowmill.models.itemsets import ItemsetModel
@@ -16,7 +15,8 @@ from rowmill.models.kmeans import KMeansModel
 from rowmill.models.linear import LogisticModel, SvmModel
 from rowmill.models.tree import TreeModel
 from rowmill.models.words import WordVectorModel
-from rowmill.sources.tables import MODEL_SCHEMA, read_table, write_table
+from rowmill.sources.model_folders import read_model_folder, with_kind
+from rowmill.sources.tables import write_table
 
 MODEL_KINDS: dict[str, type[Model]] = {
     model.kind: model
@@ -34,16 +34,12 @@ def require_kind(kind: object) -> str:
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Write ``model`` to a new folder."""
-    table = model.to_table(spark)
-    if not isinstance(model, PointModel):
-        # A row without content records the kind even of a model that has no entries.
-        table = table.unionByName(local_frame(spark, [{}], MODEL_SCHEMA), allowMissingColumns=True)
-    write_table(table.withColumn("kind", F.lit(model.kind)), path)
+    write_table(with_kind(model.to_table(spark), model.kind), path)
 
 
 def load_model(spark: SparkSession, path: str, kind: str) -> Model:
-    """The model in the folder ``path``, which must be of that ``kind``."""
-    return model_from_rows(read_table(spark, path, MODEL_SCHEMA), path, kind)
+    """The model in the folder ``path``, saved by :func:`save_model` or by MLlib, which must be of that ``kind``."""
+    return model_from_rows(read_model_folder(spark, path), path, kind)
 
 
 def load_catalogued_model(catalogue: DataFrame, path: str, kind: str) -> Model:

@@ -1,7 +1,7 @@
 """Folders of small files, each read as a whole."""
 
 import os
-from functools import partial
+from pathlib import Path
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,24 +35,27 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_declared_files(manifest: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` of the file that each row of a manifest gives the ``name`` of, below ``folder``.
+    """Add whether the file that each row of a manifest names is ``found`` below ``folder``, and its ``content``.
 
-    The content is null if there is no such file. On a mounted file system each task opens the files of its own
-    rows, so nothing is listed and no content is shuffled, however many files there are. Other file systems are
-    reached only through Spark's scan, which is then joined to the manifest.
+    On a mounted file system each task opens the files of its own rows, so nothing is listed and no content is
+    shuffled, however many files there are. Other file systems are reached only through Spark's scan, which is
+    then joined to the manifest. Either way a file is read only if its content is asked for.
     """
     spark = manifest.sparkSession
     location = paths.join(paths.qualified(spark, paths.require_existing(spark, folder)), "")
     if location.startswith(_MOUNTED):
-        read = partial(_mounted_file, location.removeprefix(_MOUNTED))
-        return spread_over_cores(manifest, "name").withColumn("content", call_per_row(read, F.col("name"), "binary"))
+        inside = ~F.array_contains(F.split("name", "/"), "..")
+        file = F.when(inside, F.concat(F.lit(location.removeprefix(_MOUNTED)), "name")).otherwise("")
+        found, content = call_per_row(os.path.isfile, file, "boolean"), call_per_row(_read_bytes, file, "binary")
+        return spread_over_cores(manifest, "name").withColumns({"found": found, "content": content})
     declared = manifest.withColumn("file", F.concat(F.lit(location), "name"))
-    return declared.join(read_whole_files(spark, folder), "file", "left").drop("file")
+    scanned = read_whole_files(spark, folder).select("file", F.lit(True).alias("found"), "content")
+    return declared.join(scanned, "file", "left").drop("file").fillna({"found": False})
 
 
 def refused_files(files: DataFrame) -> DataFrame:
-    """The files that are missing or unreadable as their ``charset`` and ``sep`` declare, each with the ``reason``."""
-    return files.withColumn("reason", _refusal()).where(F.col("reason").isNotNull()).drop("content")
+    """The files that are not ``found``, or unreadable as ``charset`` and ``sep`` declare, each with the ``reason``."""
+    return files.drop("content").withColumn("reason", _refusal()).where(F.col("reason").isNotNull()).drop("found")
 
 
 def file_records(files: DataFrame) -> DataFrame:
@@ -68,11 +71,8 @@ def file_rows(files: DataFrame) -> DataFrame:
     return lines.withColumns(columns).drop("text", "line")
 
 
-def _mounted_file(folder: str, name: str | None) -> bytes | None:
-    if name is None or ".." in name.split("/") or not os.path.isfile(folder + name):
-        return None
-    with open(folder + name, "rb") as file:
-        return file.read()
+def _read_bytes(file: str) -> bytes | None:
+    return Path(file).read_bytes() if os.path.isfile(file) else None
 
 
 def _declared_charset() -> Column:
@@ -82,7 +82,7 @@ def _declared_charset() -> Column:
 def _refusal() -> Column:
     no_separator = F.coalesce("sep", F.lit("")) == ""
     unknown = ~_declared_charset().isin(*DECLARABLE_CHARSETS)
-    return F.when(unknown, "unknown charset").when(no_separator, "no separator").when(F.isnull("content"), "missing")
+    return F.when(unknown, "unknown charset").when(no_separator, "no separator").when(~F.col("found"), "missing")
 
 
 def _accepted_texts(files: DataFrame) -> DataFrame:

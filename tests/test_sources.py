@@ -55,7 +55,8 @@ def test_declared_files_are_read_from_inside_their_folder_only(spark, tmp_path,
     write_files(tmp_path, {"in/a b/100%é": b"x", "in/empty": b"", "outside": b"y"})
     expected = {"a b/100%é": b"x", "empty": b""} | dict.fromkeys(["a b", "../outside", f"{tmp_path}/outside", None])
     manifest = spark.createDataFrame(zip(expected), "name STRING")
-    assert_same_rows(read_declared_files(manifest, str(tmp_path / "in")), expected.items())
+    files = read_declared_files(manifest, str(tmp_path / "in"))
+    assert_same_rows(files, [(name, content is not None, content) for name, content in expected.items()])
 
 
 def test_declared_files_that_are_missing_are_reported(spark, tmp_path):
