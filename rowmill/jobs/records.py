@@ -27,7 +27,7 @@ from rowmill.operators.rows import (
     map_with,
 )
 from rowmill.operators.sampling import DEFAULT_SEED, sample, sample_keys
-from rowmill.operators.sorting import number_rows, sort_rows, top_rows
+from rowmill.operators.sorting import rank_rows, top_rows
 from rowmill.sources.scratch import output_path
 from rowmill.sources.tables import write_table
 
@@ -190,15 +190,14 @@ def sort_as_text(
     """Each line's place when all records are sorted by one field as text. Rows that lack the field come first."""
     value = field(parse_position(position)).alias("sort_value")
     values = inputs.records(spark, data_dir, source).select("line_id", value)
-    return number_rows(sort_rows(values, "sort_value", ties=["line_id"])).select("line_id", "row_no", "sort_value")
+    return rank_rows(values, "sort_value", ties=["line_id"]).select("line_id", "row_no", "sort_value")
 
 
 def sort_as_number(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
     """Each line's place when the records with an amount are sorted by it, largest first."""
     records = with_evaluated(inputs.records(spark, data_dir, source), "amount", float_number(field(RecordField.AMOUNT)))
     amounts = records.select("line_id", "amount").where(F.col("amount").isNotNull())
-    ordered = sort_rows(amounts, "amount", ascending=False, ties=["line_id"])
-    return number_rows(ordered).select("line_id", "row_no", "amount")
+    return rank_rows(amounts, "amount", ascending=False, ties=["line_id"]).select("line_id", "row_no", "amount")
 
 
 def top_rows_preview(spark: SparkSession, data_dir: str, *, source: str | None = None, n: int = 100) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rowmill.functions.literals import array_literal
 from rowmill.operators.columns import column_at
 from rowmill.operators.partitions import place_in_task
-from rowmill.sources.scratch import materialize
+from rowmill.sources.scratch import cached, materialize
 
 
 def sort_rows(rows: DataFrame, column: int | str, ascending: bool = True, ties: Sequence[str] = ()) -> DataFrame:
@@ -37,6 +37,12 @@ def number_rows(sorted_rows: DataFrame) -> DataFrame:
     return ranges.withColumn("row_no", row_no).drop("_range", "_serial")
 
 
+def rank_rows(rows: DataFrame, column: int | str, ascending: bool = True, ties: Sequence[str] = ()) -> DataFrame:
+    """Sort rows and number them. A sort reads its input twice, first to choose its ranges, so it is kept meanwhile."""
+    with cached(rows):
+        return number_rows(sort_rows(rows, column, ascending, ties))
+
+
 def top_rows(rows: DataFrame, n: int, column: int | str, ascending: bool = True, ties: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows of the sorted frame, with their ``row_no``. Each task keeps only its best ``n``."""
     return sort_rows(rows, column, ascending, ties).limit(n).withColumn("row_no", place_in_task().cast("int") + 1)
