@@ -25,11 +25,12 @@ from rowmill.operators.rows import (
     map_batches,
     map_rows,
     map_with,
+    split_lines,
 )
 from rowmill.operators.sampling import DEFAULT_SEED, sample, sample_keys
 from rowmill.operators.sorting import rank_rows, top_rows
 from rowmill.sources.scratch import output_path
-from rowmill.sources.tables import write_table
+from rowmill.sources.tables import SEPARATORS, write_table
 
 RECORD_COLUMNS = MappingProxyType(
     {
@@ -51,9 +52,12 @@ _FLOAT = re.compile(FLOAT_PATTERN, re.ASCII)
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def split_delimited_lines(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
-    """Every record line as its fields, however many it has."""
-    return inputs.records(spark, data_dir, source).select("line_id", F.size(FIELDS).alias("n_fields"), FIELDS)
+def split_delimited_lines(
+    spark: SparkSession, data_dir: str, *, source: str | None = None, separator: str = SEPARATORS["record_lines"]
+) -> DataFrame:
+    """Every record line as its fields, however many it has. An empty separator is refused."""
+    rows = split_lines(inputs.lines(spark, data_dir, "record_lines", source), separator)
+    return rows.select("line_id", F.size(FIELDS).alias("n_fields"), FIELDS)
 
 
 def write_typed_table(

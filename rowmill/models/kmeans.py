@@ -43,11 +43,12 @@ def train_kmeans(points: DataFrame, k: int, max_iterations: int = 20, seed: int
     """Find ``k`` centres of the ``features``, or fewer if there are fewer distinct points."""
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
+    # Spark ML insists on two clusters; one step from any single centre leads to the mean. Its block solver fails
+    # on fewer distinct points than clusters.
+    trainer = KMeans(k=max(k, 2), maxIter=max_iterations if k > 1 else 0, seed=seed, solver="row")
     with cached(points):
         checked_width(points)
-        # Spark ML insists on two clusters. One step from any single centre leads to the mean.
-        fitted = KMeans(k=max(k, 2), maxIter=max_iterations if k > 1 else 0, seed=seed).fit(ml_examples(points))
-        model = KMeansModel([centre.tolist() for centre in fitted.clusterCenters()[:k]])
+        model = KMeansModel([centre.tolist() for centre in trainer.fit(ml_examples(points)).clusterCenters()[:k]])
         return model if k > 1 else refine_centres(model, points, 1)
 
 

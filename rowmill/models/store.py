@@ -8,6 +8,7 @@ folder of its own or an entry, found by its ``path``, in a catalogue table such
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowmill.messages import INVALID_MODEL_KIND
 from rowmill.models.base import Model, PointModel
 from rowmill.models.bayes import NaiveBayesModel
 from rowmill.models.itemsets import ItemsetModel
@@ -22,7 +23,6 @@ MODEL_KINDS: dict[str, type[Model]] = {
     model.kind: model
     for model in (KMeansModel, ItemsetModel, LogisticModel, WordVectorModel, TreeModel, SvmModel, NaiveBayesModel)
 }
-INVALID_MODEL_KIND = "Invalid model type!"
 
 
 def require_kind(kind: object) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowmill.functions.fields import FIELDS, field, field_range
 from rowmill.functions.numbers import all_converted, all_finite, float_numbers, whole_numbers
+from rowmill.messages import INVALID_METHOD
 from rowmill.operators.columns import (
     all_columns,
     column_at,
@@ -18,7 +19,6 @@ from rowmill.operators.columns import (
 )
 
 CAST_METHODS = ("no", "int", "float")
-INVALID_METHOD = "Invalid method!"
 
 _CONVERSIONS = {"int": whole_numbers, "float": float_numbers}
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from rowmill.functions.fields import FIELDS, field
 from rowmill.functions.numbers import float_number, whole_number
-
-INVALID_COLUMNS = "Invalid columns!"
+from rowmill.messages import INVALID_COLUMNS
 
 _CONVERSIONS = {"text": lambda text: text, "int": whole_number, "float": float_number}
 

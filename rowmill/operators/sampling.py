@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The seed of every sample and trainer that is not given one.
 DEFAULT_SEED = 666
 
 

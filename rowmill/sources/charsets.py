@@ -32,5 +32,7 @@ def has_wide_line_ends(charset: str) -> bool:
 
 def with_decoded(rows: DataFrame, name: str, content: Column, charset: Column) -> DataFrame:
     """Add ``content`` decoded by ``charset``, which may differ from row to row, as the column ``name``."""
+    # Spark's strings are UTF-8 already, so those bytes only need checking.
+    checked = F.when(charset.isin("utf-8", "UTF-8"), F.make_valid_utf8(content.cast("string")))
     with session_settings(rows.sparkSession, _LENIENT_DECODING):
-        return rows.withColumn(name, F.call_function("decode", content.cast("binary"), charset))
+        return rows.withColumn(name, checked.otherwise(F.call_function("decode", content.cast("binary"), charset)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowmill.functions.fields import FIELDS, join_fields, require_separator
 from rowmill.functions.literals import local_frame
 from rowmill.functions.text import text_lines, unwrapped
+from rowmill.messages import INVALID_SOURCE_TYPE
 from rowmill.operators.columns import text_fields
 from rowmill.operators.lookup import lookup_join
 from rowmill.operators.partitions import place_in_task
@@ -19,7 +20,6 @@ from rowmill.sources.charsets import canonical_charset, has_wide_line_ends, with
 from rowmill.sources.whole_files import read_whole_files
 
 SOURCE_TYPES = ("file", "folder")
-INVALID_SOURCE_TYPE = "Invalid data type!"
 
 _BYTE_ORDER_MARK = "\ufeff"
 

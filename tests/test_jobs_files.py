@@ -53,6 +53,21 @@ def test_a_missing_model_or_one_of_another_kind_is_refused(spark, small_dir, job
             job(spark, small_dir, model=model)
 
 
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (records.split_delimited_lines, {"separator": ""}),
+        (records.sample_rows, {"fraction": 1.5}),
+        (cleaning.clean_points_job, {"method": "minmax"}),
+        (cleaning.dropped_row_report, {"methods": ["int", "Float"]}),
+        (cleaning.label_and_features, {"label": -1}),
+    ],
+)
+def test_an_invalid_option_is_refused(spark, small_dir, job, options):
+    with pytest.raises(ValueError):
+        job(spark, small_dir, **options)
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
