@@ -144,9 +144,11 @@ def compare_classifiers(spark: SparkSession, data_dir: str, *, source: str | Non
     """Train three classifiers on the same two-class rows, and count how many of these each gets right."""
     trainers = [train_logistic, train_svm, partial(train_tree, n_classes=TWO_CLASSES.n_classes)]
     with cached(inputs.examples(spark, data_dir, TWO_CLASSES, source).drop("line_id")) as examples:
+        # Counting fills the cache, which trainers that start together would each do for themselves.
+        n_rows = examples.count()
         models = concurrently(spark, lambda train: train(examples), trainers)
         marks = examples.select([(model.prediction() == F.col("label")).alias(model.kind) for model in models])
-        n_rows, *n_correct = marks.agg(F.count("*"), *map(F.count_if, marks.columns)).first()
+        n_correct = marks.agg(*map(F.count_if, marks.columns)).first()
     scores = [{"model": model.kind, "n_rows": n_rows, "n_correct": n} for model, n in zip(models, n_correct)]
     return local_frame(spark, scores, "model STRING, n_rows BIGINT, n_correct BIGINT")
 

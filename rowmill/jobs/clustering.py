@@ -55,6 +55,8 @@ def kmeans_cost_by_k(
 ) -> DataFrame:
     """Cluster the points for several values of k, to see where more clusters stop paying off."""
     with cached(inputs.points(spark, data_dir, source).select("features")) as points:
+        # Counting fills the cache, which trainers that start together would each do for themselves.
+        points.count()
         models = concurrently(spark, lambda k: train_kmeans(points, k, max_iterations), ks)
         k = F.get(array_literal(ks, "int"), "model").alias("k")
         return materialize(cluster_costs(models, points).select(k, "*").drop("model"), "cluster-costs")
