@@ -44,6 +44,15 @@ _OPTION_FORMS = {
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
 }
+_HELP = {
+    "data_dir": "the folder that holds the tables",
+    "root": "the folder that holds the owners' folders",
+    "source": "files to read instead of the job's usual input",
+    "training_source": "files to learn from instead of the job's usual table",
+    "output": "the folder to write to",
+    "model": "a name in the table saved_models, or the absolute path of a model's folder",
+    "follow": "keep running as new files arrive",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -73,10 +82,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = parameter.annotation
+    kind, note = parameter.annotation, _HELP.get(parameter.name, "")
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, **_OPTION_FORMS.get(kind, {}))
+        command.add_argument(parameter.name, help=note, **_OPTION_FORMS.get(kind, {}))
     elif kind in _OPTION_FORMS or str in (kind, *get_args(kind)):
         flag = f"--{parameter.name.replace('_', '-')}"
-        note = None if parameter.default is None else "default: %(default)s"
+        note += "" if parameter.default is None else " (default: %(default)s)"
         command.add_argument(flag, default=parameter.default, help=note, **_OPTION_FORMS.get(kind, {}))

@@ -83,6 +83,7 @@ def resume_task_queue(
     """Work off the queue entries that have arrived since the worker on ``root`` last ran.
 
     Returns every task's status, number of finished runs and whether it has ended, from the stored task table.
+    That is stored anew whenever the stream ends; :meth:`Worker.tasks` shows it at any time in between.
     """
     worker = Worker(spark, data_dir, root or new_path(spark, "worker"))
     queue = stream_table(spark, source or table_path(data_dir, "task_queue"), "task_queue", files_per_batch)

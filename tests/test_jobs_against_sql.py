@@ -18,12 +18,19 @@ from rowmill.jobs import (
     scoring_sql,
     sentences,
     sentences_sql,
+    tasks,
+    tasks_sql,
     text_files,
     text_files_sql,
 )
 from tests.support.compare import assert_matches_sql
 
 SQL_OF_JOB = {
+    tasks.list_flow_steps: tasks_sql.FLOW_STEPS_SQL,
+    tasks.validate_flows: tasks_sql.FLOW_FAULTS_SQL,
+    tasks.check_step_parameters: tasks_sql.PARAMETER_REFUSALS_SQL,
+    tasks.check_output_paths: tasks_sql.OUTPUT_CLAIMS_SQL,
+    tasks.check_source_paths: tasks_sql.SOURCE_SUPPLIES_SQL,
     text_files.branching_records_job: text_files_sql.RECORD_BRANCHES_SQL,
     text_files.delimited_roundtrip: text_files_sql.TAB_SEPARATED_RECORDS_SQL,
     cleaning.clean_points_job: cleaning_sql.CLEAN_POINTS_SQL,
