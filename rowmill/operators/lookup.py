@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
-from rowmill.session import broadcast_limit
+from rowmill.functions.literals import array_literal
+from rowmill.session import broadcast_limit, shuffle_partitions
 from rowmill.sources.scratch import materialize
 
-# A key is hot if it holds more than this share of the rows, so there are never more than a thousand.
-HOT_SHARE = 0.001
+# Rows are cut into pieces of which this many make a task's fair share, so that chance evens the tasks out.
+PIECES_PER_TASK = 8
 
 
 def measure_bytes(table: DataFrame) -> int:
@@ -37,20 +38,27 @@ def lookup_join(
     """An inner or left join that no frequent key of ``rows`` can skew.
 
     ``table`` is broadcast if its size, measured unless ``n_bytes`` gives it, is within the session's limit.
-    Otherwise both sides are shuffled, and the rows of each hot key are spread over many tasks by a hash of
-    their ``spread_by`` columns. Only the table's rows for hot keys are repeated.
+    Otherwise both sides are shuffled. Keys are hashed to buckets, and the rows of an overfull bucket are cut into
+    pieces by a hash of their ``spread_by`` columns. The table's rows of that bucket are repeated once for each
+    piece, which about doubles the table at most.
     """
-    spark = rows.sparkSession
-    if (measure_bytes(table) if n_bytes is None else n_bytes) <= broadcast_limit(spark):
+    if (measure_bytes(table) if n_bytes is None else n_bytes) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    key_hash = F.xxhash64(*keys)
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
-    n_salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(n_salts))).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(salts)).hint("merge")
-    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    n_pieces = _pieces_of_bucket(rows, keys)
+    cut = rows.withColumn("_piece", F.pmod(F.hash(*spread_by), n_pieces))
+    repeated = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return cut.join(repeated.hint("merge"), [*keys, "_piece"], how).drop("_piece")
+
+
+def _pieces_of_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces a key's bucket is cut. The number of buckets follows that of the tasks, not the data."""
+    n_buckets = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values()) or 1
+    n_pieces = [max(1, sizes.get(index, 0) * n_buckets // n_rows) for index in range(n_buckets)]
+    return F.get(array_literal(n_pieces, "int"), bucket)
 
 
 def _total_bytes(table: DataFrame) -> Column:

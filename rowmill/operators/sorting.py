@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from rowmill.functions.literals import array_literal
 from rowmill.operators.columns import column_at
 from rowmill.operators.partitions import place_in_task
+from rowmill.session import shuffle_partitions
 from rowmill.sources.scratch import cached, materialize
 
+# Spark pads the numbers of part files to five digits, so no more files than this are in order by name.
+MAX_ORDERED_FILES = 100_000
+
 
 def sort_rows(rows: DataFrame, column: int | str, ascending: bool = True, ties: Sequence[str] = ()) -> DataFrame:
     """Sort all rows by one column, then ascending by the ``ties`` columns.
@@ -22,6 +26,14 @@ def sort_rows(rows: DataFrame, column: int | str, ascending: bool = True, ties:
     return rows.orderBy(key.asc() if ascending else key.desc(), *ties)
 
 
+def sort_for_writing(rows: DataFrame, columns: Sequence[str], ascending: bool = True) -> DataFrame:
+    """Sort rows so that the files they are written to hold them in order when read by name."""
+    order = list(map(F.asc if ascending else F.desc, columns))
+    if shuffle_partitions(rows.sparkSession) <= MAX_ORDERED_FILES:
+        return rows.orderBy(order)
+    return rows.repartitionByRange(MAX_ORDERED_FILES, *order).sortWithinPartitions(order)
+
+
 def number_rows(sorted_rows: DataFrame) -> DataFrame:
     """Add ``row_no``, each row's place in a sorted frame, from 1 and without gaps.
 

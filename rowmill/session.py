@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 BROADCAST_LIMIT = "spark.rowmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _settings_lock = threading.RLock()
 
 
@@ -30,6 +31,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts a shuffle is cut, before Spark merges the small ones."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the caller's own back afterwards.

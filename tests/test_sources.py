@@ -128,7 +128,9 @@ def test_relative_paths_are_tidied():
     assert relative_path("/out//./v1..2/") == "out/v1..2"
 
 
-@pytest.mark.parametrize("path", ["..", "../x", "a/../../b", "a/..", "", "/", ".", None, 3, "a\0", "x" * 300])
+@pytest.mark.parametrize(
+    "path", ["..", "../x", "a/../../b", "a/..", "", "/", ".", None, 3, "a\0", "x" * 300, "x/" * 3000]
+)
 def test_paths_that_could_leave_a_folder_are_refused(path):
     with pytest.raises(ValueError):
         relative_path(path)
