@@ -1,4 +1,4 @@
-"""Paths on whatever file system the session is set up for. Nothing here deletes anything."""
+"""Paths on whatever file system the session is set up for."""
 
 import re
 from functools import lru_cache
@@ -93,6 +93,12 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not publish {draft} as {path}")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself named and wrote in this run. Never pass a path that was given to it."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     path_class, configuration = _hadoop(spark.sparkContext)
     location = path_class(path)

@@ -4,13 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from rowmill.session import session_settings
 from rowmill.sources import paths
 from rowmill.sources.tables import write_table
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -42,6 +46,43 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, new_path(rows.sparkSession, label))
 
 
+class Workspace:
+    """The tables that a job of many steps needs only on its way. Leaving the block removes those still there.
+
+    A stored table makes the shuffles behind it needless, so their files go at once, not when Spark next collects
+    its garbage. The disk that a job takes is then that of its largest step, not the sum of all.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark, self._label = spark, label
+        self._tables: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.release(*self._tables)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and cut their lineage."""
+        path = new_path(self._spark, self._label)
+        with session_settings(self._spark, _DROP_SHUFFLE_FILES):
+            table = write_table(rows, path)
+        self._tables[table] = path
+        return table
+
+    def store_with(self, rows: DataFrame, *totals: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+        """The stored table, followed by aggregates over it from the same pass. A null aggregate is given as 0."""
+        seen = Observation()
+        table = self.store(rows.observe(seen, *(total.alias(f"_{place}") for place, total in enumerate(totals))))
+        return table, *(value or 0 for value in seen.get.values())
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that this workspace stored."""
+        for table in tables:
+            paths.remove_own(self._spark, self._tables.pop(table))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for reuse inside the block. Lost blocks are recomputed, and a caller's own cache stays."""
