@@ -1,0 +1,18 @@
+"""Files that tasks open themselves, on any file system that PyArrow reaches: a shared mount, HDFS, S3 or GCS."""
+
+import os
+import re
+from urllib.parse import quote
+
+from pyarrow import fs
+
+# Hadoop's names for schemes that PyArrow knows by another.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark spells it, and the path within it."""
+    scheme, authority, rest = re.fullmatch(r"(?:([A-Za-z][\w+.-]*):(?=/)(?://([^/]*))?)?(.*)", path, re.DOTALL).groups()
+    if scheme in (None, "file"):
+        return fs.LocalFileSystem(), os.path.abspath(rest)
+    return fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{authority or ''}{quote(rest)}")
