@@ -19,7 +19,8 @@ _HEAD_STEP, _BLOCK_STEP = 1024, 1024 * 1024
 
 # A gzip header with one extra field: magic, method, flags, time, level, system, the lengths of all extras, and the
 # field's name, its length and its content, which is the member's size before and after inflating.
-_MEMBER_HEAD = struct.Struct("<2sBBIBBH2sHII")
+_MEMBER_HEAD = "<2sBBIBBH2sHII"
+_MEMBER_HEAD_BYTES = struct.calcsize(_MEMBER_HEAD)
 _GZIP_MAGIC, _DEFLATE, _HAS_EXTRA, _ANY_SYSTEM = b"\x1f\x8b", 8, 4, 255
 
 
@@ -33,10 +34,11 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
 
 def gzip_member(record: bytes, level: int) -> bytes:
     """A record as a gzip member that states its size."""
-    deflated, trailer = zlib.compress(record, level, -zlib.MAX_WBITS), struct.pack("<II", zlib.crc32(record), len(record))
-    size = _MEMBER_HEAD.size + len(deflated) + len(trailer)
-    head = _MEMBER_HEAD.pack(_GZIP_MAGIC, _DEFLATE, _HAS_EXTRA, 0, 0, _ANY_SYSTEM, 12, b"sl", 8, size, len(record))
-    return head + deflated + trailer
+    deflated = zlib.compress(record, level, -zlib.MAX_WBITS)
+    trailer = struct.pack("<II", zlib.crc32(record), len(record))
+    size = _MEMBER_HEAD_BYTES + len(deflated) + len(trailer)
+    head = _GZIP_MAGIC, _DEFLATE, _HAS_EXTRA, 0, 0, _ANY_SYSTEM, 12, b"sl", 8, size, len(record)
+    return struct.pack(_MEMBER_HEAD, *head) + deflated + trailer
 
 
 def payload_of(headers: Mapping[str, str], block: bytes) -> bytes:
@@ -142,9 +144,9 @@ class _GzipStream(_Stream):
 
     def _open_member(self) -> bool:
         start = self._file.seek(-len(self._inflater.unused_data) if self._inflater else 0, io.SEEK_CUR)
-        head = self._file.read(_MEMBER_HEAD.size)
+        head = self._file.read(_MEMBER_HEAD_BYTES)
         self._file.seek(start)
-        _, _, flags, *_, field, _, size, content_size = _MEMBER_HEAD.unpack(head.ljust(_MEMBER_HEAD.size))
+        _, _, flags, *_, field, _, size, content_size = struct.unpack(_MEMBER_HEAD, head.ljust(_MEMBER_HEAD_BYTES))
         self._inflater = zlib.decompressobj(zlib.MAX_WBITS + 16) if head else None
         self._member_end = start + size if flags & _HAS_EXTRA and field == b"sl" else None
         self._content_left = content_size
