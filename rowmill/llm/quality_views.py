@@ -9,19 +9,21 @@ import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
-from operator import itemgetter
 from typing import Self
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 
-from rowmill.llm.hashing import plain_words
+from rowmill.llm.hashing import mix, plain_words
 from rowmill.models.lbfgs import minimize
 
-N_FEATURES = 2**20
+N_FEATURES = 2**22
+
+# A word counts by its beginnings of so many bytes, so that the forms of one stem share features.
+_PREFIX_BYTES = (4, 5, 6, 7, 8, 10, 16)
+_PREFIX_MASKS = np.array([b"\xff" * size for size in _PREFIX_BYTES], "S16").view("<u8").reshape(-1, 2, 1)
 
-_STEM = itemgetter(slice(4))
 _SENTENCE_MARKS = ".,;:'\"()-"
 _CHARACTER_KINDS = {
     "capitals": string.ascii_uppercase,
@@ -40,11 +42,13 @@ _PENALTY = 2.0
 
 
 def content_features(text: bytes) -> np.ndarray:
-    """The distinct words and their first four bytes, and how varied the words are for a text of that length."""
+    """The distinct beginnings of the words, and how varied the words are for a text of that length."""
     words = plain_words(text)
-    distinct = set(words)
+    distinct = np.array(list(set(words)), "S16")
+    halves = distinct.view("<u8").reshape(-1, 2).T & _PREFIX_MASKS
+    prefixes = np.sort((mix(halves[:, 0] + 31 * halves[:, 1]) & N_FEATURES - 1).astype(np.int32), axis=None)
     variety = _levels("variety", math.log(len(distinct) + 2) / math.log(len(words) + 2), 8)
-    return _hashed(chain(distinct.union(map(_STEM, distinct)), variety))
+    return np.concatenate([prefixes[:1], prefixes[1:][prefixes[1:] != prefixes[:-1]], _hashed(variety)])
 
 
 def metadata_features(text: bytes, metadata: Sequence[str | None]) -> np.ndarray:
@@ -119,7 +123,7 @@ def _telling_features(examples: Sequence[np.ndarray], labels: np.ndarray) -> tup
     counts = np.zeros((2, N_FEATURES), np.int32)
     for example, label in zip(examples, labels.astype(int).tolist()):
         counts[label][example] += 1
-    seen = np.flatnonzero(counts.sum(axis=0) > 1)
+    seen = np.flatnonzero(counts[0] + counts[1] > 1)
     sizes = np.array([[len(labels) - labels.sum()], [labels.sum()]]) + 1
     present = counts[:, seen] + sizes / sizes.sum()
     table = np.stack([present, sizes - present])
