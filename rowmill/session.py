@@ -1,6 +1,7 @@
 """Sessions and the settings that the library reads from them."""
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,7 +13,9 @@ BROADCAST_LIMIT = "spark.rowmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _settings_lock = threading.RLock()
+_blocks_dropping: Counter[SparkSession] = Counter()
 
 
 def session_builder(name: str = "rowmill") -> SparkSession.Builder:
@@ -57,6 +60,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, unless the session says otherwise. No thread waits."""
+    with _settings_lock:
+        ours = spark in _blocks_dropping or spark.conf.get(_DROP_SHUFFLE_FILES, None) is None
+        if ours:
+            _blocks_dropping[spark] += 1
+            spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            with _settings_lock:
+                _blocks_dropping[spark] -= 1
+                if not _blocks_dropping[spark]:
+                    del _blocks_dropping[spark]
+                    spark.conf.unset(_DROP_SHUFFLE_FILES)
+
+
 def concurrently(spark: SparkSession, work: Callable, items: Iterable, at_once: int = 4) -> list:
     """``work`` for each item, with several items' Spark jobs in flight so that the cluster does not idle between them.
 

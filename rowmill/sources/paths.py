@@ -58,11 +58,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def holds_parquet(spark: SparkSession, folder: str) -> bool:
-    """Whether Parquet files lie directly in ``folder``."""
-    file_system, location = _locate(spark, folder)
-    only_parquet = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.parquet")
-    return len(file_system.listStatus(location, only_parquet)) > 0
+def first_file(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """The path and size of the file at ``path``, or of a folder's first non-empty data file unless a folder comes before."""
+    file_system, location = _locate(spark, path)
+    if file_system.isFile(location):
+        size = file_system.getFileStatus(location).getLen()
+        return (path, size) if size else None
+    for entry in getattr(spark._jvm, "java.util.TreeSet")(java_list(spark, file_system.listStatus(location))):
+        if entry.isDirectory():
+            return None
+        if entry.getLen() and not entry.getPath().getName().startswith(("_", ".")):
+            return entry.getPath().toString(), entry.getLen()
+    return None
+
+
+def java_list(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """An array of the JVM's as a list there, without passing its elements through Python."""
+    sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray(array)
+    return getattr(spark._jvm, "scala.collection.JavaConverters").seqAsJavaList(sequence)
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

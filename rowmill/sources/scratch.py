@@ -9,12 +9,10 @@ from typing import Self
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from rowmill.session import session_settings
+from rowmill.session import dropping_shuffle_files
 from rowmill.sources import paths
 from rowmill.sources.tables import write_table
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -55,7 +53,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._spark, self._label = spark, label
-        self._tables: dict[DataFrame, str] = {}
+        self._tables: dict[DataFrame | str, str] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -63,12 +61,17 @@ class Workspace:
     def __exit__(self, *_error: object) -> None:
         self.release(*self._tables)
 
+    def new_folder(self) -> str:
+        """An unused path for the caller to write to, which is removed with the tables."""
+        path = new_path(self._spark, self._label)
+        return self._tables.setdefault(path, path)
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and cut their lineage."""
-        path = new_path(self._spark, self._label)
-        with session_settings(self._spark, _DROP_SHUFFLE_FILES):
+        path = self.new_folder()
+        with dropping_shuffle_files(self._spark):
             table = write_table(rows, path)
-        self._tables[table] = path
+        self._tables[table] = self._tables.pop(path)
         return table
 
     def store_with(self, rows: DataFrame, *totals: Column) -> tuple[DataFrame, *tuple[int, ...]]:
@@ -77,7 +80,13 @@ class Workspace:
         table = self.store(rows.observe(seen, *(total.alias(f"_{place}") for place, total in enumerate(totals))))
         return table, *(value or 0 for value in seen.get.values())
 
-    def release(self, *tables: DataFrame) -> None:
+    def replace(self, old: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, then remove ``old`` if this workspace stored it."""
+        table = self.store(rows)
+        self.release(*self._tables.keys() & {old})
+        return table
+
+    def release(self, *tables: DataFrame | str) -> None:
         """Remove tables that this workspace stored."""
         for table in tables:
             paths.remove_own(self._spark, self._tables.pop(table))
