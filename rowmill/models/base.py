@@ -16,6 +16,13 @@ from rowmill.operators.columns import with_evaluated
 from rowmill.sources.tables import MODEL_SCHEMA
 
 
+class NothingToLearn(ValueError):
+    """No row with features reached a trainer."""
+
+    def __init__(self) -> None:
+        super().__init__("there are no features to learn from")
+
+
 class Model(ABC):
     """A trained model. ``kind`` names the trainer, and ``reads`` the column that it learns from and scores."""
 
@@ -87,7 +94,7 @@ def sum_over_batches(rows: DataFrame, batch_sums: Callable[[pa.RecordBatch], np.
             yield pa.record_batch({"place": np.arange(len(total)), "total": total})
 
     sums = rows.mapInArrow(task_sums, "place BIGINT, total DOUBLE").groupBy("place").sum("total")
-    return np.array([total for _, total in sorted(sums.collect())])
+    return sums.toArrow().sort_by("place").column(1).to_numpy()
 
 
 def ml_examples(rows: DataFrame, n_classes: int | None = None) -> DataFrame:
@@ -112,7 +119,7 @@ def checked_width(rows: DataFrame, n_classes: int | None = None) -> int:
         F.count_if(~is_class.eqNullSafe(True)),
     ).first()
     if not widest:
-        raise ValueError("there are no features to learn from")
+        raise NothingToLearn
     if narrowest != widest:
         raise ValueError(f"rows must be equally wide, but have from {narrowest} to {widest} features")
     if n_not_finite:

@@ -4,15 +4,13 @@ import math
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowmill.functions.literals import array_literal
 from rowmill.functions.vectors import best_class
-from rowmill.models.base import PointModel
-
-# More than this many pairs of class and feature mean that the label is no class but, say, an amount.
-MAX_PARAMETERS = 1_000_000
+from rowmill.models.base import NothingToLearn, PointModel
 
 # Stands in for the logarithm of 0 when scoring, so that a count of 0 adds nothing instead of NaN.
 _LOG_OF_ZERO = -1e290
@@ -54,39 +52,34 @@ def train_naive_bayes(rows: DataFrame, smoothing: float = 1.0) -> NaiveBayesMode
     """
     if not 0 <= smoothing < math.inf:
         raise ValueError(f"smoothing must be a number from 0, not {smoothing!r}")
-    classes = _class_sums(rows)
-    n_rows = sum(n for n, _ in classes.values())
-    log_priors = [_log_share(n + smoothing, n_rows + smoothing * len(classes)) for n, _ in classes.values()]
-    log_likelihoods = []
-    for _, sums in classes.values():
-        total = math.fsum(sums) + smoothing * len(sums)
-        log_likelihoods.append([_log_share(value + smoothing, total) for value in sums])
-    whole = all(abs(label) < 2**63 and label == int(label) for label in classes)
-    return NaiveBayesModel(list(map(int if whole else float, classes)), log_priors, log_likelihoods)
-
-
-def _class_sums(rows: DataFrame) -> dict[float, tuple[int, list[float]]]:
-    """For each label, in rising order, its number of rows and the sum of each feature over them."""
+    labels, n_rows, sums = _class_sums(rows)
+    whole = all(abs(label) < 2**63 and label == int(label) for label in labels)
+    labels = list(map(int if whole else float, labels))
+    return NaiveBayesModel(labels, _log_shares(n_rows + smoothing), _log_shares(sums + smoothing))
+
+
+def _class_sums(rows: DataFrame) -> tuple[list[float], np.ndarray, np.ndarray]:
+    """The labels in rising order, the rows of each, and each feature's sum over them: as many numbers as the model."""
     values = rows.select("label", F.posexplode_outer(F.col("features").cast("array<double>")).alias("pos", "value"))
-    usable = F.count_if((F.col("value") >= 0) & (F.col("value") < math.inf))
-    totals = values.groupBy("label", "pos").agg(F.count("*").alias("n"), usable.alias("usable"), F.sum("value"))
-    cells = totals.orderBy("label", "pos").limit(MAX_PARAMETERS + 1).collect()
-    if not cells:
-        raise ValueError("there are no features to learn from")
-    if len(cells) > MAX_PARAMETERS:
-        raise ValueError("the label has too many different values to be a class")
-    if any(cell.usable < cell.n for cell in cells):
+    usable = F.count_if((F.col("value") >= 0) & (F.col("value") < math.inf)) == F.count("*")
+    total = F.when(usable, F.sum("value")).alias("total")
+    cells = values.groupBy("label", "pos").agg(F.count("*").alias("n"), total).toArrow()
+    if not len(cells):
+        raise NothingToLearn
+    if cells["total"].null_count:
         raise ValueError("naive Bayes needs features that are finite and not negative")
-    if any(cell.label is None or not math.isfinite(cell.label) for cell in cells):
-        raise ValueError("some rows have no finite label")
 
-    classes: dict[float, tuple[int, list[float]]] = {}
-    for label, _, n, _, total in cells:
-        classes.setdefault(label, (n, []))[1].append(total)
-    if len({len(sums) for _, sums in classes.values()}) > 1 or any(c.n != classes[c.label][0] for c in cells):
+    cells = cells.sort_by([("label", "ascending"), ("pos", "ascending")])
+    labels, widths = np.unique(cells["label"].to_numpy(), return_counts=True)
+    if not np.isfinite(labels).all():
+        raise ValueError("some rows have no finite label")
+    n_rows = cells["n"].to_numpy()
+    if np.ptp(widths) or np.ptp(n_rows.reshape(len(labels), -1), axis=1).any():
         raise ValueError("rows must be equally wide")
-    return classes
+    return labels.tolist(), n_rows[:: widths[0]], cells["total"].to_numpy().reshape(len(labels), -1)
 
 
-def _log_share(part: float, whole: float) -> float:
-    return math.log(part / whole) if part else -math.inf
+def _log_shares(parts: np.ndarray) -> list:
+    """The logarithm of each number's share in its row."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(parts > 0, np.log(parts / parts.sum(axis=-1, keepdims=True)), -math.inf).tolist()

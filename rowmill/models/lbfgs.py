@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
@@ -20,16 +21,16 @@ class Curvature:
         if step @ gradient_change > 0:
             self._pairs.append((step, gradient_change))
 
-    def direction(self, gradient: np.ndarray, scale: np.ndarray | float = 1.0) -> np.ndarray:
-        """The quasi-Newton step. ``scale`` is a guess at the inverse of the Hessian's diagonal."""
+    def direction(self, gradient: np.ndarray, guess: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The quasi-Newton step. ``guess`` multiplies by a first guess at the inverse of the Hessian."""
         direction, shares = -gradient, []
         for step, change in reversed(self._pairs):
             shares.append(step @ direction / (step @ change))
             direction = direction - shares[-1] * change
-        direction = direction * scale
+        direction = guess(direction)
         if self._pairs:
             step, change = self._pairs[-1]
-            direction *= step @ change / (change @ (scale * change))
+            direction *= step @ change / (change @ guess(change))
         for (step, change), share in zip(self._pairs, reversed(shares)):
             direction += (share - change @ direction / (step @ change)) * step
         return direction
@@ -45,7 +46,8 @@ def minimize(
     point, curvature = start, Curvature()
     value, gradient = objective(point)
     for _ in range(max_steps):
-        direction, length = curvature.direction(gradient, 1 / (1 + np.linalg.norm(gradient))), 1.0
+        shorten = partial(np.multiply, 1 / (1 + np.linalg.norm(gradient)))
+        direction, length = curvature.direction(gradient, shorten), 1.0
         while True:
             new_value, new_gradient = objective(point + length * direction)
             if new_value <= value + _SUFFICIENT_DECREASE * length * (gradient @ direction):

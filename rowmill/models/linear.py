@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,9 +15,6 @@ from rowmill.models.base import PointModel, checked_width, ml_examples
 from rowmill.models.hinge import minimise_hinge
 from rowmill.sources.scratch import cached
 
-# Newton's method costs the square of the width for each row. Wider rows go to Spark ML's first-order solver.
-MAX_NEWTON_WIDTH = 256
-
 
 @dataclass(frozen=True)
 class LogisticModel(PointModel):
@@ -97,11 +94,7 @@ def train_svm(rows: DataFrame, max_iterations: int = 100, penalty: float = 0.01)
     if not penalty > 0:
         raise ValueError(f"the penalty must be above 0, not {penalty!r}")
     with cached(rows):
-        if (width := checked_width(rows, 2)) <= MAX_NEWTON_WIDTH:
-            return SvmModel(minimise_hinge(rows, width, penalty, max_iterations + 1).tolist())
-        trainer = LinearSVC(fitIntercept=False, standardization=False, regParam=penalty, maxIter=max_iterations)
-        weights = _fit_all_features(ml_examples(rows, 2), lambda data: np.array([trainer.fit(data).coefficients]))
-    return SvmModel(weights[0].tolist())
+        return SvmModel(minimise_hinge(rows, checked_width(rows, 2), penalty, max_iterations + 1).tolist())
 
 
 def _fit_all_features(examples: DataFrame, fit: Callable[[DataFrame], np.ndarray]) -> np.ndarray:

@@ -1,27 +1,35 @@
-"""Skip-gram word vectors, and the mean vectors of sentences."""
+"""Skip-gram word vectors, and the mean vectors of sentences.
+
+The vectors are a table from start to end. The sentences are dealt into blocks and the blocks into rounds. In a round,
+each block is joined to the vectors of the words that it uses and trains them in a task, and the changes are merged by
+word. No task holds more than its block's words, and nothing holds the vocabulary.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.models.base import Model, require_row_key
+from rowmill.models.skipgram import train_block
 from rowmill.operators.lookup import lookup_join
 from rowmill.operators.sampling import DEFAULT_SEED
-from rowmill.sources.scratch import materialize
+from rowmill.sources.scratch import Workspace, materialize
+
+STARTING_STEP = 0.025
 
-# Spark ML broadcasts the vocabulary that it trains: two float vectors and about 400 bytes of tree path per word.
-MAX_TRAINED_BYTES = 2**30
+# Blocks grow with the square root of the input between these sizes, and rounds with that of the blocks.
+MIN_BLOCK_WORDS, MAX_BLOCK_WORDS = 25_000, 2_000_000
+MAX_ROUNDS = 16
 
-# Tasks train on their own sentences and their vectors are averaged. Each gets at least enough words to learn
-# from, and no more than it can work through in some minutes.
-MIN_WORDS_PER_TASK = 50_000
-MAX_WORDS_PER_TASK = 100_000_000
+# About how many uses it takes a word's vector to settle.
+_SETTLING_USES = 30
 
 
 @dataclass(frozen=True)
@@ -74,73 +82,73 @@ def count_words(sentences: DataFrame) -> DataFrame:
 
 
 def train_word_vectors(
-    sentences: DataFrame,
-    size: int,
-    window: int = 5,
-    min_uses: int = 5,
-    seed: int = DEFAULT_SEED,
-    max_trained_bytes: int = MAX_TRAINED_BYTES,
+    sentences: DataFrame, size: int, window: int = 5, min_uses: int = 5, seed: int = DEFAULT_SEED
 ) -> WordVectorModel:
     """Learn a vector for every word that the sentences of ``words`` use at least ``min_uses`` times, in one pass.
 
-    Skip-gram trains as many of the commonest words as fit ``max_trained_bytes``, normally all. Any others get the
-    mean vector of the trained words around them, by joins that hold no vocabulary in memory.
+    Sentences are dealt out by a hash of all their columns, so the model depends on the rows and the seed and not on the
+    cluster. Give them an id if one sentence may have very many copies.
     """
-    if size < 1:
-        raise ValueError(f"vectors need at least 1 number, not {size}")
-    counts = materialize(count_words(sentences).where(F.col("n_uses") >= min_uses), "vocabulary")
-    trained_from, n_trained, n_uses = _trainable(counts, min_uses, max_trained_bytes // (8 * size + 400))
-
-    if n_trained < 2:
-        vectors = counts.select("word", _untrained_vector(size).alias("vector"))
-    else:
-        parallelism = sentences.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(min(parallelism, n_uses // MIN_WORDS_PER_TASK), math.ceil(n_uses / MAX_WORDS_PER_TASK))
-        trainer = Word2Vec(
-            inputCol="words",
-            vectorSize=size,
-            windowSize=window,
-            minCount=trained_from,
-            numPartitions=n_tasks,
-            maxSentenceLength=2**31 - 1,
-            seed=seed,
-        )
-        vectors = trainer.fit(sentences).getVectors().withColumn("vector", vector_to_array(F.col("vector")))
-        if trained_from > min_uses:
-            vectors = materialize(vectors, "trained-vectors")
-            rare = counts.where(F.col("n_uses") < trained_from).select("word")
-            vectors = vectors.unionByName(_context_vectors(sentences, rare, vectors, size, window))
-    return WordVectorModel(materialize(vectors.join(counts, "word"), "word-vectors"), size)
-
-
-def _trainable(counts: DataFrame, min_uses: int, max_words: int) -> tuple[int, int, int]:
-    """A number of uses that at most ``max_words`` words reach, how many do, and their uses together."""
-    while True:
-        n_words, n_uses = counts.where(F.col("n_uses") >= min_uses).agg(F.count("*"), F.sum("n_uses")).first()
-        if n_words <= max_words:
-            return min_uses, n_words, n_uses
-        min_uses += min_uses // 2 + 1
-
-
-def _context_vectors(sentences: DataFrame, rare: DataFrame, trained: DataFrame, size: int, window: int) -> DataFrame:
-    start = F.greatest(F.col("pos") - window, F.lit(0))
-    near = F.slice("words", start + 1, F.col("pos") + window + 1 - start)
-    uses = sentences.select("words", F.posexplode("words").alias("pos", "word")).select("word", near.alias("near"))
-    contexts = lookup_join(uses, rare, ["word"], spread_by=["near"]).select(
-        F.col("word").alias("rare_word"), F.explode("near").alias("word")
-    )
-    pairs = contexts.groupBy("rare_word", "word").agg(F.count("*").alias("n"))
-    means = (
-        lookup_join(pairs, trained, ["word"], spread_by=["rare_word"])
-        .groupBy(F.col("rare_word").alias("word"))
-        .agg(_per_number("sum(n * get(vector, {i})) / sum(n)", size).alias("vector"))
-    )
-    return rare.join(means, "word", "left").withColumn("vector", F.coalesce("vector", _untrained_vector(size)))
-
-
-def _untrained_vector(size: int) -> Column:
-    """A small pseudo-random vector like those that skip-gram starts from, for a word with nothing to learn from."""
-    return _per_number(f"(pmod(xxhash64(word, {{i}}), 1000) - 499.5D) / {1000 * size}", size)
+    if size < 1 or window < 1:
+        raise ValueError(f"vectors need at least 1 number and a window at least 1 word, not {size} and {window}")
+    with Workspace(sentences.sparkSession, "skip-gram") as workspace:
+        dealt = sentences.select(F.xxhash64(F.lit(seed), "*").alias("draw"), "words")
+        dealt, n_words = workspace.store_with(dealt, F.sum(F.size("words")))
+        table = count_words(dealt).where(F.col("n_uses") >= min_uses).withColumn("weights", _starting_weights(size, seed))
+        n_blocks = max(1, math.sqrt(n_words / MIN_BLOCK_WORDS), n_words / MAX_BLOCK_WORDS)
+        n_rounds = min(MAX_ROUNDS, math.isqrt(int(n_blocks)))
+        block = F.pmod(F.xxhash64("draw"), F.lit(math.ceil(n_blocks / n_rounds)))
+        for number in range(n_rounds):
+            blocks = dealt.where(F.pmod("draw", F.lit(n_rounds)) == number).withColumn("block", block)
+            steps = STARTING_STEP * (1 - number / n_rounds), STARTING_STEP * (1 - (number + 1) / n_rounds)
+            changes = _block_changes(blocks, table, math.ceil(n_blocks / n_rounds), window, steps)
+            merged = _merged(table, changes)
+            table = workspace.replace(table, merged) if number + 1 < n_rounds else merged
+        vector = F.slice("weights", 1, size).cast("array<double>").alias("vector")
+        return WordVectorModel(materialize(table.select("word", vector, "n_uses"), "word-vectors"), size)
+
+
+def _starting_weights(size: int, seed: int) -> Column:
+    """A small pseudo-random vector for the word itself, and zeros for it as a context."""
+
+    def number(place: Column) -> Column:
+        return (F.pmod(F.xxhash64(F.lit(seed), "word", place), F.lit(1000)) - 499.5) / (1000 * size)
+
+    own = F.transform(F.sequence(F.lit(1), F.lit(size)), number)
+    return F.concat(own, F.array_repeat(F.lit(0.0), size)).cast("array<float>")
+
+
+def _block_changes(
+    blocks: DataFrame, table: DataFrame, n_blocks: int, window: int, steps: tuple[float, float]
+) -> DataFrame:
+    """What each block does to the weights of its words. Even the commonest word has only one row for each block."""
+
+    def train(sentences: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        sentences = sentences.sort_by("draw")
+        return train_block(sentences, vocabulary.sort_by("word"), window, steps, seed=sentences["draw"][0].as_py())
+
+    used = blocks.select(F.col("block").alias("block"), F.explode("words").alias("word")).distinct()
+    used = used.join(table.hint("merge"), "word")
+    # Left to itself Spark would merge small blocks into one task, although each is seconds of work.
+    sentences, vocabularies = (side.repartition(2 * n_blocks, "block").groupBy("block") for side in (blocks, used))
+    return sentences.cogroup(vocabularies).applyInArrow(train, "word STRING, n_seen BIGINT, change ARRAY<FLOAT>")
+
+
+def _merged(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The table with each word moved about as far as if the blocks had trained it one after the other.
+
+    So the changes of a rare word add up, while those of a word that settles within each block are averaged.
+    """
+
+    def settled(n_uses: Column) -> Column:
+        return -F.expm1(-n_uses / _SETTLING_USES)
+
+    share = settled(F.sum("n_seen")) / F.sum(settled(F.col("n_seen")))
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("change"))))
+    moves = changes.groupBy("word").agg(share.alias("share"), total.alias("total"))
+    moved = F.zip_with("weights", "total", lambda weight, change: weight + F.col("share") * change).cast("array<float>")
+    joined = table.join(moves.hint("merge"), "word", "left")
+    return joined.select("word", "n_uses", F.coalesce(moved, "weights").alias("weights"))
 
 
 def _per_number(template: str, size: int) -> Column:

@@ -176,7 +176,7 @@ def test_train_word_vectors(spark, folder):
     assert vectors.shape[1] == 32 and np.isfinite(vectors).all() and vectors.any(axis=1).all()
 
 
-def test_learned_synonyms_show_meaning(spark, data_root):
+def test_learned_synonyms_show_meaning(spark, data_root, no_broadcasts):
     folder = f"{data_root}/sf0.1"
     lines, counts, lines_with = brute_force.split_table(folder, "sentence_lines"), word_counts(folder), defaultdict(set)
     for line_id, words in lines.items():

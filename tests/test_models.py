@@ -133,9 +133,8 @@ def test_a_constant_feature_serves_as_intercept(spark, train):
     assert predictions(model, points(spark, [[1, 1], [3, 1]])) == [0, 1]
 
 
-@pytest.mark.parametrize(("scale", "max_newton_width"), [(1e-3, 256), (1e3, 256), (1, 2)])
-def test_the_svm_reaches_the_minimum_at_any_scale_and_width(spark, monkeypatch, scale, max_newton_width):
-    monkeypatch.setattr("rowmill.models.linear.MAX_NEWTON_WIDTH", max_newton_width)
+@pytest.mark.parametrize("scale", [1e-3, 1, 1e3])
+def test_the_svm_reaches_the_minimum_at_any_scale(spark, scale):
     generator = np.random.default_rng(4)
     features = generator.normal(size=(500, 3))
     labels = (features @ [1, -2, 0.5] + generator.normal(size=500) > 0).astype(int)
@@ -145,6 +144,28 @@ def test_the_svm_reaches_the_minimum_at_any_scale_and_width(spark, monkeypatch,
     assert brute_force.svm_objective(features, labels, weights) == pytest.approx(lowest, rel=2e-3)
 
 
+@pytest.mark.parametrize("sketch_numbers", [2**18, 1])
+def test_a_wide_svm_with_a_third_of_the_rows_copied_ends_near_the_minimum(spark, monkeypatch, sketch_numbers):
+    monkeypatch.setattr("rowmill.models.hinge.SKETCH_NUMBERS", sketch_numbers)
+    monkeypatch.setattr("rowmill.models.hinge.TOLERANCE", 0.02)
+    generator = np.random.default_rng(5)
+    features = generator.normal(size=(1800, 300))
+    labels = (features[:, :9].sum(axis=1) + 3 * generator.normal(size=1800) > 0).astype(int)
+    features[:600], labels[:600] = features[0], 1 - labels[0]
+    weights = train_svm(labelled(spark, zip(labels, features))).weights
+    lowest = brute_force.svm_objective(features, labels, brute_force.best_svm_weights(features, labels))
+    assert brute_force.svm_objective(features, labels, weights) <= 1.02 * lowest
+
+
+def test_naive_bayes_with_more_than_a_million_parameters(spark):
+    counts = "transform(sequence(0, 59999), place -> double(place % 20 = id)) AS features"
+    rows = spark.range(20).selectExpr("id", "id AS label", counts)
+    model = train_naive_bayes(rows)
+    assert np.shape(model.log_likelihoods) == (20, 60_000)
+    assert model.log_likelihoods[3][2:4] == pytest.approx([math.log(1 / 63_000), math.log(2 / 63_000)])
+    assert predictions(model, rows) == list(range(20))
+
+
 def test_a_class_without_rows_keeps_its_number(spark):
     model = train_logistic(labelled(spark, [(0, [1, 0]), (2, [0, 1])] * 3), n_classes=4, max_iterations=10)
     assert len(model.class_weights) == 4
@@ -211,13 +232,15 @@ def test_a_model_without_itemsets_can_be_stored_and_used(spark, tmp_path, rows):
     assert predictions(load_model(spark, str(tmp_path / "model"), "fpgrowth"), lists(spark, "items", [["a"]])) == [[]]
 
 
-@pytest.mark.parametrize("max_trained_bytes", [2**30, 12 * (8 * 8 + 400)])
-def test_words_get_near_their_own_topic_also_beyond_the_trained_vocabulary(spark, tmp_path, max_trained_bytes):
+@pytest.mark.parametrize("block_words", [2_000_000, 1200])
+def test_words_get_near_their_own_topic_on_any_cluster(spark, tmp_path, monkeypatch, no_broadcasts, block_words):
+    monkeypatch.setattr("rowmill.models.words.MAX_BLOCK_WORDS", block_words)
     generator = random.Random(2)
     weights = [20] * 5 + [1] * 5
     sentences = [generator.choices([f"{topic}{i}" for i in range(10)], weights, k=8) for topic in "ab" * 800]
     sentences += [[], *[["alone"]] * 5, ["once"]]
-    trained = train_word_vectors(lists(spark, "words", sentences), 8, max_trained_bytes=max_trained_bytes)
+    trained = train_word_vectors(lists(spark, "words", sentences), 8)
+    assert_same_rows(train_word_vectors(lists(spark, "words", sentences).repartition(5), 8).vectors, trained.vectors)
     save_model(spark, trained, str(tmp_path / "model"))
     model = load_model(spark, str(tmp_path / "model"), "word2vec")
     assert model.size == 8
