@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmill.functions.literals import array_literal
@@ -41,14 +41,18 @@ def number_rows(sorted_rows: DataFrame) -> DataFrame:
     and the sizes of the ranges before it are added. The ranges are stored first: their bounds are sampled, so
     sorting again could cut them differently.
     """
-    places = {"_range": F.spark_partition_id(), "_serial": place_in_task()}
-    ranges = materialize(sorted_rows.withColumns(places), "sorted")
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    row_no = F.get(array_literal(list(starts), "bigint"), "_range") + F.col("_serial")
+    ranges = _stored_ranges(sorted_rows)
+    row_no = _before_range(ranges, F.count("*")) + F.col("_serial") + 1
     return ranges.withColumn("row_no", row_no).drop("_range", "_serial")
 
 
+def with_totals_before(sorted_rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the sum of a whole-number column over all earlier rows of a sorted frame, in the way of :func:`number_rows`."""
+    ranges = _stored_ranges(sorted_rows)
+    in_range = F.sum(column).over(Window.partitionBy("_range").orderBy("_serial")) - F.col(column)
+    return ranges.withColumn(name, _before_range(ranges, F.sum(column)) + in_range).drop("_range", "_serial")
+
+
 def rank_rows(rows: DataFrame, column: int | str, ascending: bool = True, ties: Sequence[str] = ()) -> DataFrame:
     """Sort rows and number them. A sort reads its input twice, first to choose its ranges, so it is kept meanwhile."""
     with cached(rows):
@@ -58,3 +62,14 @@ def rank_rows(rows: DataFrame, column: int | str, ascending: bool = True, ties:
 def top_rows(rows: DataFrame, n: int, column: int | str, ascending: bool = True, ties: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows of the sorted frame, with their ``row_no``. Each task keeps only its best ``n``."""
     return sort_rows(rows, column, ascending, ties).limit(n).withColumn("row_no", place_in_task().cast("int") + 1)
+
+
+def _stored_ranges(sorted_rows: DataFrame) -> DataFrame:
+    return materialize(sorted_rows.withColumns({"_range": F.spark_partition_id(), "_serial": place_in_task()}), "sorted")
+
+
+def _before_range(ranges: DataFrame, total: Column) -> Column:
+    """An aggregate's sum over the ranges before a row's own."""
+    sizes = dict(ranges.groupBy("_range").agg(total).collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return F.get(array_literal(list(starts), "bigint"), "_range")

@@ -26,7 +26,7 @@ def canonical_charset(spark: SparkSession, name: str) -> str:
 
 
 def has_wide_line_ends(charset: str) -> bool:
-    """Whether line ends take several bytes in a canonical charset, so that only whole files can be decoded."""
+    """Whether line ends take several bytes in a canonical charset, so that Spark's text reader cannot find them."""
     return "UTF-16" in charset or "UTF-32" in charset
 
 

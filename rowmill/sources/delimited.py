@@ -1,23 +1,24 @@
 """Delimited text files: literal separators, no quoting, no header, rows of any width.
 
 Rows read here carry a ``position`` that orders them by file name and place in the file. It costs nothing
-unless it is used, whereas consecutive line numbers need a counting pass over the files.
+unless it is used, whereas consecutive line numbers need a stored copy of the lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.functions.fields import FIELDS, join_fields, require_separator
-from rowmill.functions.literals import local_frame
 from rowmill.functions.text import text_lines, unwrapped
 from rowmill.messages import INVALID_SOURCE_TYPE
 from rowmill.operators.columns import text_fields
-from rowmill.operators.lookup import lookup_join
+from rowmill.operators.lookup import lookup_join, materialize_measured
 from rowmill.operators.partitions import place_in_task
 from rowmill.operators.rows import split_lines
-from rowmill.sources import paths
+from rowmill.operators.sorting import with_totals_before
+from rowmill.sources import line_ranges, paths
 from rowmill.sources.charsets import canonical_charset, has_wide_line_ends, with_decoded
-from rowmill.sources.whole_files import read_whole_files
+from rowmill.sources.scratch import materialize
+from rowmill.sources.whole_files import read_whole_files, scan_files
 
 SOURCE_TYPES = ("file", "folder")
 
@@ -35,9 +36,11 @@ def read_lines(spark: SparkSession, path: str, charset: str = "utf-8") -> DataFr
     """One row ``(position, line)`` for each line of a text file, or of all files below a folder."""
     charset = canonical_charset(spark, charset)
     if has_wide_line_ends(charset):
-        texts = with_decoded(read_whole_files(spark, path), "text", F.col("content"), F.lit(charset))
-        lines = texts.select("file", F.posexplode(text_lines(F.col("text"))).alias("serial", "line"))
-        lines = lines.withColumn("block", F.lit(0))
+        files, is_large = scan_files(spark, path), F.col("length") > line_ranges.RANGE_BYTES
+        ranges = line_ranges.read_line_ranges(files.where(is_large).drop("content"), charset)
+        ranges = ranges.unionByName(files.where(~is_large).select("file", F.lit(0).alias("block"), "content"))
+        texts = with_decoded(ranges, "text", F.col("content"), F.lit(charset))
+        lines = texts.select("file", "block", F.posexplode(text_lines(F.col("text"))).alias("serial", "line"))
     else:
         scan = spark.read.text(paths.literal_glob(paths.require_existing(spark, path)), recursiveFileLookup=True)
         undecoded = scan.select(
@@ -52,18 +55,18 @@ def read_lines(spark: SparkSession, path: str, charset: str = "utf-8") -> DataFr
 
 
 def read_numbered_lines(spark: SparkSession, path: str, charset: str = "utf-8") -> DataFrame:
-    """One row ``(line_id, path, line)`` for each line, numbered from 1 through the files in name order."""
-    lines = read_lines(spark, path, charset).select("position.*", "line")
-    # One row for each input split, a list that Spark already holds to schedule the scan.
-    splits = lines.groupBy("file", "block").agg(F.min("serial"), F.count("*")).collect()
-    shifts, next_id = [], 1
-    for file, block, first_serial, n_lines in sorted(splits):
-        shifts.append({"file": file, "block": block, "shift": next_id - first_serial})
-        next_id += n_lines
-    table = local_frame(spark, shifts, "file STRING, block BIGINT, shift BIGINT")
-    n_bytes = sum(len(shift["file"]) + 32 for shift in shifts)
-    numbered = lookup_join(lines, table, ["file", "block"], spread_by=["serial"], n_bytes=n_bytes)
-    return numbered.select((F.col("serial") + F.col("shift")).alias("line_id"), F.col("file").alias("path"), "line")
+    """One row ``(line_id, path, line)`` for each line, numbered from 1 through the files in name order.
+
+    Positions depend on how a scan is split, which changes as executors come and go. So the files are scanned once, and
+    both the lines and the sizes of the splits are taken from the stored result.
+    """
+    lines = materialize(read_lines(spark, path, charset).select("position.*", "line"), "lines")
+    splits = lines.groupBy("file", "block").agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
+    splits, n_bytes = materialize_measured(splits, "splits")
+    splits = with_totals_before(splits.orderBy("file", "block"), "n_lines", "lines_before")
+    numbered = lookup_join(lines, splits, ["file", "block"], spread_by=["serial"], n_bytes=n_bytes)
+    line_id = F.col("lines_before") + (F.col("serial") - F.col("first_serial")) + 1
+    return numbered.select(line_id.alias("line_id"), F.col("file").alias("path"), "line")
 
 
 def read_delimited(
@@ -87,13 +90,17 @@ def wrapped_records(files: DataFrame, separator: str, charset: str) -> DataFrame
     return split_lines(texts.withColumn("line", unwrapped(F.col("line"))), separator).drop("content", "line")
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the ``line`` column as UTF-8 text files to a new folder, keeping the frame's order."""
+def write_lines(lines: DataFrame, path: str, allow_breaks: bool = False) -> None:
+    """Write the ``line`` column as UTF-8 text files to a new folder, keeping the frame's order.
+
+    A line break inside a line, which a reader would take for its end, is an error unless it is allowed.
+    """
     line = F.col("line")
     # Readers drop a byte order mark that opens a file, so a line that starts with one there gets a second.
     opens_file = place_in_task() == 0
+    is_broken = F.lit(not allow_breaks) & (line.contains("\n") | line.contains("\r"))
     text = (
-        F.when(line.contains("\n") | line.contains("\r"), F.raise_error("a field holds a line break"))
+        F.when(is_broken, F.raise_error("a field holds a line break"))
         .when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
         .otherwise(line)
     )

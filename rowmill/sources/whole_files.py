@@ -1,56 +1,47 @@
 """Folders of small files, each read as a whole."""
 
-import os
-from pathlib import Path
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.functions.fields import FIELDS, split_fields_by
-from rowmill.functions.literals import local_frame
 from rowmill.functions.text import ascii_lower, text_lines, unwrapped
-from rowmill.operators.partitions import spread_over_cores
-from rowmill.operators.rows import call_per_row
+from rowmill.operators.lookup import lookup_join
 from rowmill.sources import paths
 from rowmill.sources.charsets import with_decoded
 
 # The charsets that an uploaded file may declare; the first holds where none is declared.
 DECLARABLE_CHARSETS = ("utf-8", "gbk", "iso-8859-1", "utf-16")
 
-# The scheme of a folder that every executor has mounted under the same path.
-_MOUNTED = "file:"
+
+def scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file`` (its full path), ``length`` and ``content`` of each non-empty file in ``path`` and below it.
+
+    A file is read only if its content is asked for.
+    """
+    pattern = paths.literal_glob(paths.require_existing(spark, path))
+    scan = spark.read.load(pattern, format="binaryFile", recursiveFileLookup=True)
+    return scan.select(F.col("path").alias("file"), "length", "content")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row ``(file, content)`` for each file in ``path`` and the folders below it; ``file`` is its full path."""
-    scan = spark.read.load(
-        paths.literal_glob(paths.require_existing(spark, path)), format="binaryFile", recursiveFileLookup=True
-    )
-    filled = scan.select(F.col("path").alias("file"), "content")
-    # Spark lists empty files but leaves them out of the scan, so they are taken from its listing.
-    listing = [{"file": unquote(uri).replace(":///", ":/", 1)} for uri in scan.inputFiles()]
-    empty = local_frame(spark, listing, "file STRING").join(filled.select("file"), "file", "left_anti")
+    filled = scan_files(spark, path).drop("length")
+    empty = _listed_files(filled).join(filled.select("file"), "file", "left_anti")
     return filled.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
 def read_declared_files(manifest: DataFrame, folder: str) -> DataFrame:
     """Add whether the file that each row of a manifest names is ``found`` below ``folder``, and its ``content``.
 
-    On a mounted file system each task opens the files of its own rows, so nothing is listed and no content is
-    shuffled, however many files there are. Other file systems are reached only through Spark's scan, which is
-    then joined to the manifest. Either way a file is read only if its content is asked for.
+    Spark's own scan reads the files, on any file system. No content is shuffled if the manifest can be broadcast.
     """
     spark = manifest.sparkSession
-    location = paths.join(paths.qualified(spark, paths.require_existing(spark, folder)), "")
-    if location.startswith(_MOUNTED):
-        inside = ~F.array_contains(F.split("name", "/"), "..")
-        file = F.when(inside, F.concat(F.lit(location.removeprefix(_MOUNTED)), "name")).otherwise("")
-        found, content = call_per_row(os.path.isfile, file, "boolean"), call_per_row(_read_bytes, file, "binary")
-        return spread_over_cores(manifest, "name").withColumns({"found": found, "content": content})
-    declared = manifest.withColumn("file", F.concat(F.lit(location), "name"))
-    scanned = read_whole_files(spark, folder).select("file", F.lit(True).alias("found"), "content")
-    return declared.join(scanned, "file", "left").drop("file").fillna({"found": False})
+    scan = scan_files(spark, folder).select("file", F.lit(True).alias("found"), "content")
+    declared = manifest.withColumn("file", F.concat(F.lit(paths.join(paths.qualified(spark, folder), "")), "name"))
+    filled = lookup_join(scan, declared, ["file"], spread_by=["file"])
+    listed = _listed_files(scan).select("file", F.lit(True).alias("found"), F.lit(b"").alias("content"))
+    others = declared.join(scan.select("file"), "file", "left_anti").join(listed, "file", "left")
+    return filled.unionByName(others.fillna({"found": False})).select(*manifest.columns, "found", "content")
 
 
 def refused_files(files: DataFrame) -> DataFrame:
@@ -71,8 +62,13 @@ def file_rows(files: DataFrame) -> DataFrame:
     return lines.withColumns(columns).drop("text", "line")
 
 
-def _read_bytes(file: str) -> bytes | None:
-    return Path(file).read_bytes() if os.path.isfile(file) else None
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """Each ``file`` that Spark listed for a scan, which leaves out the empty ones. The names stay in the JVM."""
+    spark = scan.sparkSession
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = spark._jsparkSession.createDataset(paths.java_list(spark, scan._jdf.inputFiles()), as_text)
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return DataFrame(listing.toDF(), spark).select(F.regexp_replace(decoded, "^([^/]*:)///", "$1/").alias("file"))
 
 
 def _declared_charset() -> Column:

@@ -3,15 +3,16 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import StorageLevel
+from pyspark.sql import functions as F
 
 from rowmill.session import session_settings
 from rowmill.sources import paths
 from rowmill.sources.delimited import read_delimited, read_numbered_lines, write_delimited
 from rowmill.sources.folders import relative_path
-from rowmill.sources.scratch import cached, materialize, shared_folder
+from rowmill.sources.scratch import Workspace, cached, materialize, shared_folder
 from rowmill.sources.tables import load_table, read_table, write_table
 from rowmill.sources.whole_files import read_declared_files, read_whole_files, refused_files
-from tests.support.compare import as_tuples, assert_same_rows
+from tests.support.compare import as_tuples, assert_same_rows, plan_of
 
 
 def write_files(folder, contents):
@@ -49,14 +50,13 @@ def test_a_folder_gives_one_row_for_each_file(spark, tmp_path):
     assert files == {f"file:{folder}/{name}": content for name, content in contents.items()}
 
 
-@pytest.mark.parametrize("mounted_scheme", ["file:", "none:"])
-def test_declared_files_are_read_from_inside_their_folder_only(spark, tmp_path, monkeypatch, mounted_scheme):
-    monkeypatch.setattr("rowmill.sources.whole_files._MOUNTED", mounted_scheme)
+def test_declared_files_are_read_from_inside_their_folder_only(spark, tmp_path):
     write_files(tmp_path, {"in/a b/100%é": b"x", "in/empty": b"", "outside": b"y"})
     expected = {"a b/100%é": b"x", "empty": b""} | dict.fromkeys(["a b", "../outside", f"{tmp_path}/outside", None])
     manifest = spark.createDataFrame(zip(expected), "name STRING")
     files = read_declared_files(manifest, str(tmp_path / "in"))
     assert_same_rows(files, [(name, content is not None, content) for name, content in expected.items()])
+    assert "Python" not in plan_of(files)
 
 
 def test_declared_files_that_are_missing_are_reported(spark, tmp_path):
@@ -75,6 +75,27 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
         assert_same_rows(read_numbered_lines(spark, folder).select("line_id", "line"), enumerate(lines, 1))
 
 
+@pytest.mark.parametrize("later", [{"spark.sql.files.maxPartitionBytes": "700"}, {"spark.sql.files.minPartitionNum": "2"}])
+def test_line_numbers_hold_when_the_splits_change_before_the_action(spark, tmp_path, later):
+    folder = write_files(tmp_path, {"a": "".join(f"{i}\n" for i in range(1, 3001)).encode()})
+    with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "4", "spark.sql.files.openCostInBytes": "1"}):
+        numbered = read_numbered_lines(spark, folder)
+        with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3", **later}):
+            assert_same_rows(numbered.select("line_id", "line"), [(i, str(i)) for i in range(1, 3001)])
+
+
+@pytest.mark.parametrize(("charset", "mark"), [("utf-16", ""), ("UTF-16LE", ""), ("UTF-32BE", ""), ("utf-16", "-be")])
+def test_large_files_with_wide_line_ends_are_read_in_ranges(spark, tmp_path, monkeypatch, charset, mark):
+    monkeypatch.setattr("rowmill.sources.line_ranges.RANGE_BYTES", 20)
+    # Next to each other, these characters hold the bytes of a line feed.
+    lines = [f"{i}\u4e00\u0a0d\u4e00📍" * (i % 5) or "-" for i in range(60)]
+    text = "".join(line + ["\n", "\r\n", "\r"][i % 3] for i, line in enumerate(lines)) + "\rlast"
+    folder = write_files(tmp_path, {"a b%": ("\ufeff" * bool(mark) + text).encode(charset + mark), "empty": b""})
+    rows = read_delimited(spark, folder, "|", charset)
+    assert in_order(rows) == [[line] for line in (*lines, "", "last")]
+    assert rows.select("position.block").distinct().count() > 30
+
+
 def test_written_text_reads_back(spark, tmp_path):
     rows = [["\ufeffa", ""], [""], ["\ufeff"], ['"', "\\", " "], ["", ""], [""]]
     frame = spark.createDataFrame([(row,) for row in rows], "fields ARRAY<STRING>").coalesce(1)
@@ -141,6 +162,19 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(str(folder) in file for file in materialize(spark.range(3), "test").inputFiles())
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    def exists(table):
+        return paths.exists(spark, table.inputFiles()[0])
+
+    foreign = materialize(spark.range(3), "test")
+    with Workspace(spark, "test") as workspace:
+        first = workspace.replace(foreign, spark.range(4))
+        second = workspace.replace(first, first.where("id > 0"))
+        assert workspace.store_with(second, F.count("*"), F.sum("id"))[1:] == (3, 6)
+        assert list(map(exists, (foreign, first, second))) == [True, False, True]
+    assert exists(foreign) and not exists(second)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
