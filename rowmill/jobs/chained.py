@@ -25,8 +25,10 @@ from rowmill.sources.tables import SEPARATORS, read_table, write_table
 
 _SEPARATOR = SEPARATORS["count_lines"]
 _DRAFT_MARK = ".draft-"
+_PREDICTIONS = "line_id BIGINT, label BIGINT, prediction BIGINT"
 
 
+@inputs.empty_without_rows(_PREDICTIONS)
 def chained_tasks_job(
     spark: SparkSession, data_dir: str, *, source: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -44,7 +46,7 @@ def chained_tasks_job(
     if not paths.exists(spark, model):
         train_task(spark, clean, model)
     score_task(spark, clean, model, predictions)
-    return read_table(spark, predictions, "line_id BIGINT, label BIGINT, prediction BIGINT")
+    return read_table(spark, predictions, _PREDICTIONS)
 
 
 def clean_task(counts: DataFrame, clean: str) -> None:

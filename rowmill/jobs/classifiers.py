@@ -19,6 +19,8 @@ from rowmill.session import concurrently
 from rowmill.sources.scratch import cached, output_path
 from rowmill.sources.tables import write_table
 
+_BAYES_PARAMETERS = "label BIGINT, feature INT, log_prior DOUBLE, log_likelihood DOUBLE"
+
 
 def train_logistic_job(
     spark: SparkSession,
@@ -76,6 +78,7 @@ def train_tree_job(
     return local_frame(spark, [asdict(node) for node in model.nodes], schema)
 
 
+@inputs.empty_without_rows(_BAYES_PARAMETERS)
 def train_naive_bayes_job(
     spark: SparkSession, data_dir: str, *, source: str | None = None, output: str | None = None, smoothing: float = 1.0
 ) -> DataFrame:
@@ -87,7 +90,7 @@ def train_naive_bayes_job(
         for label, log_prior, log_likelihoods in zip(model.labels, model.log_priors, model.log_likelihoods)
         for feature, log_likelihood in enumerate(log_likelihoods)
     ]
-    return local_frame(spark, parameters, "label BIGINT, feature INT, log_prior DOUBLE, log_likelihood DOUBLE")
+    return local_frame(spark, parameters, _BAYES_PARAMETERS)
 
 
 def classify_points_logistic(
@@ -120,6 +123,7 @@ def classify_points_svm(
     return write_table(predict(train_svm(examples), points, ["line_id"]), output)
 
 
+@inputs.empty_without_rows("line_id BIGINT, label INT, leaf INT, prediction INT")
 def classify_rows_tree(
     spark: SparkSession, data_dir: str, *, source: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -131,6 +135,7 @@ def classify_rows_tree(
         return write_table(classified.drop("features"), output)
 
 
+@inputs.empty_without_rows("label BIGINT, prediction BIGINT, n_rows BIGINT")
 def naive_bayes_confusion(
     spark: SparkSession, data_dir: str, *, source: str | None = None, smoothing: float = 0.5
 ) -> DataFrame:
@@ -153,6 +158,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str, *, source: str | Non
     return local_frame(spark, scores, "model STRING, n_rows BIGINT, n_correct BIGINT")
 
 
+@inputs.empty_without_rows("line_id BIGINT, in_sample BOOLEAN, label INT, prediction INT")
 def train_on_sample_score_all(
     spark: SparkSession, data_dir: str, *, source: str | None = None, output: str | None = None, fraction: float = 0.5
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from rowmill.sources.scratch import cached, materialize, output_path
 from rowmill.sources.tables import write_table
 
 
+@inputs.empty_without_rows("cluster INT, centre ARRAY<DOUBLE>, n_points BIGINT, cost DOUBLE")
 def train_kmeans_job(
     spark: SparkSession,
     data_dir: str,
@@ -29,6 +30,7 @@ def train_kmeans_job(
         return materialize(cluster_costs([model], points).drop("model"), "cluster-costs")
 
 
+@inputs.empty_without_rows("line_id BIGINT, cluster INT")
 def cluster_points(
     spark: SparkSession,
     data_dir: str,
@@ -45,6 +47,7 @@ def cluster_points(
         return write_table(points.select("line_id", model.prediction().alias("cluster")), output)
 
 
+@inputs.empty_without_rows("k INT, cluster INT, centre ARRAY<DOUBLE>, n_points BIGINT, cost DOUBLE")
 def kmeans_cost_by_k(
     spark: SparkSession,
     data_dir: str,

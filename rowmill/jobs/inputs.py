@@ -1,13 +1,16 @@
 """The layouts of the uploaded files, and the clean rows that jobs take from them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.functions.fields import FIELDS, distinct_items, non_empty_fields
-from rowmill.models.base import Model, PointModel
+from rowmill.functions.literals import local_frame
+from rowmill.models.base import Model, NothingToLearn, PointModel
 from rowmill.models.store import load_catalogued_model, load_model, save_model
 from rowmill.operators.casting import cast_rows, finite_rows, split_label
 from rowmill.operators.columns import with_evaluated
@@ -130,3 +133,19 @@ def stored(spark: SparkSession, model: Model, path: str) -> Model:
     """Save a model and load it again, so that what a job reports is what later jobs will get."""
     save_model(spark, model, path)
     return load_model(spark, path, model.kind)
+
+
+def empty_without_rows(schema: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Let a job that finds no usable row to learn from return no rows, of that schema. It then saves no model."""
+
+    def decorate(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(job)
+        def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+            try:
+                return job(spark, *arguments, **options)
+            except NothingToLearn:
+                return local_frame(spark, [], schema)
+
+        return run
+
+    return decorate

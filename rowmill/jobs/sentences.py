@@ -43,6 +43,7 @@ def score_sentences_job(
     return write_table(_sentence_vectors(spark, data_dir, source, model), output)
 
 
+@inputs.empty_without_rows("line_id BIGINT, cluster INT")
 def cluster_sentences(
     spark: SparkSession,
     data_dir: str,
