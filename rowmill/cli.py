@@ -51,6 +51,7 @@ _HELP = {
     "training_source": "files to learn from instead of the job's usual table",
     "output": "the folder to write to",
     "model": "a name in the table saved_models, or the absolute path of a model's folder",
+    "time_limit": "the seconds after which a flow fails, or 0 for no limit",
     "follow": "keep running as new files arrive",
 }
 

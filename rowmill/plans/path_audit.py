@@ -21,7 +21,7 @@ def output_claims(tasks: DataFrame) -> DataFrame:
     A path is free for the first sink that names it, by task and step. That sink is found by a partial
     aggregation and joined back by its own unique key, so a path that very many tasks name skews nothing.
     """
-    claims = _named_paths(tasks, SINKS)
+    claims = named_paths(tasks, SINKS)
     first_sink = F.min(F.struct("task_id", "step")).alias("sink")
     granted = claims.where("objection IS NULL").groupBy("full_path").agg(first_sink)
     granted = granted.select("sink.*", F.lit("free").alias("grant")).hint("merge")
@@ -36,7 +36,7 @@ def source_supplies(tasks: DataFrame, uploads: DataFrame) -> DataFrame:
     ``written_by`` is then the first such task. Uploads and sinks are reduced to one row for each path before they
     meet the sources, and the readers of a very popular path are spread out for the join.
     """
-    named = _named_paths(tasks, SOURCES + SINKS)
+    named = named_paths(tasks, SOURCES + SINKS)
     sinks = named.where(F.col("node_type").isin(SINKS) & F.col("objection").isNull()).select("full_path", "task_id")
     supplies = (
         uploads.select(F.concat_ws("/", "owner_id", "area", "path").alias("full_path"))
@@ -53,7 +53,7 @@ def source_supplies(tasks: DataFrame, uploads: DataFrame) -> DataFrame:
     return judged.select("task_id", "step", "full_path", "verdict", written_by.alias("written_by"))
 
 
-def _named_paths(tasks: DataFrame, type_names: Collection[str]) -> DataFrame:
+def named_paths(tasks: DataFrame, type_names: Collection[str]) -> DataFrame:
     """Such steps with their ``full_path`` and any ``objection`` to it, stored so that each flow is parsed once."""
     steps = with_evaluated(steps_of_types(tasks, type_names), "path", text_parameter("path"))
     area = F.coalesce(*(F.when(F.col("node_type") == name, NODE_TYPES[name].area) for name in type_names))

@@ -25,6 +25,11 @@ MODEL_SCHEMA = (
     "itemsets ARRAY<STRUCT<members ARRAY<STRING>, freq BIGINT>>, labels ARRAY<STRING>, n_rows BIGINT"
 )
 
+TASK_SCHEMA = (
+    "task_id BIGINT, subtime TIMESTAMP_NTZ, endtime TIMESTAMP_NTZ, status STRING, flow STRING, "
+    "owner_id BIGINT, title STRING, note STRING, log STRING, is_deleted BOOLEAN"
+)
+
 SCHEMAS = {
     **dict.fromkeys(SEPARATORS, LINE_SCHEMA),
     "stored_files": (
@@ -32,10 +37,8 @@ SCHEMAS = {
         "sent_at TIMESTAMP_NTZ, content BINARY"
     ),
     "saved_models": f"path STRING, owner_id BIGINT, {MODEL_SCHEMA}",
-    "tasks": (
-        "task_id BIGINT, subtime TIMESTAMP_NTZ, endtime TIMESTAMP_NTZ, status STRING, flow STRING, "
-        "owner_id BIGINT, title STRING, note STRING, log STRING, is_deleted BOOLEAN"
-    ),
+    "tasks": TASK_SCHEMA,
+    "code_tasks": TASK_SCHEMA,
     "task_queue": "entry_id BIGINT, task_id BIGINT",
 }
 

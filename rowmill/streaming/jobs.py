@@ -77,6 +77,7 @@ def resume_task_queue(
     *,
     source: str | None = None,
     root: str | None = None,
+    time_limit: float = 0,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
@@ -85,7 +86,7 @@ def resume_task_queue(
     Returns every task's status, number of finished runs and whether it has ended, from the stored task table.
     That is stored anew whenever the stream ends; :meth:`Worker.tasks` shows it at any time in between.
     """
-    worker = Worker(spark, data_dir, root or new_path(spark, "worker"))
+    worker = Worker(spark, data_dir, root or new_path(spark, "worker"), time_limit=time_limit)
     queue = stream_table(spark, source or table_path(data_dir, "task_queue"), "task_queue", files_per_batch)
     writer = queue.writeStream.foreachBatch(lambda entries, _: worker.work_off(entries))
     start(spark, writer, paths.join(worker.root, "checkpoint"), follow).awaitTermination()

@@ -1,11 +1,12 @@
 """Building flows, and a plain Python worker over lists to compare the real one with."""
 
 import json
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 
-from rowmill.plans.flow import describe_chain, parse_flow
+from rowmill.plans.flow import describe_chain
 from rowmill.sources.tables import SEPARATORS
 from tests.support import brute_force
 from tests.support.tables import read_rows
@@ -51,10 +52,27 @@ def texts(row):
     return [str(value) for value in (row if isinstance(row, (list, tuple)) else [row])]
 
 
+def steps_of(text):
+    """A flow's ``(name, type, parameters, feeders)``, each after its feeders. It owes nothing to the library's parser."""
+    nodes, details, lines = sections(text)
+    feeders = {name: {} for name in nodes}
+    for start, end in lines.values():
+        assert start.endswith("out1") and not nodes[start[:-4]].endswith("outstream") and end[-3:] not in feeders[end[:-3]]
+        feeders[end[:-3]][end[-3:]] = start[:-4]
+    done = []
+    while len(done) < len(nodes):
+        name = min(name for name in nodes if name not in done and set(feeders[name].values()) <= set(done))
+        ports = [] if nodes[name].endswith("instream") else ["in1", "in2"] if nodes[name] == "predict" else ["in1"]
+        assert sorted(feeders[name]) == ports and ".." not in details[name].get("path", "").split("/")
+        done.append(name)
+        yield name, nodes[name], details[name], [feeders[name][port] for port in ports]
+
+
 class ListWorker:
-    """Of the trainers it knows only naive Bayes, and its samples keep every row."""
+    """Only naive Bayes models predict; the others give None. Without a ``seed`` its samples keep every row."""
 
-    def __init__(self, data_dir):
+    def __init__(self, data_dir, seed=None):
+        self.draw = (lambda: 0) if seed is None else random.Random(seed).random
         self.lines, self.files = defaultdict(list), defaultdict(list)
         for table in SEPARATORS:
             for row in sorted(read_rows(data_dir, table), key=lambda row: row["line_id"]):
@@ -64,7 +82,7 @@ class ListWorker:
         self.lines.default_factory = self.files.default_factory = None
         self.models = {(row["owner_id"], row["path"]): _scorer(row) for row in read_rows(data_dir, "saved_models")}
         self.tasks = {row["task_id"]: row for row in read_rows(data_dir, "tasks")}
-        self.written, self.runs, self.previews = {}, [], {}
+        self.written, self.runs, self.previews, self.writers = {}, [], {}, {}
         for entry_id, task_id in sorted(tuple(row.values()) for row in read_rows(data_dir, "task_queue")):
             self.runs.append((entry_id, task_id, *self._run(entry_id, self.tasks.get(task_id))))
 
@@ -81,16 +99,20 @@ class ListWorker:
             return "missing" if task is None else "deleted", None
         results, data, models = {}, {}, {}
         try:
-            for step in parse_flow(task["flow"]):
-                inputs, path = [results[name] for name in step.inputs], (task["owner_id"], step.parameters.get("path"))
-                if step.type == "data-outstream" and path not in self.lines | self.files | self.written | data:
+            for name, node_type, given, feeders in list(steps_of(task["flow"])):
+                inputs, path = [results[feeder] for feeder in feeders], (task["owner_id"], given.get("path"))
+                if node_type == "data-outstream":
+                    assert path[1] and not any(path in taken for taken in (self.lines, self.files, data))
                     data[path] = list(map(texts, inputs[0]))
-                elif step.type == "model-outstream" and path not in self.models | models:
+                elif node_type == "model-outstream":
+                    assert path[1] and path not in self.models | models
                     models[path] = inputs[0]
                 else:
-                    results[step.name] = self._apply(step.type, step.parameters, path, *inputs)
-        except (ValueError, LookupError):
+                    results[name] = self._apply(node_type, given, path, *inputs)
+        except Exception:
             return "Fail", None
+        self.lines |= {path: [",".join(row) for row in rows] for path, rows in data.items()}
+        self.writers |= dict.fromkeys([*data, *models], task["task_id"])
         self.written |= data
         self.models |= models
         self.previews |= {(entry_id, name): rows for name, rows in results.items() if isinstance(rows, list) and rows}
@@ -99,39 +121,55 @@ class ListWorker:
     def _apply(self, node_type, given, path, rows=None, other=None):
         match node_type:
             case "data-instream" if given["type"] == "file":
-                return [line.split(given["separator"]) for line in self.lines[path]]
+                charset = given["charset"] if path in self.written else "utf-8"
+                return [line.encode().decode(charset, "replace").split(given["separator"]) for line in self.lines[path]]
             case "data-instream":
                 contents = (content.decode(given["charset"], "replace") for content in self.files[path])
                 return [text.replace("\n", "").split(given["separator"]) for text in contents]
-            case "model-instream":
+            case "model-instream" if self.models[path]["kind"] == given["type"]:
                 return self.models[path]
-            case "data-outstream" | "model-outstream":
-                raise ValueError("the path is taken")
             case "map" | "filter":
-                return list((map if node_type == "map" else filter)(eval(given["lambda"].text), rows))
+                return list((map if node_type == "map" else filter)(eval(given["lambda"]), rows))
             case "normalization" if given["method"] != "no":
-                convert = brute_force.whole if given["method"] == "int" else brute_force.floating
-                return [numbers for row in rows if None not in (numbers := list(map(convert, row)))]
+                convert = {"int": brute_force.whole, "float": brute_force.floating}[given["method"]]
+                return [numbers for row in rows if None not in (numbers := list(map(convert, texts(row))))]
             case "split-col":
-                return [row[given["start"] : given["end"]] for row in rows]
+                return [list(row)[int(given["start"]) : int(given["end"])] for row in rows]
             case "distinct-row":
                 return [list(dict.fromkeys(row)) for row in rows]
             case "distinct-col":
-                return sorted({row[given["columns"]] for row in rows if len(row) > given["columns"]})
-            case "sort":
-                ordered = sorted(rows, key=lambda row: row[given["columns"] : given["columns"] + 1])
-                return ordered if given["ascending"] else ordered[::-1]
+                return sorted({row[int(given["columns"])] for row in rows})
+            case "sort" if given["columns"].isdigit():
+                ordered = sorted(rows, key=lambda row: row[int(given["columns"])])
+                return {"True": ordered, "False": ordered[::-1]}[given["ascending"]]
+            case "sample":
+                return [row for row in rows if self.draw() < float(given["fraction"])]
             case "naive-bayes":
-                features = np.delete(np.array(rows, float), given["label"], axis=1)
-                return brute_force.naive_bayes(features, [row[given["label"]] for row in rows], given["lambda"])
+                table, label = np.array(rows, float), int(given["label"])
+                bayes = brute_force.naive_bayes(np.delete(table, label, 1), [row[label] for row in rows], float(given["lambda"]))
+                return {"kind": node_type, "predict": bayes}
+            case "fpgrowth":
+                found = brute_force.frequent_itemsets([set(row) - {""} for row in rows if len(row) <= 10], float(given["minSupport"]))
+                return {"kind": node_type, "parts": sorted(map(",".join, found))}
+            case "word2vec":
+                uses = Counter(word for row in rows for word in row if word)
+                return {"kind": node_type, "parts": sorted(word for word, n_uses in uses.items() if n_uses >= 5)}
+            case "kmeans" | "logistic-regression" | "decision-tree" | "svm" if rows:
+                assert np.isfinite(np.array(rows, float)).all()
+                return {"kind": node_type, "given": given, "rows": np.array(rows, float)}
             case "predict":
-                return list(map(rows, other) if callable(rows) else map(other, rows))
-            case "normalization" | "cache" | "sample":
+                model, rows = (rows, other) if isinstance(rows, dict) else (other, rows)
+                return list(map(model.get("predict", lambda row: None), rows))
+            case "normalization" | "cache":
                 return rows
+        raise ValueError(f"no valid step: {node_type}")
 
 
 def _scorer(model):
-    return lambda row: int(np.argmax(model["priors"] + np.array(model["vectors"]) @ np.array(row, float)))
+    def predict(row):
+        return int(np.argmax(model["priors"] + np.array(model["vectors"]) @ np.array(row, float)))
+
+    return {"kind": model["kind"], "predict": predict} if model["priors"] else {"kind": model["kind"]}
 
 
 def _last_wins(pairs):
