@@ -89,9 +89,8 @@ def fit_mixture(
                 break
             rate, n_steps = _stepped(rate, _STEP * errors, n_domains, max_rate), n_steps + 1
             if n_steps % _STEPS_PER_TABLE == 0:
-                table = workspace.store(table.withColumn("rate", rate))
-                workspace.release(stored)
-                stored, rate = table, F.col("rate")
+                table = stored = workspace.replace(stored, table.withColumn("rate", rate))
+                rate = F.col("rate")
             totals = _totals(table, rate, n_domains, len(sources))
 
         draw = F.pmod(F.xxhash64(*membership_keys()), F.lit(2**40)) / 2**40

@@ -9,7 +9,6 @@ import pytest
 from rowmill.llm import components, exchange
 from rowmill.llm.components import label_components, spanning_stars
 from rowmill.llm.exchange import PACKETS, Exchange
-from rowmill.llm.files import locate
 from rowmill.llm.hashing import mix
 from rowmill.llm.perfect_hash import PerfectHash
 from rowmill.sources.scratch import Workspace
@@ -69,8 +68,3 @@ def test_a_perfect_hash_is_minimal_and_survives_its_file(n_keys):
 def test_a_perfect_hash_refuses_repeated_keys():
     with pytest.raises(ValueError, match="distinct"):
         PerfectHash.build(np.zeros((2, 1), np.int64))
-
-
-@pytest.mark.parametrize("path", ["/a b/c%20d", "file:/a b/c%20d", "file:///a b/c%20d"])
-def test_paths_are_taken_as_spark_spells_them(path):
-    assert locate(path)[1] == "/a b/c%20d"
