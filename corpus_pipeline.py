@@ -57,10 +57,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     The store goes to the new folder ``output``, or to one under ``spark.checkpoint.dir``.
     """
     *selections, (_, export) = STAGES
-    docs, stored = load_documents(spark, sf_dir), ()
+    docs = load_documents(spark, sf_dir)
     with Workspace(spark, "corpus") as workspace:
         for _, stage in selections:
-            docs = workspace.store(stage(spark, docs, sf_dir))
-            workspace.release(*stored)
-            stored = (docs,)
+            docs = workspace.replace(docs, stage(spark, docs, sf_dir))
         return materialize(export(spark, docs, sf_dir, output), "corpus-listing")
