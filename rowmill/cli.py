@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -27,14 +28,19 @@ from rowmill.streaming import jobs as streams
 
 _JOB_MODULES = (records, cleaning, text_files, clustering, classifiers, chained, scoring, baskets, sentences, tasks)
 
-# A job is a public function of one of these modules that returns a DataFrame.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (*_JOB_MODULES, streams)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    if inspect.signature(function).return_annotation is DataFrame
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' own public functions that take a session first and return a DataFrame."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if (signature := inspect.signature(function)).return_annotation is DataFrame and "spark" in signature.parameters
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES, streams)
 
 # How an option is read, by the type of its parameter. Parameters that take functions have no option.
 _OPTION_FORMS = {
@@ -56,24 +62,24 @@ _HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run the job that the arguments name, then show the first rows of its result or save all of them."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(jobs).parse_args(argv))
     name, save = options.pop("job"), options.pop("save")
     spark = session_builder(f"rowmill {name}").getOrCreate()
     try:
         if save:
             paths.require_new(spark, save)
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
         (write_table(result, save) if save else result).show(truncate=60)
     except (FileExistsError, FileNotFoundError, ValueError) as refusal:
         sys.exit(f"{name}: {refusal}")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowmill", description="Run one of the library's jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--save", metavar="FOLDER", help="write the returned rows to this new folder, as Parquet")

@@ -13,6 +13,9 @@ from rowmill.sources.scratch import materialize
 # Rows are cut into pieces of which this many make a task's fair share, so that chance evens the tasks out.
 PIECES_PER_TASK = 8
 
+# What a row takes in a broadcast hash table besides its values.
+ROW_OVERHEAD_BYTES = 48
+
 
 def measure_bytes(table: DataFrame) -> int:
     """The size in memory of a table of numbers, texts and arrays of them, measured on its rows."""
@@ -62,7 +65,8 @@ def _pieces_of_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _total_bytes(table: DataFrame) -> Column:
-    return F.sum(sum(_value_bytes(F.col(column.name), column.dataType) for column in table.schema))
+    values = (_value_bytes(F.col(column.name), column.dataType) for column in table.schema)
+    return F.sum(sum(values, F.lit(ROW_OVERHEAD_BYTES)))
 
 
 def _value_bytes(value: Column, value_type: DataType) -> Column:
