@@ -12,8 +12,8 @@ A store is a folder:
 ``manifest.json``
     The type of the ids and the files that count. It is written last, so a folder without it is unfinished.
 
-A key is ``doc_id`` with ``copy``, which numbers the rows of one id from 0. Every task attempt writes under a name of its
-own, and only the names from attempts that Spark accepted reach the manifest, so lost executors do no harm.
+A key is ``doc_id`` with ``copy``, which numbers the rows of one id from 0. Every task attempt writes under a name of
+its own, and only the names from attempts that Spark accepted reach the manifest, so lost executors do no harm.
 """
 
 import json
@@ -28,14 +28,17 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rowmill.functions.literals import local_frame
 from rowmill.llm.frames import runs, utf8
 from rowmill.llm.perfect_hash import PerfectHash, hash_keys
 from rowmill.llm.tokenizer import Encoder, read_tokenizer, shared_encoder
+from rowmill.operators.lookup import lookup_join
 from rowmill.sources import paths
+from rowmill.sources.scratch import Workspace
 from rowmill.sources.tables import read_table, write_table
 from rowmill.sources.task_files import locate
 
@@ -44,6 +47,8 @@ KEYS_PER_PART = 500_000
 _ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")])
 _FINGERPRINT_SEED = -1
 _KEY = "doc_id BIGINT, copy BIGINT"
+_PLACE = "offset BIGINT, n_tokens BIGINT"
+_SHARD_ROW_BYTES = 128
 
 # Wanted documents that lie this few ids apart are fetched in one read, of about this many ids at most.
 _MAX_GAP = 32 * 1024
@@ -105,8 +110,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None,
     """Encode every whole ``text``, append ``end_id``, and write the ids and their index to a new shared folder.
 
     Ids take two bytes if the vocabulary allows, else four. A null text is the empty one. Rows that share an id are all
-    stored, numbered in the order of their texts, and null ids come first. An empty table gives an empty store.
-    Further columns are ignored.
+    stored, numbered in the order of their texts' checksums, and may fill many shards. Null ids come first. An empty
+    table gives an empty store, and further columns are ignored.
     """
     if not 0 <= end_id < 2**31:
         raise ValueError("end_id must be a token id")
@@ -115,22 +120,23 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None,
     tokenizer_json = read_tokenizer(spark, tokenizer)
     dtype = "<u2" if max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values()) < 2**16 else "<u4"
 
-    ranges = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text")).repartitionByRange("doc_id")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")).cast("bigint") - 1
-    ordered = ranges.withColumn("copy", copy).sortWithinPartitions("doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
+    ties = {"checksum": F.crc32("text"), "serial": F.monotonically_increasing_id()}
+    ordered = texts.withColumns(ties).orderBy("doc_id", *ties).drop(*ties)
     write_shard = _shard_writer(path, shared_encoder(spark, tokenizer_json), dtype, end_id)
-    written = ordered.mapInArrow(write_shard, f"{_KEY}, shard STRING, offset BIGINT, n_tokens BIGINT")
-    listed = write_table(written, paths.join(path, "keys"))
+    with Workspace(spark, "shards") as workspace:
+        written = workspace.store(ordered.mapInArrow(write_shard, f"{_KEY}, name STRING, {_PLACE}"))
+        shards = _list_shards(written)
+        listed = write_table(_numbered_through(written, shards), paths.join(path, "keys"))
 
-    shards = sorted(listed.groupBy("shard").agg(F.count("*"), F.sum("n_tokens")).collect())
-    names, n_docs = [name for name, _, _ in shards], sum(n_rows for _, n_rows, _ in shards)
+    n_docs = sum(shard["n_docs"] for shard in shards)
     manifest = {
         "dtype": dtype,
         "end_id": end_id,
         "n_docs": n_docs,
-        "shards": names,
-        "starts": list(accumulate((n_tokens for _, _, n_tokens in shards), initial=0)),
-        "index": _write_index(listed, path, names, n_docs),
+        "shards": [shard["name"] for shard in shards],
+        "starts": list(accumulate((shard["n_tokens"] for shard in shards), initial=0)),
+        "index": _write_index(listed, path, n_docs),
     }
     draft = paths.join(path, "_manifest.json")
     paths.write_small_file(spark, draft, json.dumps(manifest))
@@ -145,7 +151,8 @@ def read_token_store(spark: SparkSession, path: str, keys: DataFrame | None = No
     key gives one row, and an absent one none. ``ids`` is an array, or if ``packed`` little-endian 32-bit integers.
     """
     path = paths.qualified(spark, path)
-    manifest = json.loads(paths.read_small_file(spark, paths.require_existing(spark, paths.join(path, "manifest.json"))))
+    manifest_path = paths.require_existing(spark, paths.join(path, "manifest.json"))
+    manifest = json.loads(paths.read_small_file(spark, manifest_path))
     shared = spark.sparkContext.broadcast(manifest)
     keys = read_table(spark, paths.join(path, "keys"), _KEY) if keys is None else keys
     copy = F.coalesce("copy", F.lit(0)) if "copy" in keys.columns else F.lit(0)
@@ -179,7 +186,7 @@ def _shard_writer(path: str, encoder: Callable[[], Encoder], dtype: str, end_id:
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        name, n_written = _attempt_name(TaskContext.get().partitionId()), 0
+        name, n_written, latest = _attempt_name(TaskContext.get().partitionId()), 0, {}
         with _create(path, f"shards/{name}.bin") as file:
             for batch in chain([first], batches):
                 lengths = []
@@ -189,25 +196,47 @@ def _shard_writer(path: str, encoder: Callable[[], Encoder], dtype: str, end_id:
                 n_tokens = np.concatenate(lengths)
                 ends = n_written + np.cumsum(n_tokens)
                 n_written = ends[-1]
-                places = {"shard": pa.repeat(name, len(batch)), "offset": ends - n_tokens, "n_tokens": n_tokens}
-                yield pa.record_batch({"doc_id": batch["doc_id"], "copy": batch["copy"]} | places)
+                copies = []
+                for doc_id in batch["doc_id"].to_pylist():
+                    copies.append(latest.get(doc_id, -1) + 1)
+                    latest = {doc_id: copies[-1]}
+                places = {"name": pa.repeat(name, len(batch)), "offset": ends - n_tokens, "n_tokens": n_tokens}
+                yield pa.record_batch({"doc_id": batch["doc_id"], "copy": copies} | places)
 
     return write_shard
 
 
-def _write_index(listed: DataFrame, path: str, shards: list[str], n_docs: int) -> list[str | None]:
+def _list_shards(written: DataFrame) -> list[Row]:
+    """One row for each task's shard, in order, with its size and the keys at its two ends."""
+    key = F.struct("doc_id", "copy")
+    ends = F.min_by(key, "offset").alias("first"), F.max_by(key, "offset").alias("last")
+    sizes = F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")
+    return sorted(written.groupBy("name").agg(*sizes, *ends).collect())
+
+
+def _numbered_through(written: DataFrame, shards: list[Row]) -> DataFrame:
+    """The documents with their shards' numbers, and with the copies of an id counted on from shard to shard."""
+    starts, n_copies = [], {}
+    for number, (name, _, _, first, last) in enumerate(shards):
+        starts.append({"name": name, "shard": number, "first_id": first[0], "before": n_copies.get(first[0], 0)})
+        n_copies = {last[0]: n_copies.get(last[0], 0) + last[1] + 1}
+    table = local_frame(written.sparkSession, starts, "name STRING, shard INT, first_id BIGINT, before BIGINT")
+    docs = lookup_join(written, table, ["name"], spread_by=["offset"], n_bytes=len(starts) * _SHARD_ROW_BYTES)
+    before = F.when(F.col("doc_id").eqNullSafe(F.col("first_id")), F.col("before")).otherwise(0)
+    return docs.select("doc_id", (F.col("copy") + before).alias("copy"), "shard", "offset", "n_tokens")
+
+
+def _write_index(listed: DataFrame, path: str, n_docs: int) -> list[str | None]:
     """Build the parts of the index side by side, and return their names. A part without keys has none."""
-    context = listed.sparkSession.sparkContext
-    n_parts = max(context.defaultParallelism, math.ceil(n_docs / KEYS_PER_PART))
-    shard_numbers = context.broadcast({name: number for number, name in enumerate(shards)})
+    n_parts = max(listed.sparkSession.sparkContext.defaultParallelism, math.ceil(n_docs / KEYS_PER_PART))
 
     def build(key: Tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
         keys, name = _key_matrix(docs), _attempt_name(key[0].as_py())
         function, entries = PerfectHash.build(keys), np.empty(len(keys), _ENTRY)
         slots = function.slots(keys)
         entries["fingerprint"][slots] = hash_keys(keys, _FINGERPRINT_SEED)
-        entries["shard"][slots] = [shard_numbers.value[shard] for shard in docs["shard"].to_pylist()]
-        entries["offset"][slots], entries["n_tokens"][slots] = docs["offset"].to_numpy(), docs["n_tokens"].to_numpy()
+        for field in _ENTRY.names[1:]:
+            entries[field][slots] = docs[field].to_numpy()
         for suffix, content in (("hash", function.to_bytes()), ("entries", entries.tobytes())):
             with _create(path, f"index/{name}.{suffix}") as file:
                 file.write(content)
@@ -254,11 +283,11 @@ def _read_array(file: pa.NativeFile, dtype: np.dtype, begin: int, end: int) -> n
 
 
 def _open(store: str, name: str) -> pa.NativeFile:
-    file_system, location = locate(paths.join(store, name))
+    file_system, location = locate(f"{store}/{name}")
     return file_system.open_input_file(location)
 
 
 def _create(store: str, name: str) -> pa.NativeFile:
-    file_system, location = locate(paths.join(store, name))
+    file_system, location = locate(f"{store}/{name}")
     file_system.create_dir(location.rpartition("/")[0])
     return file_system.open_output_stream(location, compression=None)

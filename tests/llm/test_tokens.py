@@ -18,8 +18,9 @@ from rowmill.llm import jobs, token_counts, tokenizer
 from rowmill.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from rowmill.llm.token_store import TokenStore, read_token_store, write_token_store
 from rowmill.llm.tokenizer import DEFAULT_TOKENIZER, Encoder
+from rowmill.session import session_settings
 from tests.llm.support import frame, prose, with_clashes
-from tests.support.compare import assert_same_rows
+from tests.support.compare import as_tuples, assert_same_rows
 from tests.support.tables import read_rows
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -36,7 +37,7 @@ def ids_of(text):
 def test_remembered_pieces_give_the_ids_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokenizer, "REMEMBERED_PIECES", 300)
     monkeypatch.setattr(tokenizer, "_CHUNK_BYTES", 2000)
-    parts = [*"  \n\n\t\r\x0b\x0c\x1c\x00\x85\xa0   　'.,!<|é猫😀²", "\n\n", "  ", "the", "s", "ll", "12"]
+    parts = [*"  \n\n\t\r\x0b\x0c\x1c\x00\x85\xa0\u1680\u2003\u2028\u3000'.,!<|é猫😀²", "\n\n", "  ", "the", "s", "ll", "12"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts + ["<|endoftext|>"] * (n % 9 == 0), k=n % 25)) for n in range(6000)]
     encoder, library = Encoder((FOLDER / name).read_text()), Tokenizer.from_file(str(FOLDER / name))
@@ -53,7 +54,8 @@ def test_the_histogram_answers_totals_quantiles_and_every_limit(spark, monkeypat
 
     def row(own, n_docs):
         longer = [length for length in lengths if length > own]
-        return own, n_docs, len(longer), sum(longer), 1 - len(longer) / len(lengths), kept(own), len(lengths), sum(lengths)
+        quantile = 1 - len(longer) / len(lengths)
+        return own, n_docs, len(longer), sum(longer), quantile, kept(own), len(lengths), sum(lengths)
 
     histogram = length_histogram(with_clashes(frame(spark, ODD_ROWS)))
     assert_same_rows(histogram, [row(*pair) for pair in Counter(lengths).items()])
@@ -67,7 +69,8 @@ def test_the_histogram_answers_totals_quantiles_and_every_limit(spark, monkeypat
 
 def test_an_empty_table_has_an_empty_histogram(spark):
     histogram = length_histogram(frame(spark, []))
-    assert histogram.collect() == truncated_totals(histogram, [8]).collect() == length_quantiles(histogram, [1]).collect()
+    for result in (histogram, truncated_totals(histogram, [8]), length_quantiles(histogram, [1])):
+        assert result.collect() == []
 
 
 @pytest.mark.parametrize(("end_id", "dtype"), [(0, "<u2"), (70_000, "<u4")])
@@ -75,10 +78,11 @@ def test_a_store_gives_back_every_document(spark, tmp_path, end_id, dtype):
     path = tmp_path / "a store"
     write_token_store(with_clashes(frame(spark, ODD_ROWS)), str(path), end_id=end_id)
     (path / "shards/000000000-of-a-lost-attempt.bin").write_bytes(b"\x01\x02")
-    ordered = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    ordered = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0], zlib.crc32((row[1] or "").encode())))
     ids = [[*ids_of(text), end_id] for _, text in ordered]
-    keys = [(doc_id, [other for other, _ in ordered[:place]].count(doc_id)) for place, (doc_id, _) in enumerate(ordered)]
-    expected = [(*key, start, len(own), own) for key, start, own in zip(keys, accumulate(map(len, ids), initial=0), ids)]
+    keys = [(own, [other for other, _ in ordered[:place]].count(own)) for place, (own, _) in enumerate(ordered)]
+    starts = accumulate(map(len, ids), initial=0)
+    expected = [(*key, start, len(own), own) for key, start, own in zip(keys, starts, ids)]
     assert_same_rows(read_token_store(spark, str(path)), expected)
 
     store = TokenStore.open(str(path))
@@ -88,11 +92,21 @@ def test_a_store_gives_back_every_document(spark, tmp_path, end_id, dtype):
     assert all(store.get(absent) is None for absent in range(100, 600)) and store.get(7, 3) is None
 
     asked = frame(spark, [(7,), (7,), (12345,), (51,)], "doc_id INT")
-    assert_same_rows(read_token_store(spark, str(path), asked), [row for row in expected if row[:2] in ((7, 0), (51, 0))])
+    fetched = read_token_store(spark, str(path), asked)
+    assert_same_rows(fetched, [row for row in expected if row[:2] in ((7, 0), (51, 0))])
     with pytest.raises(FileExistsError):
         write_token_store(frame(spark, ODD_ROWS), str(path))
 
 
+def test_the_rows_of_one_id_are_spread_over_shards_and_numbered_through(spark, tmp_path):
+    rows = [(1, "a")] * 5 + [(2, "the same")] * 150 + [(None, None)] * 45
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store = write_token_store(frame(spark, rows), str(tmp_path / "store"))
+    assert len(store.manifest["shards"]) == 8
+    keys = as_tuples(read_token_store(spark, store.path).orderBy("start").select("doc_id", "copy"))
+    assert keys == [(doc_id, copy) for doc_id, n_rows in ((None, 45), (1, 5), (2, 150)) for copy in range(n_rows)]
+
+
 def test_an_empty_store(spark, tmp_path):
     store = write_token_store(frame(spark, []), str(tmp_path / "none"))
     assert store.get(1) is None and read_token_store(spark, store.path).collect() == []
