@@ -12,13 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.operators.lookup import lookup_join
+from rowmill.operators.lookup import ROW_OVERHEAD_BYTES, lookup_join
 from rowmill.sources.scratch import Workspace
 
 LINKS = "node BIGINT, parent BIGINT"
 LINKS_PER_TASK = 500_000
 
-_LINK_BYTES = 32
+_LINK_BYTES = 32 + ROW_OVERHEAD_BYTES
 
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

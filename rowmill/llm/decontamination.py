@@ -34,7 +34,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased.
 
     Adds ``n_words``, ``n_hit``, ``hit_spans`` (ranges of word positions, from 0 and without their end), ``item_ids``
-    (of the items found, as distinct sorted strings) and ``contaminated``: at least one word in ``words_per_hit`` is hit.
+    (of the items found, as distinct sorted strings) and ``contaminated``: one word in ``words_per_hit`` or more is hit.
 
     A null text has no words, and an empty benchmark hits none. Items that share an id count as one, and one with a
     null id hits words but is not listed. Each row of ``docs`` is judged alone, whatever its id.
@@ -112,7 +112,8 @@ def _hits(words: list[bytes], index: dict) -> Iterator[tuple[int, int, int]]:
         prints, positions = winnow(hashes, span)
         firsts = known.searchsorted(prints)
         for hit in np.flatnonzero(known.take(firsts, mode="clip") == prints):
-            for item, item_position in index["sources"][firsts[hit] : known.searchsorted(prints[hit], "right")].tolist():
+            sources = index["sources"][firsts[hit] : known.searchsorted(prints[hit], "right")]
+            for item, item_position in sources.tolist():
                 yield int(positions[hit]), item, item_position
 
 

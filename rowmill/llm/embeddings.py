@@ -99,7 +99,8 @@ def _place(nodes: DataFrame, threshold: float, workspace: Workspace) -> DataFram
                 added = {"coordinates": [row.tobytes() for row in points], "cells": cells}
                 yield pa.record_batch({name: pool[name] for name in ("node", "pool", *_GRID)} | added)
 
-    schema = "node BIGINT, pool BIGINT, n_dims INT, depth BIGINT, spread DOUBLE, coordinates BINARY, cells ARRAY<BIGINT>"
+    grid_schema = "n_dims INT, depth BIGINT, spread DOUBLE"
+    schema = f"node BIGINT, pool BIGINT, {grid_schema}, coordinates BINARY, cells ARRAY<BIGINT>"
     return members.select("node", "pool", *_GRID, "unit", "centre").mapInArrow(place, schema)
 
 

@@ -73,7 +73,7 @@ def export_token_ids(
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Co-train classifiers for quality and toxicity, and give each document its probabilities and whether to keep it."""
+    """Co-train classifiers for quality and toxicity, and give each document its probabilities and a verdict."""
     judged = judge_documents(load_documents(spark, data_dir), load_corpus_table(spark, data_dir, "labels"))
     return judged.select("doc_id", "p_quality", "p_quality_content", "p_quality_metadata", "p_toxic", "keep")
 

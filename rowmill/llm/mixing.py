@@ -115,7 +115,9 @@ def _largest_sources(members: DataFrame) -> list[str]:
     return [row["source"] for row in sizes.orderBy(F.desc("size"), "source").limit(LARGEST_SOURCES).collect()]
 
 
-def _targets(names: Sequence[str], present: np.ndarray, given: Mapping[str, float] | None, exponent: float) -> np.ndarray:
+def _targets(
+    names: Sequence[str], present: np.ndarray, given: Mapping[str, float] | None, exponent: float
+) -> np.ndarray:
     named = (present > 0) & np.array([given is None or name in given for name in names], bool)
     weights = present[named] ** exponent if given is None else np.array([given.get(name, 0) for name in names])[named]
     targets = present.copy()

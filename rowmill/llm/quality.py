@@ -4,7 +4,7 @@ One classifier sees a document's words and another its metadata. In each round b
 and each takes documents of which the other is confident as further examples. At the end the two calibrated views are
 combined, with weights fitted on labelled documents that neither was trained on.
 
-Scoring covers the whole corpus and runs in tasks. Fitting runs where the job is submitted, on a bounded set of examples.
+Scoring covers the whole corpus and runs in tasks. Fitting runs where the job is submitted, on a bounded sample.
 """
 
 import math
@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.llm.frames import utf8, with_fields
-from rowmill.llm.quality_views import N_FEATURES, SparseLogistic, calibrate, content_features, metadata_features, sigmoid
+from rowmill.llm.quality_views import (
+    N_FEATURES,
+    SparseLogistic,
+    calibrate,
+    content_features,
+    metadata_features,
+    sigmoid,
+)
 from rowmill.sources.scratch import Workspace
 
 VIEWS = ("content", "metadata")
@@ -199,7 +206,8 @@ def _margins(models: Sequence[SparseLogistic]) -> Callable[[bytes, list[str | No
         # The models travel sparse, and each task spreads them out once.
         if not tables:
             tables.extend(_dense(models[view :: len(VIEWS)]) for view in range(len(VIEWS)))
-        sums = [table.take(view, axis=0).sum(axis=0, dtype=float) for table, view in zip(tables, _views(text, metadata))]
+        views = _views(text, metadata)
+        sums = [table.take(view, axis=0).sum(axis=0, dtype=float) for table, view in zip(tables, views)]
         return np.column_stack(sums).ravel() + biases
 
     return margins

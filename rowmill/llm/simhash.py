@@ -5,7 +5,7 @@ distinct fingerprint emits its whole ball of half the radius, the variants are s
 on one are verified and linked. An odd radius is halved upwards for fingerprints with an even number of ones and
 downwards for the others, because only fingerprints of unlike parity can be an odd distance apart.
 
-Copies collapse to one fingerprint first, and only a ball's worth of fingerprints can meet on a variant, so no key is hot.
+No key is hot: copies collapse to one fingerprint first, and only a ball's worth of those can meet on a variant.
 """
 
 import math
@@ -31,6 +31,7 @@ SHINGLE_SEED = 42
 # ``flips`` is the place, in the ball, of the mask that turned a fingerprint into ``variant``.
 _VARIANT = np.dtype([("variant", "<i8"), ("flips", "<u2")])
 _MAX_RADIUS = 6
+_VOTES_AT_ONCE = 2**15
 _VARIANTS_PER_CHUNK = 2_000_000
 _VARIANTS_PER_TASK = 32_000_000
 
@@ -44,7 +45,10 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[offset:] for offset in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+    votes = np.zeros(64, np.int32)
+    for begin in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[begin : begin + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
@@ -93,7 +97,7 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int, passes: int) -> Da
         nodes, n_nodes = workspace.store_with(nodes, F.count("*"))
         links = [workspace.store(_ball_links(nodes, n_nodes, radius, part, passes)) for part in range(passes)]
         labels = label_components(nodes, union_all(links), workspace)
-        labels, n_bytes = materialize_measured(labels.select(F.col("node").alias("fingerprint"), "smallest.*"), "groups")
+        labels, n_bytes = materialize_measured(labels.selectExpr("node AS fingerprint", "smallest.*"), "groups")
     labels = labels.select("fingerprint", F.struct("unnamed", "doc_id", "text_key").alias("smallest"))
     groups = lookup_join(prints, labels, ["fingerprint"], "left", spread_by=["doc_id"], n_bytes=n_bytes)
     return groups.withColumn("smallest", F.coalesce("smallest", _rank()))

@@ -47,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doublings: int =
     A null text has no words. Repeats inside one document, or between rows with the same id, remove nothing, and
     repeated rows get equal results. A row with a null id is neither earlier nor later than any other and stays whole.
 
-    The first level's windows are ``doublings`` times halved. They are shuffled in ``passes`` parts, one after the other.
+    The first level halves ``window`` ``doublings`` times, and is shuffled in ``passes`` parts, one after the other.
     """
     if window < 1 or doublings < 0 or passes < 1:
         raise ValueError("window and passes must be positive, and doublings not negative")

@@ -79,7 +79,7 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each distinct ``share``, the smallest length ``n_tokens`` that at least that share of documents keep within."""
+    """For each distinct ``share``, the smallest length ``n_tokens`` that so many documents or more keep within."""
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError("a share must lie between 0 and 1")
     # As decimals, 0.7 of ten documents is seven and not a little more.

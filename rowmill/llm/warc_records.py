@@ -42,7 +42,7 @@ def gzip_member(record: bytes, level: int) -> bytes:
 
 
 def payload_of(headers: Mapping[str, str], block: bytes) -> bytes:
-    """What follows the HTTP headers, as it was sent, in a block that holds an HTTP message. Any other is all payload."""
+    """What follows the HTTP headers, as it was sent, if a block holds an HTTP message. Any other is all payload."""
     if not headers.get("content-type", "").lower().startswith("application/http"):
         return block
     return block[found.end() :] if (found := _HEAD_END.search(block)) else b""
@@ -153,7 +153,7 @@ class _GzipStream(_Stream):
         return bool(head)
 
     def _pass(self, size: int) -> None:
-        """Jump to the member's end if only this block and its closing line ends are left of it. Else inflate in vain."""
+        """Jump to the member's end if only this block and its closing line ends are left. Else inflate in vain."""
         if self._member_end and self._content_left == size + len(b"\r\n\r\n"):
             self._seek(self._member_end)
             self._inflater = None

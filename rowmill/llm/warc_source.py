@@ -1,15 +1,15 @@
 """The data source ``warc``, which reads and writes WARC archives.
 
-After :func:`register_warc`, ``spark.read.format("warc").load(path)`` reads a file, or all ``.warc`` and ``.warc.gz`` files
-below a folder. Whole files are packed into partitions of about ``partitionBytes``. Filters on the header columns are
-pushed into the reader, which tests each record's headers and steps over the payloads of those that fail. With the option
-``payload=false``, or a schema without that column, it steps over all of them. The option ``headers`` names further
-headers, with commas between, to give columns of their own, such as ``warc_ip_address`` for ``WARC-IP-Address``.
+After :func:`register_warc`, ``spark.read.format("warc").load(path)`` reads a file, or all ``.warc`` and ``.warc.gz``
+files below a folder. Whole files are packed into partitions of about ``partitionBytes``. Filters on the header columns
+are pushed into the reader, which tests each record's headers and steps over the payloads of those that fail. With the
+option ``payload=false``, or a schema without that column, it steps over all of them. The option ``headers`` names
+further headers, with commas between, to give columns of their own, such as ``warc_ip_address`` for ``WARC-IP-Address``.
 
 Spark keeps a source's pushed filters with the loaded frame, so load it anew for each differently filtered query.
 
 ``rows.write.format("warc").mode("append").save(path)`` takes ``record_type`` and ``block``, and any of the other header
-columns and the map ``headers``. It starts a new file after ``fileBytes``; ``level`` is that of gzip, with 0 for plain files.
+columns and the map ``headers``. It starts a new file after ``fileBytes``. ``level`` is gzip's, or 0 for plain files.
 """
 
 import heapq

@@ -50,7 +50,7 @@ def test_components_of_a_long_chain_and_a_large_star_spread_over_tasks(spark, mo
     monkeypatch.setattr(components, "LINKS_PER_TASK", 150)
     chain = random.Random(1).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(400, 600)), (700, 700)]
-    nodes = frame(spark, [(node, -node, 1 + (node == 800)) for node in range(1000)], "node BIGINT, first INT, n_rows INT")
+    nodes = frame(spark, [(n, -n, 1 + (n == 800)) for n in range(1000)], "node BIGINT, first INT, n_rows INT")
     with Workspace(spark, "test") as workspace:
         labels = label_components(nodes, frame(spark, links, components.LINKS), workspace)
         found = dict(labels.select("node", "smallest").collect())

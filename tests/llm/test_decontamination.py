@@ -32,7 +32,7 @@ def assert_as_by_brute_force(spark, rows, items):
     found = find_contamination(with_clashes(frame(spark, rows)), with_clashes(frame(spark, items, ITEMS))).collect()
     assert_clashes_kept(found)
     positions = ([place for span in row.hit_spans for place in range(*span)] for row in found)
-    ours = [(row.doc_id, row.n_words, row.n_hit, hit, row.item_ids, row.contaminated) for row, hit in zip(found, positions)]
+    ours = [(r.doc_id, r.n_words, r.n_hit, hit, r.item_ids, r.contaminated) for r, hit in zip(found, positions)]
     assert_same_rows(ours, [plain_result(*row, items) for row in rows])
 
 

@@ -50,7 +50,8 @@ def test_odd_rows(spark):
     rows += [(10, [1.0, 0.0], None), (11, [1.0, 0.0], None), (12, [1.0, 0.0], 2), (13, [1.0, 0.0, 0.0], 1)]
     rows += [(14, [-1.0, 0.0], 1), (None, [0.0, 1.0], 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    rows += [(2, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [1.0, -0.0], 1), (1, [1e300, 1e298], 1), (None, [1e-300, 0.0], 1)]
+    rows += [(2, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [1.0, -0.0], 1)]
+    rows += [(1, [1e300, 1e298], 1), (None, [1e-300, 0.0], 1)]
     group = [(vec_id, 4, 1, vec_id == 1) for vec_id in (2, 2, 3, 1, None)]
     assert_same_rows(group_near_vectors(with_clashes(frame(spark, rows, VECTORS))), alone + group)
 

@@ -44,7 +44,8 @@ def test_held_out_documents_are_judged_rightly_and_with_honest_odds(spark, data_
 
 def test_odd_rows_and_labels(spark):
     rows = [page(n, "ab"[n % 2], ["farm", "press"][n % 2]) for n in range(100)]
-    odd = [(None, "no id", "farm", "xx"), (200, None, None, None), (201, "", None, None), (202, prose(0, 100_000), "", "")]
+    odd = [(None, "no id", "farm", "xx"), (200, None, None, None), (201, "", None, None)]
+    odd += [(202, prose(0, 100_000), "", "")]
     labels = [(n, n % 2) for n in range(80)] + [(0, 0), (1, 0), (90, None), (91, 7), (None, 1), (999, 1), (200, 0)]
     docs = with_clashes(frame(spark, [*rows, *odd, rows[3]], PAGES)).withColumn("p_quality", F.lit("old"))
     model = co_train(docs, with_clashes(frame(spark, labels, LABELS)), rounds=1, max_labelled=70)

@@ -5,7 +5,15 @@ import xxhash
 
 from rowmill.llm import jobs, simhash
 from rowmill.llm.simhash import drop_near_duplicates, fingerprint, group_near_duplicates
-from tests.llm.support import ascii_lower, assert_clashes_kept, frame, prose, smallest_reachable, spaced_words, with_clashes
+from tests.llm.support import (
+    ascii_lower,
+    assert_clashes_kept,
+    frame,
+    prose,
+    smallest_reachable,
+    spaced_words,
+    with_clashes,
+)
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows
 
