@@ -1,7 +1,7 @@
 """From raw documents to a token store for training.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and the benchmark. All but
-the last return documents with the columns that they were given.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and the benchmark.
+All but the last return documents with the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
