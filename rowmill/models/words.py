@@ -94,7 +94,8 @@ def train_word_vectors(
     with Workspace(sentences.sparkSession, "skip-gram") as workspace:
         dealt = sentences.select(F.xxhash64(F.lit(seed), "*").alias("draw"), "words")
         dealt, n_words = workspace.store_with(dealt, F.sum(F.size("words")))
-        table = count_words(dealt).where(F.col("n_uses") >= min_uses).withColumn("weights", _starting_weights(size, seed))
+        vocabulary = count_words(dealt).where(F.col("n_uses") >= min_uses)
+        table = vocabulary.withColumn("weights", _starting_weights(size, seed))
         n_blocks = max(1, math.sqrt(n_words / MIN_BLOCK_WORDS), n_words / MAX_BLOCK_WORDS)
         n_rounds = min(MAX_ROUNDS, math.isqrt(int(n_blocks)))
         block = F.pmod(F.xxhash64("draw"), F.lit(math.ceil(n_blocks / n_rounds)))

@@ -47,7 +47,7 @@ def number_rows(sorted_rows: DataFrame) -> DataFrame:
 
 
 def with_totals_before(sorted_rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the sum of a whole-number column over all earlier rows of a sorted frame, in the way of :func:`number_rows`."""
+    """Add the sum of a whole-number column over the earlier rows of a sorted frame, as :func:`number_rows` would."""
     ranges = _stored_ranges(sorted_rows)
     in_range = F.sum(column).over(Window.partitionBy("_range").orderBy("_serial")) - F.col(column)
     return ranges.withColumn(name, _before_range(ranges, F.sum(column)) + in_range).drop("_range", "_serial")
@@ -65,7 +65,8 @@ def top_rows(rows: DataFrame, n: int, column: int | str, ascending: bool = True,
 
 
 def _stored_ranges(sorted_rows: DataFrame) -> DataFrame:
-    return materialize(sorted_rows.withColumns({"_range": F.spark_partition_id(), "_serial": place_in_task()}), "sorted")
+    places = {"_range": F.spark_partition_id(), "_serial": place_in_task()}
+    return materialize(sorted_rows.withColumns(places), "sorted")
 
 
 def _before_range(ranges: DataFrame, total: Column) -> Column:

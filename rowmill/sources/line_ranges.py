@@ -35,7 +35,8 @@ def list_files(folders: DataFrame) -> DataFrame:
                     names, lengths = [f"{folder}/{file.base_name}" for file in files], [file.size for file in files]
                     yield batch.take([row] * len(files)).append_column("file", names).append_column("length", lengths)
 
-    return folders.mapInArrow(list_batches, StructType(list(folders.schema)).add("file", "string").add("length", "long"))
+    schema = StructType(list(folders.schema)).add("file", "string").add("length", "long")
+    return folders.mapInArrow(list_batches, schema)
 
 
 def read_line_ranges(files: DataFrame, charset: str) -> DataFrame:

@@ -59,7 +59,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def first_file(spark: SparkSession, path: str) -> tuple[str, int] | None:
-    """The path and size of the file at ``path``, or of a folder's first non-empty data file unless a folder comes before."""
+    """The path and size of a file, or of a folder's first non-empty data file unless a subfolder comes before it."""
     file_system, location = _locate(spark, path)
     if file_system.isFile(location):
         size = file_system.getFileStatus(location).getLen()

@@ -21,7 +21,11 @@ _PARTS = {
     "kmeans": ("vectors", "string(i)", "p"),
     "logistic-regression": _WEIGHTS,
     "svm": _WEIGHTS,
-    "decision-tree": ("nodes", "string(p.node_id)", "nvl2(p.feature, array(p.feature, p.threshold), array(p.prediction))"),
+    "decision-tree": (
+        "nodes",
+        "string(p.node_id)",
+        "nvl2(p.feature, array(p.feature, p.threshold), array(p.prediction))",
+    ),
     "naive-bayes": ("vectors", "coalesce(labels[i], string(i))", "array_prepend(p, priors[i])"),
     "fpgrowth": ("itemsets", "array_join(sort_array(p.members), ',')", "array(double(p.freq))"),
     "word2vec": ("vectors", "words[i]", "p"),
@@ -29,10 +33,10 @@ _PARTS = {
 
 
 def written_lines(runs: DataFrame) -> DataFrame:
-    """Each ``line`` of each data set, beside its ``task_id``, its ``owner_id`` and what the journal says of the output."""
+    """Each ``line`` of each data set, with its ``task_id``, its ``owner_id`` and the journal's notes on the output."""
     ranges = read_line_ranges(_files(runs, DATA), "UTF-8")
     text = F.col("content").cast("string")
-    text = F.when((F.col("block") == 0) & text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    text = F.when((F.col("block") == 0) & text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
     lines = F.split(F.left(text, F.length(text) - 1), "\n", -1)
     return ranges.withColumn("line", F.explode(lines)).drop("content")
 
@@ -55,7 +59,8 @@ def saved_model_parts(runs: DataFrame) -> DataFrame:
             with pq.ParquetFile(location, filesystem=file_system) as stored:
                 for rows in stored.iter_batches():
                     names = [pa.repeat(file[name], len(rows)) for name in schema.names[:2]]
-                    yield pa.record_batch(names + rows.select(schema.names[2:]).columns, schema.names).cast(arrow_schema)
+                    columns = names + rows.select(schema.names[2:]).columns
+                    yield pa.record_batch(columns, schema.names).cast(arrow_schema)
 
     cases = (
         f"WHEN '{kind}' THEN transform({parts}, (p, i) -> struct({name} AS part, {numbers} AS numbers))"

@@ -53,11 +53,12 @@ def texts(row):
 
 
 def steps_of(text):
-    """A flow's ``(name, type, parameters, feeders)``, each after its feeders. It owes nothing to the library's parser."""
+    """A flow's ``(name, type, parameters, feeders)``, each after its feeders, read without the library's parser."""
     nodes, details, lines = sections(text)
     feeders = {name: {} for name in nodes}
     for start, end in lines.values():
-        assert start.endswith("out1") and not nodes[start[:-4]].endswith("outstream") and end[-3:] not in feeders[end[:-3]]
+        assert start.endswith("out1") and not nodes[start[:-4]].endswith("outstream")
+        assert end[-3:] not in feeders[end[:-3]]
         feeders[end[:-3]][end[-3:]] = start[:-4]
     done = []
     while len(done) < len(nodes):
@@ -146,10 +147,13 @@ class ListWorker:
                 return [row for row in rows if self.draw() < float(given["fraction"])]
             case "naive-bayes":
                 table, label = np.array(rows, float), int(given["label"])
-                bayes = brute_force.naive_bayes(np.delete(table, label, 1), [row[label] for row in rows], float(given["lambda"]))
+                labels = [row[label] for row in rows]
+                bayes = brute_force.naive_bayes(np.delete(table, label, 1), labels, float(given["lambda"]))
                 return {"kind": node_type, "predict": bayes}
             case "fpgrowth":
-                found = brute_force.frequent_itemsets([set(row) - {""} for row in rows if len(row) <= 10], float(given["minSupport"]))
+                # Trying all subsets of a long basket would never end. The flows whose sets are compared have none.
+                baskets = [set(row) - {""} for row in rows if len(row) <= 10]
+                found = brute_force.frequent_itemsets(baskets, float(given["minSupport"]))
                 return {"kind": node_type, "parts": sorted(map(",".join, found))}
             case "word2vec":
                 uses = Counter(word for row in rows for word in row if word)

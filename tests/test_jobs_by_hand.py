@@ -38,8 +38,9 @@ def test_logistic_probabilities(spark, small_dir, tmp_path):
 def test_sentence_vectors(spark, small_dir, tmp_path):
     lexicon = model("lexicon", "word2vec", words=["sun", "sea"], vectors=[[4.0] * 16, [-2.0] * 16])
     texts = lines(["sun  sea sun Sun", "", "sun\tsea", "sea"])
-    scored = sentences.score_sentences_job(spark, copy_with(small_dir, tmp_path, sentence_lines=texts, saved_models=lexicon))
-    assert_same_rows(scored, [(0, 4, 3, [1.5] * 16), (1, 0, 0, [0.0] * 16), (2, 1, 0, [0.0] * 16), (3, 1, 1, [-2.0] * 16)])
+    folder = copy_with(small_dir, tmp_path, sentence_lines=texts, saved_models=lexicon)
+    expected = [(0, 4, 3, [1.5] * 16), (1, 0, 0, [0.0] * 16), (2, 1, 0, [0.0] * 16), (3, 1, 1, [-2.0] * 16)]
+    assert_same_rows(sentences.score_sentences_job(spark, folder), expected)
 
 
 @pytest.mark.parametrize(

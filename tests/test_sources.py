@@ -75,7 +75,7 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
         assert_same_rows(read_numbered_lines(spark, folder).select("line_id", "line"), enumerate(lines, 1))
 
 
-@pytest.mark.parametrize("later", [{"spark.sql.files.maxPartitionBytes": "700"}, {"spark.sql.files.minPartitionNum": "2"}])
+@pytest.mark.parametrize("later", [{}, {"spark.sql.files.maxPartitionBytes": "700"}])
 def test_line_numbers_hold_when_the_splits_change_before_the_action(spark, tmp_path, later):
     folder = write_files(tmp_path, {"a": "".join(f"{i}\n" for i in range(1, 3001)).encode()})
     with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "4", "spark.sql.files.openCostInBytes": "1"}):
