@@ -75,8 +75,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     verdicts = groups.groupBy(*keys, "stays").count().where(~F.col("stays") | (F.col("count") > 1))
     verdicts, n_bytes = materialize_measured(verdicts.drop("count"), "duplicates")
     judged = attach(docs, keys, verdicts, n_bytes)
-    once, repeated = judged.where(F.col("stays").isNull()), judged.where("stays").dropDuplicates(list(keys))
-    return unpack(once.union(repeated))
+    kept = judged.where(F.col("stays").isNull())
+    if not verdicts.where("stays").isEmpty():
+        kept = kept.union(judged.where("stays").dropDuplicates(list(keys)))
+    return unpack(kept)
 
 
 def _rank() -> Column:
