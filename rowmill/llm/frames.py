@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from rowmill.operators.lookup import lookup_join, materialize_measured
+from rowmill.operators.lookup import lookup_join
 
 
 def utf8(column: str) -> Column:
@@ -51,11 +51,11 @@ def attach(
     return lookup_join(packed, table, list(keys), "left", spread_by=["row_id"], n_bytes=n_bytes)
 
 
-def with_ids_in(docs: DataFrame, table: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` the table has."""
-    ids, n_bytes = materialize_measured(table.select("doc_id").distinct(), "ids")
-    packed = pack(docs, doc_id=F.col("doc_id"), text_key=F.xxhash64("text"))
-    return unpack(lookup_join(packed, ids, ["doc_id"], spread_by=["text_key"], n_bytes=n_bytes))
+def sample_ids(table: DataFrame, limit: int, seed: int = 0) -> DataFrame:
+    """A repeatable random choice, by ``doc_id``, of at most ``limit`` rows of a narrow table, marked for broadcast."""
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**40)) / 2**40
+    # Thinning first keeps each task from sending its own ``limit`` rows to the one that makes the choice.
+    return F.broadcast(table.where(draw * table.count() < limit).orderBy(draw, "doc_id").limit(limit))
 
 
 def with_fields(rows: DataFrame, compute: Callable[..., tuple], schema: str, *inputs: Column | str) -> DataFrame:

@@ -7,7 +7,7 @@ from rowmill.functions.literals import array_literal
 from rowmill.llm.decontamination import find_contamination
 from rowmill.llm.domains import train_domain_model
 from rowmill.llm.embeddings import group_near_vectors
-from rowmill.llm.frames import with_ids_in
+from rowmill.llm.frames import sample_ids
 from rowmill.llm.language import identify_languages, learn_profiles
 from rowmill.llm.mixing import Mixture, fit_mixture
 from rowmill.llm.page_archives import read_pages, write_pages
@@ -93,9 +93,14 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.withColumn("keep", (F.col("p_quality") >= 0.5) & (F.col("p_toxic") <= 0.5))
 
 
-def balance_documents(docs: DataFrame, labels: DataFrame, domain: str = "lang", exponent: float = 0.5) -> Mixture:
-    """Learn ``domain`` from the labelled documents, and weigh domains and sources by a power of their tokens."""
-    labelled = with_ids_in(docs, labels)
+def balance_documents(
+    docs: DataFrame, labels: DataFrame, domain: str = "lang", exponent: float = 0.5, max_labelled: int = 200_000
+) -> Mixture:
+    """Weigh domains and sources by a power of their tokens.
+
+    The column ``domain`` is learned from the documents that ``labels`` names, or a sample of ``max_labelled`` of them.
+    """
+    labelled = docs.join(sample_ids(labels.select("doc_id").distinct(), max_labelled), "doc_id", "left_semi")
     return fit_mixture(docs, train_domain_model(labelled, domain), exponent=exponent)
 
 

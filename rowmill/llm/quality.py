@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.llm.frames import utf8, with_fields
+from rowmill.llm.frames import sample_ids, utf8, with_fields
 from rowmill.llm.quality_views import (
     N_FEATURES,
     SparseLogistic,
@@ -83,9 +83,8 @@ def co_train(
     pages = docs.select("doc_id", utf8("text").alias("text"), _metadata(metadata).alias("metadata"))
     with Workspace(docs.sparkSession, "co-training") as workspace:
         known = _agreed_labels(labels, targets).join(pages.select("doc_id").distinct(), "doc_id", "left_semi")
-        known, n_known = workspace.store_with(known, F.count("*"))
-        chosen = known.where(_draw(0) * n_known < max_labelled)
-        labelled = _fetch_examples(pages, chosen, max_labelled)
+        known = workspace.store(known)
+        labelled = _fetch_examples(pages, sample_ids(known, max_labelled))
         held_out = [example for example in labelled if example.text_key % _HELD_OUT_ONE_IN == 0]
         training = [example for example in labelled if example.text_key % _HELD_OUT_ONE_IN != 0]
 
@@ -96,7 +95,7 @@ def co_train(
             scored = with_fields(pages, lambda *page: (margins(*page),), "odds ARRAY<DOUBLE>", *pages.columns[1:])
             unlabelled = workspace.store(scored.select("doc_id", "odds").join(known, "doc_id", "left_anti"))
             seen = {example.text_key for example in labelled + taught}
-            fresh = _fetch_examples(pages, _pseudo_labels(unlabelled, confidence, per_round, number), per_round)
+            fresh = _fetch_examples(pages, sample_ids(_pseudo_labels(unlabelled, confidence), per_round, number))
             workspace.release(unlabelled)
             if not (fresh := [example for example in fresh if example.text_key not in seen]):
                 break
@@ -128,11 +127,6 @@ def _metadata(columns: Sequence[str]) -> Column:
     return F.array(*(F.make_valid_utf8(F.col(name).cast("string")) for name in columns)).cast("array<string>")
 
 
-def _draw(seed: int) -> Column:
-    """A repeatable number from 0 to below 1 for each document."""
-    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**40)) / 2**40
-
-
 def _agreed_labels(labels: DataFrame, targets: Sequence[str]) -> DataFrame:
     """For each labelled id its ``lessons``: each label once for each view."""
     values = (F.col(target).cast("double") for target in targets)
@@ -142,19 +136,18 @@ def _agreed_labels(labels: DataFrame, targets: Sequence[str]) -> DataFrame:
     return labels.groupBy("doc_id").agg(lessons.alias("lessons")).where(F.exists("lessons", F.isnotnull))
 
 
-def _pseudo_labels(scored: DataFrame, confidence: float, limit: int, seed: int) -> DataFrame:
-    """About ``limit`` of the documents of which some view is confident, with its classes as lessons for the other."""
+def _pseudo_labels(scored: DataFrame, confidence: float) -> DataFrame:
+    """The ids of the documents of which some view is confident, with its classes as lessons for the other."""
     bar = math.log(confidence / (1 - confidence))
     classes = F.transform("odds", lambda odds: F.when(F.abs(odds) >= bar, (odds > 0).cast("double")))
     exchanged = F.transform("classes", lambda _, place: F.get("classes", place.bitwiseXOR(1)))
     confident = scored.withColumn("classes", classes).where(F.exists("classes", F.isnotnull))
-    return confident.where(_draw(seed) * confident.count() < limit).select("doc_id", exchanged.alias("lessons"))
+    return confident.groupBy("doc_id").agg(F.min(exchanged).alias("lessons"))
 
 
-def _fetch_examples(pages: DataFrame, chosen: DataFrame, limit: int) -> list[_Example]:
-    """The examples, with distinct texts, for at most ``limit`` of the chosen ids. That bounds what is broadcast."""
-    chosen = chosen.groupBy("doc_id").agg(F.min("lessons").alias("lessons")).orderBy(_draw(-1), "doc_id").limit(limit)
-    rows = pages.join(F.broadcast(chosen), "doc_id").groupBy("doc_id")
+def _fetch_examples(pages: DataFrame, chosen: DataFrame) -> list[_Example]:
+    """The examples, with distinct texts, for a bounded sample of ids: at most one for each."""
+    rows = pages.join(chosen, "doc_id").groupBy("doc_id")
     rows = rows.agg(F.min(F.struct("text", "metadata", "lessons")).alias("first")).select("doc_id", "first.*")
     schema = ", ".join(f"{view}_features BINARY" for view in VIEWS)
     rows = with_fields(rows, lambda *page: tuple(view.tobytes() for view in _views(*page)), schema, "text", "metadata")
