@@ -22,6 +22,7 @@ N_FEATURES = 2**22
 
 # A word counts by its beginnings of so many bytes, so that the forms of one stem share features.
 _PREFIX_BYTES = (4, 5, 6, 7, 8, 10, 16)
+_SHORTER_PREFIX_BYTES = np.array([0, *_PREFIX_BYTES[:-1]])[:, None]
 _PREFIX_MASKS = np.array([b"\xff" * size for size in _PREFIX_BYTES], "S16").view("<u8").reshape(-1, 2, 1)
 
 _SENTENCE_MARKS = ".,;:'\"()-"
@@ -35,20 +36,21 @@ _CHARACTER_KINDS = {
 }
 _KIND_OF_BYTE = np.array([[chr(code) in kind for code in range(256)] for kind in _CHARACTER_KINDS.values()], float)
 
-# A feature is used if the classes differ in it by this G statistic, and by this log ratio of its rates in them.
-_MIN_EVIDENCE, _MIN_LOG_RATIO = 12.0, 0.7
+# A feature is used if the classes differ in it by this G statistic (p = 0.001) and this log ratio of its rates.
+_MIN_EVIDENCE, _MIN_LOG_RATIO = 10.83, 0.7
 _MAX_USED_FEATURES = 8192
-_PENALTY = 2.0
+_PENALTY = 8.0
 
 
 def content_features(text: bytes) -> np.ndarray:
-    """The distinct beginnings of the words, and how varied the words are for a text of that length."""
+    """The beginnings of the words, again those that several words have, and how varied the words are."""
     words = plain_words(text)
     distinct = np.array(list(set(words)), "S16")
     halves = distinct.view("<u8").reshape(-1, 2).T & _PREFIX_MASKS
-    prefixes = np.sort((mix(halves[:, 0] + 31 * halves[:, 1]) & N_FEATURES - 1).astype(np.int32), axis=None)
+    prefixes = (halves[:, 0] + 31 * halves[:, 1])[np.strings.str_len(distinct) > _SHORTER_PREFIX_BYTES]
+    features, n_words = np.unique((mix(prefixes) & N_FEATURES - 2).astype(np.int32), return_counts=True)
     variety = _levels("variety", math.log(len(distinct) + 2) / math.log(len(words) + 2), 8)
-    return np.concatenate([prefixes[:1], prefixes[1:][prefixes[1:] != prefixes[:-1]], _hashed(variety)])
+    return np.concatenate([features, features[n_words > 1] + 1, _hashed(variety)])
 
 
 def metadata_features(text: bytes, metadata: Sequence[str | None]) -> np.ndarray:
