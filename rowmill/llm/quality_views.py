@@ -122,6 +122,8 @@ class SparseLogistic:
 
 def _telling_features(examples: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features to use, and the log ratio of each one's rates in the two classes."""
+    if labels.all() or not labels.any():
+        return np.empty(0, np.int64), np.empty(0)
     counts = np.zeros((2, N_FEATURES), np.int32)
     for example, label in zip(examples, labels.astype(int).tolist()):
         counts[label][example] += 1
