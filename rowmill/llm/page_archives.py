@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.llm.frames import utf8
-from rowmill.llm.warc_source import register_warc
+from rowmill.llm.warc_source import read_warc, register_warc
 from rowmill.operators.lookup import lookup_join, materialize_measured
 from rowmill.sources import paths
 
@@ -64,13 +64,10 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     ``refers_to`` (a page's id), ``url`` and ``html``. A response's size and digest are computed from its payload.
     A revisit has null for ``html`` and is read from its headers alone.
     """
-    register_warc(spark)
-    path = paths.qualified(spark, paths.require_existing(spark, path))
 
     def of_type(record_type: str, size: Column, digest: Column, html: Column) -> DataFrame:
-        reader = spark.read.format("warc").option("headers", "Page-ID,Refers-To-Page-ID,Payload-Length")
-        reader = reader.options(payload=record_type == "response", minPartitions=spark.sparkContext.defaultParallelism)
-        records = reader.load(path).where(F.col("record_type") == record_type)
+        options = {"headers": "Page-ID,Refers-To-Page-ID,Payload-Length", "payload": record_type == "response"}
+        records = read_warc(spark, path, F.col("record_type") == record_type, **options)
         return records.select(
             F.col("page_id").cast("bigint"),
             size.cast("bigint").alias("payload_bytes"),

@@ -1,12 +1,14 @@
 """The data source ``warc``, which reads and writes WARC archives.
 
-After :func:`register_warc`, ``spark.read.format("warc").load(path)`` reads a file, or all ``.warc`` and ``.warc.gz``
-files below a folder. Whole files are packed into partitions of about ``partitionBytes``. Filters on the header columns
-are pushed into the reader, which tests each record's headers and steps over the payloads of those that fail. With the
-option ``payload=false``, or a schema without that column, it steps over all of them. The option ``headers`` names
-further headers, with commas between, to give columns of their own, such as ``warc_ip_address`` for ``WARC-IP-Address``.
+:func:`read_warc` reads a file, or all ``.warc`` and ``.warc.gz`` files below a folder. Whole files are packed into
+partitions of about ``partitionBytes``. Filters on the header columns are pushed into the reader, which tests each
+record's headers and steps over the payloads of those that fail. With the option ``payload=false``, or a schema without
+that column, it steps over all of them. The option ``headers`` names further headers, with commas between, to give
+columns of their own, such as ``warc_ip_address`` for ``WARC-IP-Address``.
 
-Spark keeps a source's pushed filters with the loaded frame, so load it anew for each differently filtered query.
+``spark.read.format("warc")`` does the same after :func:`register_warc`, but takes filters only with the option
+``pushFilters``. Spark 4.1 keeps the filters pushed into a Python source with the loaded frame, so that a second query
+on that frame would silently get those of the first.
 
 ``rows.write.format("warc").mode("append").save(path)`` takes ``record_type`` and ``block``, and any of the other header
 columns and the map ``headers``. It starts a new file after ``fileBytes``. ``level`` is gzip's, or 0 for plain files.
@@ -21,15 +23,18 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowmill.llm.warc_records import format_record, gzip_member, payload_of, read_records
+from rowmill.sources import paths
 from rowmill.sources.task_files import locate
 
 # The columns that every archive has, with the standard's names of their headers.
@@ -61,11 +66,24 @@ _COMPARISONS = {
 }
 _NULL_TESTS = (datasource.IsNull, datasource.IsNotNull, datasource.EqualNullSafe)
 
+_registered: WeakSet[SparkSession] = WeakSet()
+
 
 def register_warc(spark: SparkSession) -> None:
     """Make the format known to the session, and let Spark push filters into Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
+    if spark not in _registered:
+        spark.dataSource.register(WarcSource)
+        _registered.add(spark)
+
+
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", **options: object) -> DataFrame:
+    """The records at ``path`` that meet ``where``, which is pushed down. The frame may serve any number of queries."""
+    register_warc(spark)
+    options = {"minPartitions": spark.sparkContext.defaultParallelism, **options, "pushFilters": True}
+    records = spark.read.load(paths.qualified(spark, paths.require_existing(spark, path)), "warc", **options)
+    # Spark moves no later filter past this one, which it cannot tell to be always true.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 class WarcSource(datasource.DataSource):
@@ -108,6 +126,8 @@ class WarcReader(datasource.DataSourceReader):
             raise ValueError(f"a WARC record has no column {', '.join(sorted(unknown))}")
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
+        if self._options.get("pushFilters", "false").lower() != "true":
+            return filters
         self._filters = [condition for condition in filters if self._can_test(condition)]
         return [condition for condition in filters if not self._can_test(condition)]
 
@@ -117,10 +137,10 @@ class WarcReader(datasource.DataSourceReader):
         n_partitions = min(len(files), max(math.ceil(by_size), int(self._options.get("minPartitions", 1))))
         loads = [(0, number, []) for number in range(max(1, n_partitions))]
         for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            size, number, paths = loads[0]
-            paths.append(file.path)
-            heapq.heapreplace(loads, (size + file.size, number, paths))
-        return [Files(paths) for _, _, paths in sorted(loads, reverse=True)]
+            size, number, members = loads[0]
+            members.append(file.path)
+            heapq.heapreplace(loads, (size + file.size, number, members))
+        return [Files(members) for _, _, members in sorted(loads, reverse=True)]
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
         schema, rows, n_bytes = to_arrow_schema(self._schema), [], 0

@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import io
+import re
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from rowmill.llm import jobs
 from rowmill.llm.page_archives import read_pages, write_pages
 from rowmill.llm.warc_records import format_record, gzip_member, read_records
-from rowmill.llm.warc_source import register_warc
+from rowmill.llm.warc_source import read_warc, register_warc
 from tests.llm.support import frame, prose, with_clashes
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.tables import read_rows
@@ -74,15 +75,17 @@ def test_the_source_plans_partitions_and_pushes_filters_down(spark, tmp_path):
     (tmp_path / "of-a-lost-attempt.warc.open").write_bytes(RECORDS[0])
     n_bytes = sum(file.stat().st_size for file in tmp_path.glob("*.warc"))
 
-    def loaded():
-        return spark.read.format("warc").option("partitionBytes", n_bytes // 3 + 1).load(str(tmp_path))
+    loaded = spark.read.format("warc").option("partitionBytes", n_bytes // 3 + 1).load(str(tmp_path))
+    assert len(list(tmp_path.glob("*.warc"))) > 3 == loaded.rdd.getNumPartitions()
+    assert (loaded.where("record_type = 'request'").count(), loaded.count()) == (20, 40)
 
-    assert len(list(tmp_path.glob("*.warc"))) > 3 == loaded().rdd.getNumPartitions()
     expected = records.withColumns({"content_length": F.length("block"), "payload": F.col("block")})
     pushed = "record_type = 'response' AND target_uri NOT LIKE 'http://1%' AND content_length NOT IN (2, 4)"
-    for condition in (pushed, "target_uri IS NULL AND content_length >= 9 AND length(payload) < 30"):
-        assert_same_rows(*(table.where(condition).select("target_uri", "payload") for table in (loaded(), expected)))
-    assert " Filter " not in plan_of(loaded().where(pushed))
+    for condition in ("target_uri IS NULL AND content_length >= 9 AND length(payload) < 30", pushed):
+        found, wanted = read_warc(spark, str(tmp_path), condition), expected.where(condition)
+        assert_same_rows(found.select("target_uri", "payload"), wanted.select("target_uri", "payload"))
+    assert re.findall(r" Filter (.*)", plan_of(found)) == ["(SPARK_PARTITION_ID() >= 0)"]
+    assert found.where("content_length < 20").union(found.where("content_length >= 20")).count() == wanted.count()
 
 
 def test_odd_pages_come_back(spark, tmp_path, no_broadcasts):
