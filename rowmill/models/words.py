@@ -6,11 +6,13 @@ word. No task holds more than its block's words, and nothing holds the vocabular
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 
 from rowmill.models.base import Model, require_row_key
 from rowmill.models.skipgram import train_block
-from rowmill.operators.lookup import lookup_join
+from rowmill.operators.lookup import lookup_join, measure_bytes
 from rowmill.operators.sampling import DEFAULT_SEED
+from rowmill.session import broadcast_limit
 from rowmill.sources.scratch import Workspace, materialize
 
 STARTING_STEP = 0.025
@@ -48,12 +51,15 @@ class WordVectorModel(Model):
     def sentence_vectors(self, sentences: DataFrame, keep: Sequence[str]) -> DataFrame:
         """For each sentence its ``n_words``, the ``n_known`` of them, and their mean ``vector``.
 
-        Unknown words count as zero vectors. With a vocabulary that can be broadcast, words are summed where
-        they are read and one row for each sentence is shuffled.
+        Unknown words count as zero vectors. With a vocabulary that can be broadcast, nothing is shuffled.
         """
-        words = sentences.select(*require_row_key(keep), F.explode_outer("words").alias("word"))
+        keep, vectors = require_row_key(keep), self.vectors.select("word", "vector")
+        if (n_bytes := measure_bytes(vectors)) <= broadcast_limit(sentences.sparkSession):
+            means = _mean_vector_function(vectors, self.size)("words")
+            return sentences.select(*keep, means.alias("_means")).select(*keep, "_means.*")
+        words = sentences.select(*keep, F.explode_outer("words").alias("word"))
         return (
-            lookup_join(words, self.vectors.select("word", "vector"), ["word"], "left", spread_by=keep)
+            lookup_join(words, vectors, ["word"], "left", spread_by=keep, n_bytes=n_bytes)
             .groupBy(*keep)
             .agg(
                 F.count("word").cast("int").alias("n_words"),
@@ -152,5 +158,27 @@ def _merged(table: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.select("word", "n_uses", F.coalesce(moved, "weights").alias("weights"))
 
 
+def _mean_vector_function(vectors: DataFrame, size: int) -> Callable[[str], Column]:
+    """What gives the counts and the mean vector of an array of words, from a copy of small ``vectors`` in each task."""
+    table = vectors.toArrow()
+    numbers = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), size)
+    shared = vectors.sparkSession.sparkContext.broadcast((table["word"].combine_chunks(), numbers.T.copy()))
+
+    @F.arrow_udf("n_words INT, n_known INT, vector ARRAY<DOUBLE>")
+    def mean_vectors(sentences: pa.Array) -> pa.Array:
+        vocabulary, by_place = shared.value
+        found = pc.index_in(sentences.flatten(), vocabulary)
+        words = found.drop_null().to_numpy()
+        rows = pc.list_parent_indices(sentences).filter(found.is_valid()).to_numpy()
+        n_words = sentences.value_lengths().fill_null(0).to_numpy()
+        sums = np.reshape([np.bincount(rows, place[words], len(n_words)) for place in by_place], (size, len(n_words)))
+        offsets = np.arange(len(n_words) + 1, dtype=np.int32) * size
+        means = pa.ListArray.from_arrays(offsets, (sums / np.maximum(n_words, 1)).T.ravel())
+        n_known = np.bincount(rows, minlength=len(n_words)).astype(np.int32)
+        return pa.StructArray.from_arrays([n_words, n_known, means], ["n_words", "n_known", "vector"])
+
+    return mean_vectors.asNondeterministic()
+
+
 def _per_number(template: str, size: int) -> Column:
     return F.expr(f"array({', '.join(template.format(i=i) for i in range(size))})").cast("array<double>")
