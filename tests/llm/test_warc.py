@@ -17,7 +17,7 @@ from tests.support.tables import read_rows
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
-# The second block looks like the end of a record and the start of another.
+# Made up for the test. The second block looks like the end of a record and the start of another.
 BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc", prose(0, 400_000).encode(), b"\n\x00\xff"]
 RECORDS = [format_record({"WARC-Type": "resource", "No": number}, block) for number, block in enumerate(BLOCKS)]
 ARCHIVES = {
@@ -52,7 +52,7 @@ def test_members_are_ordinary_gzip():
 
 
 def test_an_unwanted_payload_is_never_inflated():
-    # The middle of the long record is overwritten on purpose.
+    # Made up for the test: an archive in which the middle of the long record is overwritten.
     damaged = bytearray(ARCHIVES["members with sizes"])
     damaged[50_000:60_000] = bytes(10_000)
     assert blocks_of(bytes(damaged), [3]) == [BLOCKS[3]]
