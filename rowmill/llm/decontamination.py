@@ -66,7 +66,7 @@ def _build_index(items: Sequence[tuple[str | None, bytes]], window: int) -> dict
         if words := plain_words(text):
             # Short items are winnowed for a power of two, so that documents need only a few sets of fingerprints.
             span = window if len(words) >= window else 1 << len(words).bit_length() - 1
-            values, positions = winnow(word_hashes(words), span)
+            values, positions = _item_fingerprints(words, span, window)
             spans.add(span)
             prints.append(values)
             sources.append(np.column_stack([np.full_like(positions, number), positions]).astype(np.int32))
@@ -75,6 +75,17 @@ def _build_index(items: Sequence[tuple[str | None, bytes]], window: int) -> dict
     return {"items": items, "spans": sorted(spans), "prints": prints[order], "sources": sources[order]}
 
 
+def _item_fingerprints(words: list[bytes], span: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """An item's fingerprints, but of those with the same words around them only one, which finds the same windows."""
+    values, positions = winnow(word_hashes(words), span)
+    padded = [b""] * window + words
+    first_of_context: dict[bytes, int] = {}
+    for place, position in enumerate(positions.tolist()):
+        first_of_context.setdefault(b" ".join(padded[position : position + 2 * window]), place)
+    kept = list(first_of_context.values())
+    return values[kept], positions[kept]
+
+
 def _search(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     collected = [(item_id, bytes(text)) for item_id, text in items.select("item_id", utf8("text")).collect()]
     shared = docs.sparkSession.sparkContext.broadcast(_build_index(collected, window))
@@ -118,21 +129,27 @@ def _hits(words: list[bytes], index: dict) -> Iterator[tuple[int, int, int]]:
 
 
 def _matches(words: list[bytes], index: dict, window: int) -> Iterator[tuple[str | None, tuple[int, int]]]:
-    """The item's id and the document's range for each maximal run of shared words that is long enough."""
-    item_words, reached = {}, {}
+    """The item's id and the document's range for runs of shared words that together hold every shared window.
+
+    Each window has a hit of its own. So a hit need not look further back than a window, nor at all if its item has
+    already covered the words around it. That keeps the work linear even where both texts repeat one word.
+    """
+    item_words, covered = {}, {}
     for position, item, item_position in _hits(words, index):
-        shift = position - item_position
-        if position < reached.get((item, shift), 0):
+        earliest, shift = max(0, position - window), position - item_position
+        known_begin, known_end = covered.get(item, (0, 0))
+        if known_begin <= earliest and min(len(words), position + window) <= known_end:
             continue
         item_id, text = index["items"][item]
         theirs = item_words.get(item) or item_words.setdefault(item, plain_words(text))
         begin = end = position
-        while begin > max(0, shift) and words[begin - 1] == theirs[begin - 1 - shift]:
+        while begin > max(earliest, shift) and words[begin - 1] == theirs[begin - 1 - shift]:
             begin -= 1
         while end < min(len(words), shift + len(theirs)) and words[end] == theirs[end - shift]:
             end += 1
-        reached[item, shift] = end
         if end - begin >= min(window, len(theirs)):
+            adjoins = begin <= known_end
+            covered[item] = (min(begin, known_begin), max(end, known_end)) if adjoins else (begin, end)
             yield item_id, (begin, end)
 
 
