@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rowmill.functions.fields import FIELDS, split_fields_by
 from rowmill.functions.text import ascii_lower, text_lines, unwrapped
 from rowmill.operators.lookup import lookup_join
+from rowmill.session import shuffle_partitions
 from rowmill.sources import paths
 from rowmill.sources.charsets import with_decoded
 
@@ -20,7 +21,9 @@ def scan_files(spark: SparkSession, path: str) -> DataFrame:
     """
     pattern = paths.literal_glob(paths.require_existing(spark, path))
     scan = spark.read.load(pattern, format="binaryFile", recursiveFileLookup=True)
-    return scan.select(F.col("path").alias("file"), "length", "content")
+    # Spark would start a task, and write an output file, for every few dozen files, however small they are.
+    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return scan.select(F.col("path").alias("file"), "length", "content").coalesce(n_tasks)
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
