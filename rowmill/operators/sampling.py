@@ -16,7 +16,7 @@ def require_fraction(fraction: float) -> float:
     return fraction
 
 
-def sample(rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED, row_id: str | None = None) -> DataFrame:
+def sample(rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED, row_id: Column | str | None = None) -> DataFrame:
     """Keep each row independently with chance ``fraction``.
 
     With a unique ``row_id`` column the draw is a hash of that id, so it is the same on every cluster and in
