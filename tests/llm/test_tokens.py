@@ -37,7 +37,8 @@ def ids_of(text):
 def test_remembered_pieces_give_the_ids_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokenizer, "REMEMBERED_PIECES", 300)
     monkeypatch.setattr(tokenizer, "_CHUNK_BYTES", 2000)
-    parts = [*"  \n\n\t\r\x0b\x0c\x1c\x00\x85\xa0\u1680\u2003\u2028\u3000'.,!<|é猫😀²", "\n\n", "  ", "the", "s", "ll", "12"]
+    parts = [*"  \n\n\t\r\x0b\x0c\x1c\x00\x85\xa0\u1680\u2003\u2028\u3000'.,!<|é猫😀²"]
+    parts += ["\n\n", "  ", "the", "s", "ll", "12"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts + ["<|endoftext|>"] * (n % 9 == 0), k=n % 25)) for n in range(6000)]
     encoder, library = Encoder((FOLDER / name).read_text()), Tokenizer.from_file(str(FOLDER / name))
