@@ -4,16 +4,20 @@ One classifier sees a document's words and another its metadata. In each round b
 and each takes documents of which the other is confident as further examples. At the end the two calibrated views are
 combined, with weights fitted on labelled documents that neither was trained on.
 
-Scoring covers the whole corpus and runs in tasks. Fitting runs where the job is submitted, on a bounded sample.
+Scoring covers the whole corpus. Fitting takes a bounded sample, in one task for each label, and returns only weights.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rowmill.llm.frames import sample_ids, utf8, with_fields
 from rowmill.llm.quality_views import (
@@ -24,6 +28,7 @@ from rowmill.llm.quality_views import (
     metadata_features,
     sigmoid,
 )
+from rowmill.session import concurrently
 from rowmill.sources.scratch import Workspace
 
 VIEWS = ("content", "metadata")
@@ -31,6 +36,11 @@ VIEWS = ("content", "metadata")
 # One in this many labelled texts is held out of training, to calibrate and combine the views.
 _HELD_OUT_ONE_IN = 4
 
+_FITTED = (
+    "views ARRAY<STRUCT<features: ARRAY<INT>, weights: ARRAY<DOUBLE>, bias: DOUBLE>>, "
+    "blend ARRAY<DOUBLE>, n_pseudo_labels ARRAY<INT>"
+)
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -51,11 +61,10 @@ class CoTrainedModel:
 
 @dataclass(frozen=True)
 class _Example:
-    """A document's features in each view, and what it teaches: a row for each label, a column for each view, or NaN."""
+    """A document's features in each view, and the class that it teaches each view, or NaN."""
 
     features: tuple[np.ndarray, ...]
     lessons: np.ndarray
-    text_key: int
 
 
 def co_train(
@@ -84,23 +93,19 @@ def co_train(
     with Workspace(docs.sparkSession, "co-training") as workspace:
         known = _agreed_labels(labels, targets).join(pages.select("doc_id").distinct(), "doc_id", "left_semi")
         known = workspace.store(known)
-        labelled = _fetch_examples(pages, sample_ids(known, max_labelled))
-        held_out = [example for example in labelled if example.text_key % _HELD_OUT_ONE_IN == 0]
-        training = [example for example in labelled if example.text_key % _HELD_OUT_ONE_IN != 0]
-
-        taught: list[_Example] = []
-        classifiers = [_fit(target, training, taught, held_out) for target in range(len(targets))]
+        examples = workspace.store(_examples(pages, sample_ids(known, max_labelled), 0))
+        classifiers = _fit_all(examples, len(targets))
         for number in range(1, rounds + 1):
             margins = _margins([view for classifier in classifiers for view in classifier.views])
             scored = with_fields(pages, lambda *page: (margins(*page),), "odds ARRAY<DOUBLE>", *pages.columns[1:])
             unlabelled = workspace.store(scored.select("doc_id", "odds").join(known, "doc_id", "left_anti"))
-            seen = {example.text_key for example in labelled + taught}
-            fresh = _fetch_examples(pages, sample_ids(_pseudo_labels(unlabelled, confidence), per_round, number))
+            chosen = sample_ids(_pseudo_labels(unlabelled, confidence), per_round, number)
+            taught, n_taught = workspace.store_with(_examples(pages, chosen, number), F.count("*"))
             workspace.release(unlabelled)
-            if not (fresh := [example for example in fresh if example.text_key not in seen]):
+            if not n_taught:
                 break
-            taught += fresh
-            classifiers = [_fit(target, training, taught, held_out) for target in range(len(targets))]
+            examples = examples.union(taught)
+            classifiers = _fit_all(examples, len(targets))
     return CoTrainedModel(dict(zip(targets, classifiers)), tuple(metadata))
 
 
@@ -145,24 +150,46 @@ def _pseudo_labels(scored: DataFrame, confidence: float) -> DataFrame:
     return confident.groupBy("doc_id").agg(F.min(exchanged).alias("lessons"))
 
 
-def _fetch_examples(pages: DataFrame, chosen: DataFrame) -> list[_Example]:
-    """The examples, with distinct texts, for a bounded sample of ids: at most one for each."""
+def _examples(pages: DataFrame, chosen: DataFrame, round_number: int) -> DataFrame:
+    """The features and lessons of one page for each of a bounded sample of ids."""
     rows = pages.join(chosen, "doc_id").groupBy("doc_id")
     rows = rows.agg(F.min(F.struct("text", "metadata", "lessons")).alias("first")).select("doc_id", "first.*")
     schema = ", ".join(f"{view}_features BINARY" for view in VIEWS)
     rows = with_fields(rows, lambda *page: tuple(view.tobytes() for view in _views(*page)), schema, "text", "metadata")
-    rows = rows.select("doc_id", F.xxhash64("text"), "lessons", *(f"{view}_features" for view in VIEWS))
-    examples = {}
-    for _, text_key, lessons, *features in sorted(rows.collect(), key=lambda row: row["doc_id"]):
-        features = tuple(np.frombuffer(view, np.int32) for view in features)
-        examples.setdefault(text_key, _Example(features, np.array(lessons, float).reshape(-1, len(VIEWS)), text_key))
-    return list(examples.values())
+    return rows.withColumns({"text_key": F.xxhash64("text"), "round": F.lit(round_number)}).drop("text", "metadata")
+
+
+def _fit_all(examples: DataFrame, n_targets: int) -> list[Classifier]:
+    """Fit each label's classifier on the first example of each distinct text. Those of round 0 have true labels."""
+    schema = to_arrow_schema(StructType.fromDDL(_FITTED))
+
+    def fit(target: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        rows = pa.Table.from_batches(batches)
+        text_keys, rounds = rows["text_key"].to_numpy(), rows["round"].to_numpy()
+        order = np.lexsort([rows["doc_id"].to_numpy(), rounds])
+        training, taught, held_out = [], [], []
+        for row in order[np.unique(text_keys[order], return_index=True)[1]].tolist():
+            features = tuple(np.frombuffer(rows[f"{view}_features"][row].as_buffer(), np.int32) for view in VIEWS)
+            lessons = np.array(rows["lessons"][row].as_py(), float).reshape(-1, len(VIEWS))
+            group = taught if rounds[row] else training if text_keys[row] % _HELD_OUT_ONE_IN else held_out
+            group.append(_Example(features, lessons[target]))
+        yield pa.RecordBatch.from_pylist([asdict(_fit(training, taught, held_out))], schema)
+
+    def fitted(target: int) -> Classifier:
+        if (row := examples.coalesce(1).mapInArrow(partial(fit, target), _FITTED).first()) is None:
+            return _fit([], [], [])
+        views = (SparseLogistic(np.array(used, int), np.array(weights), bias) for used, weights, bias in row["views"])
+        return Classifier(tuple(views), np.array(row["blend"]), tuple(row["n_pseudo_labels"]))
+
+    return concurrently(examples.sparkSession, fitted, range(n_targets))
 
 
-def _fit(target: int, training: list[_Example], taught: list[_Example], held_out: list[_Example]) -> Classifier:
+def _fit(training: list[_Example], taught: list[_Example], held_out: list[_Example]) -> Classifier:
     def lessons_of(examples: list[_Example], view: int) -> tuple[list[np.ndarray], np.ndarray]:
-        examples = [example for example in examples if not math.isnan(example.lessons[target, view])]
-        labels = np.array([example.lessons[target, view] for example in examples])
+        examples = [example for example in examples if not math.isnan(example.lessons[view])]
+        labels = np.array([example.lessons[view] for example in examples])
         return [example.features[view] for example in examples], labels
 
     models, odds = [], []
