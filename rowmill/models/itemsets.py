@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from rowmill.models.base import Model, require_row_key
 from rowmill.models.mining import mine_itemsets
+from rowmill.models.rule_index import suggestion_function
 from rowmill.operators.columns import with_evaluated
 from rowmill.operators.lookup import lookup_join, materialize_measured
+from rowmill.session import broadcast_limit
 
 MIN_CONFIDENCE = 0.8
 
@@ -26,6 +28,7 @@ class ItemsetModel(Model):
     """A table of frequent sets ``(members, freq)``, which stays distributed however large it is.
 
     It predicts, for a basket of ``items``, the sorted list of further items that its rules suggest.
+    With rules that can be broadcast, no basket is shuffled for that.
     """
 
     itemsets: DataFrame
@@ -51,12 +54,19 @@ class ItemsetModel(Model):
 
     def suggestions(self, baskets: DataFrame, keep: Sequence[str], min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
         """One row for each basket and ``item`` that it lacks and a rule implies, with the best ``confidence``."""
-        fired = self._tried_rules(baskets, keep, min_confidence).where("implied IS NOT NULL")
+        keep, (filed, n_bytes) = require_row_key(keep), self._filed_rules(min_confidence)
+        if n_bytes <= broadcast_limit(baskets.sparkSession):
+            suggested = baskets.select(*keep, suggestion_function(filed)("items").alias("_suggested"))
+            return suggested.select(*keep, F.inline("_suggested"))
+        fired = _tried_rules(baskets, keep, filed, n_bytes).where("implied IS NOT NULL")
         return fired.groupBy(*keep, F.col("implied").alias("item")).agg(F.max("confidence").alias("confidence"))
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        keep, (filed, n_bytes) = require_row_key(keep), self._filed_rules(MIN_CONFIDENCE)
+        if n_bytes <= broadcast_limit(rows.sparkSession):
+            return rows.select(*keep, suggestion_function(filed)("items")["item"].alias("prediction"))
         # The rows of a basket's first item keep the baskets for which no rule fires.
-        tried = self._tried_rules(rows, keep, MIN_CONFIDENCE).where("implied IS NOT NULL OR coalesce(pos, 0) = 0")
+        tried = _tried_rules(rows, keep, filed, n_bytes).where("implied IS NOT NULL OR coalesce(pos, 0) = 0")
         return tried.groupBy(*keep).agg(F.sort_array(F.collect_set("implied")).alias("prediction"))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -83,8 +93,8 @@ class ItemsetModel(Model):
             .where(F.col("confidence") >= min_confidence)
         )
 
-    def _tried_rules(self, baskets: DataFrame, keep: Sequence[str], min_confidence: float) -> DataFrame:
-        """Each basket with the rules worth trying on it, and the item ``implied`` by each that fires.
+    def _filed_rules(self, min_confidence: float) -> tuple[DataFrame, int]:
+        """The stored rules, each antecedent cut into one ``item`` and the ``others``, and their size in bytes.
 
         A rule is filed under just the rarest item of its antecedent. So a basket meets each rule at most once, and
         an item that is in most baskets brings in only the few rules that need nothing rarer.
@@ -96,10 +106,16 @@ class ItemsetModel(Model):
             .agg(F.min(F.struct("item_freq", "item"))["item"].alias("item"))
             .select("item", F.array_remove("antecedent", F.col("item")).alias("others"), "consequent", "confidence")
         )
-        items = baskets.select(*require_row_key(keep), "items", F.posexplode_outer("items").alias("pos", "item"))
-        filed, n_bytes = materialize_measured(filed, "rules")
-        tried = lookup_join(items, filed, ["item"], "left", spread_by=keep, n_bytes=n_bytes)
-        return with_evaluated(tried, "implied", F.expr(_IMPLIED_ITEM))
+        return materialize_measured(filed, "rules")
+
+
+def _tried_rules(baskets: DataFrame, keep: Sequence[str], filed: DataFrame, n_bytes: int) -> DataFrame:
+    """Each basket with the rules filed under its items, and the item ``implied`` by each that fires."""
+    # Beside a null, array_contains cannot say that an item is absent.
+    baskets = baskets.select(*keep, F.array_except("items", F.array(F.lit(None).cast("string"))).alias("items"))
+    items = baskets.select(*keep, "items", F.posexplode_outer("items").alias("pos", "item"))
+    tried = lookup_join(items, filed, ["item"], "left", spread_by=keep, n_bytes=n_bytes)
+    return with_evaluated(tried, "implied", F.expr(_IMPLIED_ITEM))
 
 
 def train_itemsets(baskets: DataFrame, min_support: float) -> ItemsetModel:

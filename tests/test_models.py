@@ -216,6 +216,25 @@ def test_mining_by_size_needs_no_broadcast(spark, baskets, no_broadcasts, monkey
     assert_same_rows(itemsets, brute_force.frequent_itemsets(baskets, 0.1).items())
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_suggestions_equal_a_trial_of_every_rule(spark, baskets, monkeypatch, request, broadcast):
+    monkeypatch.setattr("rowmill.models.rule_index.TRIALS_AT_ONCE", 50)
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+    model = train_itemsets(lists(spark, "items", baskets), 0.02)
+    rules, best = model.rules(0.4).collect(), {}
+    new = list(enumerate([*baskets, None, [], [None, "h", "h"], ["unknown"]]))
+    for number, items in new:
+        for rule in rules:
+            if set(rule.antecedent) <= set(items or ()) and rule.consequent not in items:
+                best[number, rule.consequent] = max(rule.confidence, best.get((number, rule.consequent), 0))
+    rows = spark.createDataFrame(new, "id INT, items ARRAY<STRING>")
+    assert {len(rule.antecedent) for rule in rules} >= {1, 2, 3}
+    assert_same_rows(model.suggestions(rows, ["id"], 0.4), [(*key, value) for key, value in best.items()])
+    sure = sorted(key for key, value in best.items() if value >= 0.8)
+    assert_same_rows(predict(model, rows, ["id"]), [(n, [item for own, item in sure if own == n]) for n, _ in new])
+
+
 def test_stored_itemsets_suggest_without_chaining(spark, tmp_path):
     rows = [["a", "b", "b"]] * 4 + [["a"], []] + [["b", "c"]] * 16
     save_model(spark, train_itemsets(lists(spark, "items", rows), 0.1), str(tmp_path / "model"))
