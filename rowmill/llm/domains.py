@@ -26,16 +26,19 @@ class DomainModel:
     n_bytes: int
 
 
-def train_domain_model(labelled: DataFrame, domain: str, docs_per_domain: int = 20_000) -> DomainModel:
+def train_domain_model(
+    labelled: DataFrame, domain: str, docs_per_domain: int = 20_000, max_domains: int = MAX_DOMAINS
+) -> DomainModel:
     """Learn the column ``domain`` from the hashed words of ``text``, on a sample of about that many rows of each.
 
     Rows with a null domain are left out, repeated rows count each time, and an empty table gives a model without
-    domains. A column with more than ``MAX_DOMAINS`` values is refused, since every document gets a number for each.
+    domains. Every document gets a number for each domain, so ``max_domains`` guards against a column such as an id:
+    one with more values is refused, and none is ever left out.
     """
     rows = labelled.select(F.col(domain).cast("string").alias("domain"), "text").where(F.col("domain").isNotNull())
-    sizes = dict(rows.groupBy("domain").count().orderBy("domain").limit(MAX_DOMAINS + 1).collect())
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"{domain} has more than {MAX_DOMAINS} values")
+    sizes = dict(rows.groupBy("domain").count().orderBy("domain").limit(max_domains + 1).collect())
+    if len(sizes) > max_domains:
+        raise ValueError(f"{domain} has more than {max_domains} values; raise max_domains if they are all meant")
     place = (F.array_position(array_literal(list(sizes), "string"), F.col("domain")) - 1).cast("int")
     size = F.get(array_literal(list(sizes.values()), "bigint"), place)
     sample = rows.where(F.pmod(F.xxhash64("text"), size) < docs_per_domain).select(place.alias("place"), "text")

@@ -3,7 +3,8 @@
 Each document gets a rate, the expected number of its copies. It then adds its rate times its tokens to its source, and
 that times its posterior to each domain. Projected gradient descent moves the rates from 1 so as to minimise the squared
 distance of these totals from their targets, each divided by the present total. A step is one aggregation over a narrow
-table, and only one number for each domain and source leaves the executors. No Python runs on them.
+table. The sources may be any number, so their totals stay a table too, and little more than one number for each
+domain leaves the executors. No Python runs on them.
 """
 
 import math
@@ -17,28 +18,31 @@ from pyspark.sql import functions as F
 from rowmill.functions.literals import array_literal
 from rowmill.llm.domains import DomainModel, membership_keys, predict_domains
 from rowmill.llm.frames import attach, unpack
-from rowmill.operators.lookup import measure_bytes
+from rowmill.operators.columns import with_evaluated
+from rowmill.operators.lookup import ROW_OVERHEAD_BYTES, lookup_join, measure_bytes
 from rowmill.sources.scratch import Workspace, materialize
 
-# Without weights for sources, this many of the largest get a target each, and all others one together.
-LARGEST_SOURCES = 1000
+_FIGURES = ("present", "target", "expected")
 
 # Domains and sources each add at most 1 to the largest curvature, so every step below 1 lowers the loss.
 _STEP = 2 / 3
 _STEPS_PER_TABLE = 12
 
+# A source's row holds, besides its name, two totals and its part in each step since the rates were last stored.
+_SOURCE_BYTES = ROW_OVERHEAD_BYTES + 16 + 8 * (2 + _STEPS_PER_TABLE)
+
 
 @dataclass(frozen=True)
 class Mixture:
     """The fitted ``rates``, and for each domain and source its tokens: ``present``, ``target`` and ``expected``.
 
     ``rates`` has the columns of :func:`predict_domains`, ``rate``, and ``n_copies``, the rate rounded at random.
-    The source None stands for all that have no target of their own.
+    In the table ``sources``, a null ``source`` stands for all that have no target of their own.
     """
 
     rates: DataFrame
     domains: dict[str, dict[str, float]]
-    sources: dict[str | None, dict[str, float]]
+    sources: DataFrame
     n_steps: int
 
 
@@ -68,37 +72,54 @@ def fit_mixture(
     weights = [*(domain_weights or {}).values(), *(source_weights or {}).values()]
     if not all(0 <= number < math.inf for number in (*weights, scale, max_rate)):
         raise ValueError("weights, scale and max_rate must be finite and not negative")
-    n_domains = len(model.domains)
+    n_domains, keys = len(model.domains), list(membership_keys())
+    domain_sums = [F.sum(f"in_{place}") for place in range(n_domains)]
+    miss = F.col("expected") - F.col("target")
+    source_error = miss / F.greatest("present", F.lit(1.0))
+    source_misses = F.sum(source_error * miss), F.max(F.abs(source_error))
+
     with Workspace(docs.sparkSession, "mixing") as workspace:
-        stored = workspace.store(predict_domains(docs, model))
-        sources = _largest_sources(stored) if source_weights is None else list(source_weights)
-        slot = F.coalesce(F.array_position(array_literal(sources, "string"), F.col("source").cast("string")), F.lit(0))
-        table = stored.withColumn("slot", slot.cast("int"))
-
-        rate = F.lit(1.0)
-        totals = present = _totals(table, rate, n_domains, len(sources))
-        domain_targets = _targets(model.domains, present[:n_domains], domain_weights, exponent)
-        source_targets = _targets(sources, present[n_domains + 1 :], source_weights, exponent)
-        targets = scale * np.concatenate([domain_targets, [present[n_domains]], source_targets])
-
-        n_steps, loss = 0, math.inf
-        while n_steps < max_steps:
+        members = predict_domains(docs, model).withColumn("rate", F.lit(1.0))
+        rated = stored = workspace.store(members.withColumn("slot", _slot(source_weights)))
+        weight = _source_weight(source_weights, exponent)
+        sizes, n_bytes, total_weight, shared_tokens, *present = workspace.store_with(
+            _totals(stored, n_domains),
+            F.sum(F.octet_length("slot") + _SOURCE_BYTES),
+            F.sum(weight),
+            F.sum(F.when(weight.isNotNull(), F.col("expected"))),
+            *domain_sums,
+        )
+        target = scale * F.coalesce(weight * (shared_tokens / (total_weight or 1)), "expected")
+        sources = sizes.withColumns({"present": F.col("expected"), "target": target})
+        totals = present = np.array(present, float)
+        targets = scale * _domain_targets(model.domains, present, domain_weights, exponent)
+
+        rate, steps, source_tables, n_steps, loss = F.col("rate"), [], [sizes], 0, math.inf
+        errors = (totals - targets) / np.maximum(present, 1)
+        for n_steps in range(1, max_steps + 1):
+            if len(steps) == _STEPS_PER_TABLE:
+                stored, rate, steps = workspace.replace(stored, rated.select(stored.columns)), F.col("rate"), []
+            steps.append(f"step_{len(steps)}")
+            rate = _stepped(rate, _STEP * errors, F.col(steps[-1]), max_rate)
+            carried = ["present", "target", *steps]
+            moves = sources.withColumn(steps[-1], _STEP * source_error).select("slot", *carried)
+            rated = lookup_join(stored, moves, ["slot"], spread_by=keys, n_bytes=n_bytes).withColumn("rate", rate)
+            sources, source_loss, worst, *totals = workspace.store_with(
+                _totals(rated, n_domains, carried), *source_misses, *domain_sums
+            )
+            # The rates still read the table before the latest.
+            workspace.release(*source_tables[:-1])
+            source_tables = [source_tables[-1], sources]
             errors = (totals - targets) / np.maximum(present, 1)
-            loss, loss_before = errors @ (totals - targets), loss
-            if n_steps and (np.abs(errors).max() <= tolerance or loss > (1 - tolerance) * loss_before):
+            loss, loss_before = source_loss + errors @ (totals - targets), loss
+            if np.abs(errors).max(initial=worst) <= tolerance or loss > (1 - tolerance) * loss_before:
                 break
-            rate, n_steps = _stepped(rate, _STEP * errors, n_domains, max_rate), n_steps + 1
-            if n_steps % _STEPS_PER_TABLE == 0:
-                table = stored = workspace.replace(stored, table.withColumn("rate", rate))
-                rate = F.col("rate")
-            totals = _totals(table, rate, n_domains, len(sources))
 
-        draw = F.pmod(F.xxhash64(*membership_keys()), F.lit(2**40)) / 2**40
-        rates = table.withColumn("rate", rate).withColumn("n_copies", F.floor(F.col("rate") + draw))
-        rates = materialize(rates.drop("slot"), "rates")
-    figures = np.column_stack([present, targets, totals]).tolist()
-    figures = [dict(zip(("present", "target", "expected"), row)) for row in figures]
-    return Mixture(rates, dict(zip(model.domains, figures)), dict(zip([None, *sources], figures[n_domains:])), n_steps)
+        n_copies = F.floor(F.col("rate") + F.pmod(F.xxhash64(*keys), F.lit(2**40)) / 2**40)
+        rates = materialize(rated.select(*members.columns, n_copies.alias("n_copies")), "rates")
+        sources = materialize(sources.select(_source_of_slot().alias("source"), *_FIGURES), "sources")
+    figures = (dict(zip(_FIGURES, row)) for row in np.column_stack([present, targets, totals]).tolist())
+    return Mixture(rates, dict(zip(model.domains, figures)), sources, n_steps)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -109,13 +130,29 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return unpack(attach(docs, keys, changed, measure_bytes(changed)).withColumn("copy", F.explode(copies)))
 
 
-def _largest_sources(members: DataFrame) -> list[str]:
-    named = members.where(F.col("source").isNotNull()).groupBy(F.col("source").cast("string").alias("source"))
-    sizes = named.agg(F.sum(F.col("n_rows") * F.col("n_tokens")).alias("size"))
-    return [row["source"] for row in sizes.orderBy(F.desc("size"), "source").limit(LARGEST_SOURCES).collect()]
+def _slot(given: Mapping[str, float] | None) -> Column:
+    """The key of a row's source: its name after a mark, or nothing if it has no target of its own."""
+    source = F.col("source").cast("string")
+    if given is not None:
+        source = F.when(F.array_contains(array_literal(list(given), "string"), source), source)
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def _source_of_slot() -> Column:
+    return F.when(F.col("slot") != "", F.substr("slot", F.lit(2)))
+
+
+def _source_weight(given: Mapping[str, float] | None, exponent: float) -> Column:
+    """The weight of a row of the first :func:`_totals`, or null if its tokens are to stay as they are."""
+    source, tokens = _source_of_slot(), F.col("expected")
+    weight = tokens**exponent
+    if given is not None:
+        names, numbers = array_literal(list(given), "string"), array_literal(list(map(float, given.values())), "double")
+        weight = F.try_element_at(F.map_from_arrays(names, numbers), source)
+    return F.when(source.isNotNull() & (tokens > 0), weight)
 
 
-def _targets(
+def _domain_targets(
     names: Sequence[str], present: np.ndarray, given: Mapping[str, float] | None, exponent: float
 ) -> np.ndarray:
     named = (present > 0) & np.array([given is None or name in given for name in names], bool)
@@ -125,19 +162,15 @@ def _targets(
     return targets
 
 
-def _totals(table: DataFrame, rate: Column, n_domains: int, n_sources: int) -> np.ndarray:
-    """The expected tokens of each domain, then of each slot for sources."""
-    rows = table.select("slot", "posteriors", (rate * F.col("n_rows") * F.col("n_tokens")).alias("tokens"))
-    by_domain = (F.sum(F.col("tokens") * F.col("posteriors")[place]) for place in range(n_domains))
-    totals = np.zeros(n_domains + 1 + n_sources)
-    for slot, tokens, *shares in sorted(rows.groupBy("slot").agg(F.sum("tokens"), *by_domain).collect()):
-        totals[:n_domains] += shares
-        totals[n_domains + slot] = tokens
-    return totals
+def _totals(rated: DataFrame, n_domains: int, carried: Sequence[str] = ()) -> DataFrame:
+    """For each slot its ``expected`` tokens, those of them in each domain, and the columns that its rows all share."""
+    tokens = F.col("rate") * F.col("n_rows") * F.col("n_tokens")
+    rows = with_evaluated(rated, "tokens", tokens).groupBy("slot")
+    by_domain = (F.sum(F.col("tokens") * F.col("posteriors")[place]).alias(f"in_{place}") for place in range(n_domains))
+    return rows.agg(F.sum("tokens").alias("expected"), *by_domain, *(F.first(name).alias(name) for name in carried))
 
 
-def _stepped(rate: Column, steps: np.ndarray, n_domains: int, max_rate: float) -> Column:
+def _stepped(rate: Column, domain_steps: np.ndarray, source_step: Column, max_rate: float) -> Column:
     """A rate moved against its gradient for each token, and projected back into its bounds."""
-    by_domain = (F.col("posteriors")[place] * step for place, step in enumerate(steps[:n_domains].tolist()))
-    gradient = sum(by_domain, F.get(array_literal(steps[n_domains:].tolist(), "double"), "slot"))
-    return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+    by_domain = (F.col("posteriors")[place] * step for place, step in enumerate(domain_steps.tolist()))
+    return F.least(F.greatest(rate - sum(by_domain, source_step), F.lit(0.0)), F.lit(float(max_rate)))

@@ -61,6 +61,21 @@ def test_a_weight_of_zero_is_met_without_negative_rates(docs, model):
     assert rates.rate.min() >= 0 and rates[rates.source == "web"].rate.mean() < 0.01
 
 
+def test_each_of_very_many_sources_meets_its_own_target(spark, model):
+    rows = [(n, text, f"site {n}" if n % 3 else "web", topic) for n, text, _, topic in map(document, range(2400))]
+    rows += [(2400, "if do", "", "code"), (2401, "ta ri mon", None, "news")]
+    mixture = fit_mixture(frame(spark, rows, DOCS), model, {}, exponent=0.95, tolerance=0.005)
+    present, reached = Counter(), Counter()
+    for row in mixture.rates.collect():
+        present[row.source] += row.n_tokens
+        reached[row.source] += row.n_tokens * row.rate
+    weights = {source: size**0.95 for source, size in present.items() if source is not None}
+    unit = (present.total() - present[None]) / sum(weights.values())
+    targets = {source: weight * unit for source, weight in weights.items()} | {None: present[None]}
+    assert len(targets) == 1603 and reached == pytest.approx(targets, rel=0.01)
+    assert dict(mixture.sources.select("source", "expected").collect()) == pytest.approx(reached)
+
+
 def test_odd_rows(spark, model, no_broadcasts):
     rows = [*map(document, range(30)), document(1), (None, "if do", "web", None), (1, "ta\x0bri\t el ", None, "news")]
     rows += [(40, None, None, "code"), (41, " \n", "web", "code"), (42, "unknown words", "rare", None)]
@@ -82,7 +97,8 @@ def test_odd_rows(spark, model, no_broadcasts):
 def test_empty_tables(docs, model):
     assert draw_mixture(docs.limit(0), fit_mixture(docs.limit(0), model)).collect() == []
     mixture = fit_mixture(docs, train_domain_model(docs.limit(0), "topic"), exponent=0)
-    assert mixture.sources["books"]["expected"] == pytest.approx(mixture.sources["web"]["expected"], rel=0.01)
+    expected = dict(mixture.sources.select("source", "expected").collect())
+    assert expected["books"] == pytest.approx(expected["web"], rel=0.01)
 
 
 def test_too_many_domains_are_refused(docs):
