@@ -4,10 +4,14 @@ Of every ``w`` consecutive k-gram hashes the smallest is kept as a fingerprint.
 share therefore give both the same fingerprint at the same place. The documents' fingerprints are joined to those of
 the benchmark, and each hit is extended word by word, so the result is exact whatever the hashes do.
 
+Items made from one template share fingerprints. A hit on such a crowded fingerprint is first extended to the windows
+around it, whose hashes pick out the items worth comparing. So its cost does not grow with the items that share it.
+
 The benchmark's side of the join is broadcast, in parts of bounded size if it is large. No document is shuffled for it.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -23,8 +27,14 @@ from rowmill.sources.scratch import Workspace
 # However low the session's broadcast limit is, a part of the benchmark may take this much.
 MIN_PART_BYTES = 1024 * 1024
 
+# A fingerprint that stands in more places of the benchmark than this is crowded.
+MAX_SHARERS = 8
+
 _COUNTS = "n_words BIGINT, n_hit BIGINT, hit_spans ARRAY<STRUCT<begin: INT, end: INT>>"
-_INDEX_BYTES_PER_BYTE = 2
+_INDEX_BYTES_PER_BYTE = 4
+
+# Sorted hashes, and for each the item and the position that it comes from.
+_HashTable = tuple[np.ndarray, np.ndarray]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, words_per_hit: int = 20) -> DataFrame:
@@ -60,19 +70,44 @@ def winnow(hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _build_index(items: Sequence[tuple[str | None, bytes]], window: int) -> dict:
-    """The items, and their sorted fingerprints, each with the item and position that it comes from."""
-    spans, prints, sources = set(), [np.empty(0, np.uint64)], [np.empty((0, 2), np.int32)]
-    for number, (_, text) in enumerate(items):
+    """The items, a table of their fingerprints, and one of the windows around the crowded fingerprints.
+
+    ``crowded`` gives for each of those the lengths of its windows, which differ only where items are short.
+    """
+    spans, prints, windows, crowded = set(), [], [], defaultdict(set)
+    for item, (_, text) in enumerate(items):
         if words := plain_words(text):
             # Short items are winnowed for a power of two, so that documents need only a few sets of fingerprints.
             span = window if len(words) >= window else 1 << len(words).bit_length() - 1
-            values, positions = _item_fingerprints(words, span, window)
             spans.add(span)
-            prints.append(values)
-            sources.append(np.column_stack([np.full_like(positions, number), positions]).astype(np.int32))
-    prints, sources = np.concatenate(prints), np.concatenate(sources)
-    order = np.argsort(prints, kind="stable")
-    return {"items": items, "spans": sorted(spans), "prints": prints[order], "sources": sources[order]}
+            prints.append((item, *_item_fingerprints(words, span, window)))
+    by_print = known, _ = _hash_table(prints)
+    for item, values, positions in prints:
+        if (shared := known.searchsorted(values, "right") - known.searchsorted(values) > MAX_SHARERS).any():
+            hashes = word_hashes(plain_words(items[item][1]))
+            length = min(window, len(hashes))
+            starts = np.unique(np.clip(positions[shared, None] - np.arange(length), 0, len(hashes) - length))
+            windows.append((item, window_hashes(hashes, length)[starts], starts))
+            for value in values[shared].tolist():
+                crowded[value].add(length)
+    tables = {"by_print": by_print, "by_window": _hash_table(windows), "crowded": dict(crowded)}
+    return {"items": items, "spans": sorted(spans), **tables}
+
+
+def _hash_table(entries: Sequence[tuple[int, np.ndarray, np.ndarray]]) -> _HashTable:
+    """The table of some items' hashes, each given with its positions."""
+    hashes = np.concatenate([np.empty(0, np.uint64), *(values for _, values, _ in entries)])
+    places = (np.column_stack([np.full_like(positions, item), positions]) for item, _, positions in entries)
+    order = np.argsort(hashes, kind="stable")
+    return hashes[order], np.concatenate([np.empty((0, 2), np.int32), *places], dtype=np.int32)[order]
+
+
+def _look_up(table: _HashTable, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The place of each of ``values`` that the table has, and the items and positions that it comes from."""
+    known, sources = table
+    firsts = known.searchsorted(values)
+    for place in np.flatnonzero(known.take(firsts, mode="clip") == values).tolist():
+        yield place, sources[firsts[place] : known.searchsorted(values[place], "right")]
 
 
 def _item_fingerprints(words: list[bytes], span: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,14 +153,24 @@ def _search_in_parts(docs: DataFrame, items: DataFrame, window: int, n_parts: in
 
 def _hits(words: list[bytes], index: dict) -> Iterator[tuple[int, int, int]]:
     """For each fingerprint that a document shares with an item: its position, the item, and its position there."""
-    hashes, known = word_hashes(words), index["prints"]
+    hashes = word_hashes(words)
     for span in index["spans"]:
         prints, positions = winnow(hashes, span)
-        firsts = known.searchsorted(prints)
-        for hit in np.flatnonzero(known.take(firsts, mode="clip") == prints):
-            sources = index["sources"][firsts[hit] : known.searchsorted(prints[hit], "right")]
-            for item, item_position in sources.tolist():
-                yield int(positions[hit]), item, item_position
+        for hit, sources in _look_up(index["by_print"], prints):
+            position, lengths = int(positions[hit]), index["crowded"].get(int(prints[hit]))
+            near = _window_sharers(hashes, position, lengths, index["by_window"]) if lengths else sources.tolist()
+            for item, item_position in near:
+                yield position, item, item_position
+
+
+def _window_sharers(hashes: np.ndarray, position: int, lengths: set[int], windows: _HashTable) -> set[tuple[int, int]]:
+    """The items that have one of the windows around a document's position, each with the matching position."""
+    sharers = set()
+    for length in lengths:
+        first = max(0, position - length + 1)
+        for place, sources in _look_up(windows, window_hashes(hashes[first : position + length], length)):
+            sharers.update((item, start + position - first - place) for item, start in sources.tolist())
+    return sharers
 
 
 def _matches(words: list[bytes], index: dict, window: int) -> Iterator[tuple[str | None, tuple[int, int]]]:

@@ -50,7 +50,12 @@ def odd_tables():
     return rows, items
 
 
-def test_odd_rows_equal_a_search_for_every_window(spark):
+@pytest.fixture(params=[decontamination.MAX_SHARERS, 0], ids=["usual", "all crowded"])
+def crowding(request, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_SHARERS", request.param)
+
+
+def test_odd_rows_equal_a_search_for_every_window(spark, crowding):
     assert_as_by_brute_force(spark, *odd_tables())
 
 
@@ -69,17 +74,28 @@ def test_every_span_holds_a_fingerprint_of_the_whole(span):
     assert span < 13 or len(prints) < 150
 
 
-def test_very_long_texts_of_one_word_on_both_sides(spark):
+def test_very_long_texts_of_one_word_on_both_sides(spark, crowding):
     assert_as_by_brute_force(spark, [(1, "la " * 50_000 + "end " + "la " * 12)], [(1, "la " * 30_000), (2, "la " * 9)])
 
 
-def test_texts_of_few_words_with_chance_overlaps_of_all_lengths(spark):
+def test_texts_of_few_words_with_chance_overlaps_of_all_lengths(spark, crowding):
     draw = random.Random(1)
     texts = [" ".join(draw.choices("xy", [1, draw.choice([1, 6])], k=draw.randint(0, 120))) for _ in range(400)]
     items = [(n, text[: 2 * n]) for n, text in enumerate(texts[:40], 5)]
     assert_as_by_brute_force(spark, list(enumerate(texts[40:])), items[::4])
 
 
+def test_items_made_from_one_template(spark):
+    template = "which of the following is the best answer to the question below"
+    items = [(n, f"{template} q{n % 150} {prose(n, 20)}") for n in range(300)]
+    items += [(300 + n, f"{' '.join(template.split()[: 8 + n % 4])} s{n}") for n in range(20)]
+    rows = [(1, f"{prose(1, 30)} {template} nothing"), (2, f"{template} q7"), (3, items[9][1]), (4, items[305][1])]
+    assert_as_by_brute_force(spark, rows, items)
+
+    index = decontamination._build_index([(str(n), text.encode()) for n, text in items], 13)
+    assert len(list(decontamination._hits(rows[0][1].encode().split(), index))) < 30
+
+
 def test_empty_tables(spark):
     assert_as_by_brute_force(spark, [(1, "some words")], [])
     assert find_contamination(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).collect() == []
