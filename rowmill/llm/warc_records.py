@@ -5,12 +5,15 @@ field, their own size, so that a reader can step over an unwanted record without
 """
 
 import io
+import math
 import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 
+_VERSION = re.compile(r"WARC/[\d.]+\s*")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _CONTROLS = re.compile(r"[\x00-\x1f\x7f]")
@@ -49,14 +52,21 @@ def payload_of(headers: Mapping[str, str], block: bytes) -> bytes:
 
 
 def read_records(
-    file: BinaryIO, wanted: Callable[[dict[str, str]], bool], with_block: bool
+    file: BinaryIO, wanted: Callable[[dict[str, str]], bool], with_block: bool, begin: int = 0, end: float = math.inf
 ) -> Iterator[tuple[dict[str, str], bytes | None]]:
     """The headers, by lower-case name, of each wanted record of a plain or gzipped archive, and its block if asked for.
 
-    A damaged or cut archive raises ``ValueError``.
+    ``begin`` and ``end`` each move on to the next byte where reading can start, so adjoining ranges give every record
+    once. A damaged or cut archive raises ``ValueError``. So does a range whose end falls in a payload that is itself
+    an archive, since the next range would start there.
     """
-    compressed = file.read(2) == _GZIP_MAGIC
-    stream = (_GzipStream if compressed else _Stream)(file)
+    file.seek(0)
+    kind = _GzipStream if file.read(2) == _GZIP_MAGIC else _Stream
+    n_bytes = file.seek(0, io.SEEK_END)
+    end = min(end, n_bytes)
+    if begin and (begin := _next_start(file, kind, begin, end, n_bytes)) >= end:
+        return
+    stream = kind(file, begin, _next_start(file, kind, end, n_bytes, n_bytes))
     while head := stream.read_head():
         headers = _parse_head(head)
         size, is_wanted = int(headers["content-length"]), wanted(headers)
@@ -65,21 +75,35 @@ def read_records(
             yield headers, block
 
 
+def _next_start(file: BinaryIO, kind: type["_Stream"], begin: int, end: int, n_bytes: int) -> int:
+    """The first place in a range from which the head of a record can be read, or else ``end``."""
+    for base in range(begin, end, _BLOCK_STEP):
+        file.seek(base)
+        ahead = file.read(min(_BLOCK_STEP, end - base) + len(kind.opening) - 1)
+        for start in (base + found.start() for found in re.finditer(re.escape(kind.opening), ahead)):
+            with suppress(ValueError):
+                if "warc-type" in _parse_head(kind(file, start, n_bytes).read_head()):
+                    return start
+    return end
+
+
 def _parse_head(head: bytes) -> dict[str, str]:
     version, *lines = _FOLDED_LINE.sub(" ", head.decode(errors="replace")).split("\n")
     fields = (line.partition(":") for line in lines)
     headers = {name.strip().lower(): value.strip(" \t\r") for name, _, value in fields}
-    if not version.startswith("WARC/") or not headers.get("content-length", "").isdecimal():
+    if not _VERSION.fullmatch(version) or not headers.get("content-length", "").isdecimal():
         raise ValueError(f"not the head of a WARC record: {head[:60]!r}")
     return headers
 
 
 class _Stream:
-    """The content of a plain archive, read no further ahead than a record's head needs."""
+    """The content of a range of a plain archive, read no further ahead than a record's head needs."""
 
-    def __init__(self, file: BinaryIO) -> None:
-        self._file, self._size, self._ready = file, file.seek(0, io.SEEK_END), b""
-        file.seek(0)
+    opening = b"WARC/"
+
+    def __init__(self, file: BinaryIO, begin: int, end: int) -> None:
+        self._file, self._end, self._ready = file, end, b""
+        file.seek(begin)
 
     def read_head(self) -> bytes:
         """The next record's lines up to the blank one, or nothing at the end of the archive."""
@@ -112,12 +136,15 @@ class _Stream:
             yield piece
 
     def _seek(self, position: int) -> None:
-        if position > self._size:
+        if position > self._end:
             raise ValueError("the archive ends inside a record")
         self._file.seek(position)
 
+    def _raw(self, limit: int) -> bytes:
+        return self._file.read(min(limit, self._end - self._file.tell()))
+
     def _more(self, limit: int) -> bytes:
-        return self._file.read(limit)
+        return self._raw(limit)
 
     def _pass(self, size: int) -> None:
         self._seek(self._file.tell() + size)
@@ -126,11 +153,12 @@ class _Stream:
 class _GzipStream(_Stream):
     """The content of consecutive gzip members, inflated no further than it is read."""
 
+    opening = _GZIP_MAGIC + bytes([_DEFLATE])
     _inflater = None
 
     def _more(self, limit: int) -> bytes:
         while self._inflater and not self._inflater.eof or self._open_member():
-            raw = self._inflater.unconsumed_tail or self._file.read(max(limit, _HEAD_STEP))
+            raw = self._inflater.unconsumed_tail or self._raw(max(limit, _HEAD_STEP))
             try:
                 content = self._inflater.decompress(raw, limit)
             except zlib.error as error:
@@ -144,7 +172,7 @@ class _GzipStream(_Stream):
 
     def _open_member(self) -> bool:
         start = self._file.seek(-len(self._inflater.unused_data) if self._inflater else 0, io.SEEK_CUR)
-        head = self._file.read(_MEMBER_HEAD_BYTES)
+        head = self._raw(_MEMBER_HEAD_BYTES)
         self._file.seek(start)
         _, _, flags, *_, field, _, size, content_size = struct.unpack(_MEMBER_HEAD, head.ljust(_MEMBER_HEAD_BYTES))
         self._inflater = zlib.decompressobj(zlib.MAX_WBITS + 16) if head else None

@@ -6,6 +6,9 @@ record's headers and steps over the payloads of those that fail. With the option
 that column, it steps over all of them. The option ``headers`` names further headers, with commas between, to give
 columns of their own, such as ``warc_ip_address`` for ``WARC-IP-Address``.
 
+A file of more than ``splitBytes``, which by default is twice the usual gigabyte, is cut into ranges of a partition's
+size. Should a cut fall in a payload that is itself an archive, the read fails rather than give that one's records.
+
 ``spark.read.format("warc")`` does the same after :func:`register_warc`, but takes filters only with the option
 ``pushFilters``. Spark 4.1 keeps the filters pushed into a Python source with the loaded frame, so that a second query
 on that frame would silently get those of the first.
@@ -22,7 +25,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, pairwise, starmap
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -50,6 +53,7 @@ HEADER_COLUMNS = {
 }
 
 _DEFAULT_BYTES = 128 * 1024 * 1024
+_SPLIT_BYTES = 2 * 1024**3
 _BATCH_BYTES = 8 * 1024 * 1024
 _BUFFER_BYTES = 256 * 1024
 
@@ -109,14 +113,21 @@ class WarcSource(datasource.DataSource):
 
 
 @dataclass
-class Files(datasource.InputPartition, datasource.WriterCommitMessage):
-    """The files that one task reads, or has written."""
+class Ranges(datasource.InputPartition):
+    """What one task reads: paths, each with the bytes at which to begin and end."""
+
+    ranges: list[tuple[str, int, int]]
+
+
+@dataclass
+class Files(datasource.WriterCommitMessage):
+    """The files that one task has written."""
 
     paths: list[str]
 
 
 class WarcReader(datasource.DataSourceReader):
-    """Plans partitions of whole files, and reads the records whose headers pass the pushed filters."""
+    """Plans partitions of about equal size, and reads the records whose headers pass the pushed filters."""
 
     def __init__(self, schema: StructType, options: Mapping[str, str]) -> None:
         self._schema, self._options = schema, options
@@ -131,20 +142,25 @@ class WarcReader(datasource.DataSourceReader):
         self._filters = [condition for condition in filters if self._can_test(condition)]
         return [condition for condition in filters if not self._can_test(condition)]
 
-    def partitions(self) -> list[Files]:
-        files = _list_archives(self._options["path"])
-        by_size = sum(file.size for file in files) / int(self._options.get("partitionBytes", _DEFAULT_BYTES))
-        n_partitions = min(len(files), max(math.ceil(by_size), int(self._options.get("minPartitions", 1))))
+    def partitions(self) -> list[Ranges]:
+        step = int(self._options.get("partitionBytes", _DEFAULT_BYTES))
+        largest_whole = int(self._options.get("splitBytes", _SPLIT_BYTES))
+        files, ranges = _list_archives(self._options["path"]), []
+        for file in files:
+            cuts = range(step, file.size, step) if file.size > largest_whole else ()
+            ranges += [(file.path, begin, end) for begin, end in pairwise([0, *cuts, file.size])]
+        by_size = math.ceil(sum(file.size for file in files) / step)
+        n_partitions = min(len(ranges), max(by_size, int(self._options.get("minPartitions", 1))))
         loads = [(0, number, []) for number in range(max(1, n_partitions))]
-        for file in sorted(files, key=lambda file: (-file.size, file.path)):
+        for path, begin, end in sorted(ranges, key=lambda piece: (piece[1] - piece[2], piece)):
             size, number, members = loads[0]
-            members.append(file.path)
-            heapq.heapreplace(loads, (size + file.size, number, members))
-        return [Files(members) for _, _, members in sorted(loads, reverse=True)]
+            members.append((path, begin, end))
+            heapq.heapreplace(loads, (size + end - begin, number, members))
+        return [Ranges(members) for _, _, members in sorted(loads, reverse=True)]
 
-    def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: Ranges) -> Iterator[pa.RecordBatch]:
         schema, rows, n_bytes = to_arrow_schema(self._schema), [], 0
-        for row in chain.from_iterable(map(self._rows, partition.paths)):
+        for row in chain.from_iterable(starmap(self._rows, partition.ranges)):
             rows.append(row)
             n_bytes += 2048 + len(row["payload"] or b"")
             if n_bytes >= _BATCH_BYTES:
@@ -153,15 +169,15 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, path: str, begin: int, end: int) -> Iterator[dict]:
         file_system, _ = locate(self._options["path"])
         with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
             try:
-                for headers, block in read_records(file, self._passes, "payload" in self._schema.names):
+                for headers, block in read_records(file, self._passes, "payload" in self._schema.names, begin, end):
                     row = {column: self._value(column, headers) for column in self._headers}
                     yield row | {"headers": headers, "file": path, "payload": block and payload_of(headers, block)}
             except ValueError as error:
-                raise ValueError(f"{path}: {error}") from error
+                raise ValueError(f"{path}, bytes {begin} to {end}: {error}") from error
 
     def _value(self, column: str, headers: Mapping[str, str]) -> str | int | None:
         value = headers.get(self._headers[column])

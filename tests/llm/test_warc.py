@@ -2,6 +2,8 @@ import gzip
 import hashlib
 import io
 import re
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -47,6 +49,42 @@ def test_records_are_read_or_stepped_over(kind, wanted):
     assert blocks_of(ARCHIVES[kind], wanted) == [BLOCKS[number] for number in wanted]
 
 
+def blocks_between(archive, cuts):
+    ranges = pairwise(sorted({0, *cuts, len(archive)}))
+    return [block for bounds in ranges for _, block in read_records(io.BytesIO(archive), bool, True, *bounds)]
+
+
+@pytest.mark.parametrize("kind", ARCHIVES)
+def test_ranges_give_every_record_once_wherever_they_are_cut(kind):
+    archive = ARCHIVES[kind]
+    near_the_ends = [*range(400), *range(len(archive) - 200, len(archive))]
+    assert blocks_between(archive, near_the_ends) == BLOCKS
+    for cut in (*near_the_ends[::40], len(archive) // 2):
+        assert blocks_between(archive, [cut]) == BLOCKS
+
+
+@pytest.mark.parametrize("encode", [bytes, partial(gzip_member, level=0), partial(gzip.compress, compresslevel=0)])
+def test_a_cut_in_an_archived_archive_is_an_error(encode):
+    inner = encode(RECORDS[0]) + encode(RECORDS[3])
+    archive = encode(format_record({"WARC-Type": "resource"}, inner))
+    assert blocks_between(archive, []) == [inner]
+    with pytest.raises(ValueError, match="ends inside"):
+        blocks_between(archive, [10])
+
+
+@pytest.mark.parametrize("level", [0, 1])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, level):
+    rows = [("resource", prose(n, n).encode()) for n in range(200)]
+    register_warc(spark)
+    records = frame(spark, rows, "record_type STRING, block BINARY", partitions=1)
+    records.write.format("warc").option("level", level).mode("append").save(str(tmp_path))
+    (file,) = tmp_path.iterdir()
+    found = read_warc(spark, str(file), splitBytes=1000, partitionBytes=file.stat().st_size // 5 + 1)
+    found = found.select("record_type", "payload", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in found], rows)
+    assert len({row[2] for row in found}) == 5
+
+
 def test_members_are_ordinary_gzip():
     assert gzip.decompress(ARCHIVES["members with sizes"]) == ARCHIVES["plain"]
 
