@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from rowmill.functions.literals import local_frame
 from rowmill.functions.numbers import all_finite
 from rowmill.operators.columns import with_evaluated
+from rowmill.session import broadcast_limit
 from rowmill.sources.tables import MODEL_SCHEMA
 
+_PLACED_NUMBER_BYTES = 16
+
 
 class NothingToLearn(ValueError):
     """No row with features reached a trainer."""
@@ -85,16 +88,21 @@ def require_row_key(keep: Sequence[str]) -> list[str]:
     return list(keep)
 
 
-def sum_over_batches(rows: DataFrame, batch_sums: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """Add up the equally long vectors that a function makes of each batch of rows. Each task emits one."""
+def sum_over_batches(rows: DataFrame, batch_sums: Callable[[pa.RecordBatch], np.ndarray], n_numbers: int) -> np.ndarray:
+    """Add up the equally long vectors that a function makes of each batch of rows. Each task emits one.
+
+    Together those hold ``n_numbers``. If they are too many to fetch, by the limit on broadcasts, a shuffle adds them.
+    """
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(batch_sums(batch) for batch in batches if len(batch))
         if np.ndim(total):
             yield pa.record_batch({"place": np.arange(len(total)), "total": total})
 
-    sums = rows.mapInArrow(task_sums, "place BIGINT, total DOUBLE").groupBy("place").sum("total")
-    return sums.toArrow().sort_by("place").column(1).to_numpy()
+    sums = rows.mapInArrow(task_sums, "place BIGINT, total DOUBLE")
+    if n_numbers * _PLACED_NUMBER_BYTES > broadcast_limit(rows.sparkSession):
+        sums = sums.groupBy("place").sum("total")
+    return np.bincount(*(column.to_numpy() for column in sums.toArrow().columns))
 
 
 def ml_examples(rows: DataFrame, n_classes: int | None = None) -> DataFrame:
