@@ -7,6 +7,7 @@ table. The sources may be any number, so their totals stay a table too, and litt
 domain leaves the executors. No Python runs on them.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ _STEPS_PER_TABLE = 12
 # A source's row holds, besides its name, two totals and its part in each step since the rates were last stored.
 _SOURCE_BYTES = ROW_OVERHEAD_BYTES + 16 + 8 * (2 + _STEPS_PER_TABLE)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -38,12 +41,15 @@ class Mixture:
 
     ``rates`` has the columns of :func:`predict_domains`, ``rate``, and ``n_copies``, the rate rounded at random.
     In the table ``sources``, a null ``source`` stands for all that have no target of their own.
+    ``unmet_domains`` and ``unmet_sources`` are those of them that ended further from their target than the tolerance.
     """
 
     rates: DataFrame
     domains: dict[str, dict[str, float]]
     sources: DataFrame
     n_steps: int
+    unmet_domains: list[str]
+    unmet_sources: DataFrame
 
 
 def fit_mixture(
@@ -54,29 +60,29 @@ def fit_mixture(
     *,
     exponent: float = 0.5,
     scale: float = 1.0,
-    max_rate: float = 8.0,
+    max_rate: float | None = None,
     tolerance: float = 1e-3,
     max_steps: int = 200,
 ) -> Mixture:
-    """Fit rates from 0 to ``max_rate`` for the rows of ``doc_id``, ``source`` and ``text``.
+    """Fit rates of 0 or more, up to ``max_rate`` if given, for the rows of ``doc_id``, ``source`` and ``text``.
 
     The domains or sources that a mapping names share the tokens they now hold by its weights, and the others keep
     theirs. Without a mapping, each weighs its present tokens to the power of ``exponent``. All targets are then
-    multiplied by ``scale``. The fit ends when every total is within ``tolerance`` of its target, as a share of its
-    present tokens, or when targets that cannot be met come no nearer.
+    multiplied by ``scale``. The fit ends when each total is within ``tolerance`` of its target, as a share of its
+    present tokens, or has stopped moving. Targets that stay unmet, because they conflict or through ``max_rate`` or
+    ``max_steps``, are listed in the result, and a warning is logged.
 
     A name without tokens is ignored. A null or blank text has no tokens and gets the rate of a document of its source
     whose posteriors are the priors. Null sources have no target of their own. Repeated rows all count and get the same
     rate and copies, null ids are allowed, an empty table gives no rates, and further columns are ignored.
     """
     weights = [*(domain_weights or {}).values(), *(source_weights or {}).values()]
-    if not all(0 <= number < math.inf for number in (*weights, scale, max_rate)):
+    if not all(0 <= number < math.inf for number in (*weights, scale, max_rate or 0)):
         raise ValueError("weights, scale and max_rate must be finite and not negative")
     n_domains, keys = len(model.domains), list(membership_keys())
     domain_sums = [F.sum(f"in_{place}") for place in range(n_domains)]
-    miss = F.col("expected") - F.col("target")
-    source_error = miss / F.greatest("present", F.lit(1.0))
-    source_misses = F.sum(source_error * miss), F.max(F.abs(source_error))
+    source_error = (F.col("expected") - F.col("target")) / F.greatest("present", F.lit(1.0))
+    is_unmet = F.abs(source_error) > tolerance
 
     with Workspace(docs.sparkSession, "mixing") as workspace:
         members = predict_domains(docs, model).withColumn("rate", F.lit(1.0))
@@ -94,7 +100,7 @@ def fit_mixture(
         totals = present = np.array(present, float)
         targets = scale * _domain_targets(model.domains, present, domain_weights, exponent)
 
-        rate, steps, source_tables, n_steps, loss = F.col("rate"), [], [sizes], 0, math.inf
+        rate, steps, source_tables, n_steps = F.col("rate"), [], [sizes], 0
         errors = (totals - targets) / np.maximum(present, 1)
         for n_steps in range(1, max_steps + 1):
             if len(steps) == _STEPS_PER_TABLE:
@@ -104,22 +110,26 @@ def fit_mixture(
             carried = ["present", "target", *steps]
             moves = sources.withColumn(steps[-1], _STEP * source_error).select("slot", *carried)
             rated = lookup_join(stored, moves, ["slot"], spread_by=keys, n_bytes=n_bytes).withColumn("rate", rate)
-            sources, source_loss, worst, *totals = workspace.store_with(
-                _totals(rated, n_domains, carried), *source_misses, *domain_sums
+            is_under_way = _is_under_way(source_error, F.col(steps[-1]) / _STEP, tolerance)
+            sources, n_under_way, *totals = workspace.store_with(
+                _totals(rated, n_domains, carried), F.count_if(is_under_way), *domain_sums
             )
             # The rates still read the table before the latest.
             workspace.release(*source_tables[:-1])
             source_tables = [source_tables[-1], sources]
-            errors = (totals - targets) / np.maximum(present, 1)
-            loss, loss_before = source_loss + errors @ (totals - targets), loss
-            if np.abs(errors).max(initial=worst) <= tolerance or loss > (1 - tolerance) * loss_before:
+            errors, errors_before = (totals - targets) / np.maximum(present, 1), errors
+            if not n_under_way and not _is_under_way(errors, errors_before, tolerance).any():
                 break
 
         n_copies = F.floor(F.col("rate") + F.pmod(F.xxhash64(*keys), F.lit(2**40)) / 2**40)
         rates = materialize(rated.select(*members.columns, n_copies.alias("n_copies")), "rates")
         sources = materialize(sources.select(_source_of_slot().alias("source"), *_FIGURES), "sources")
     figures = (dict(zip(_FIGURES, row)) for row in np.column_stack([present, targets, totals]).tolist())
-    return Mixture(rates, dict(zip(model.domains, figures)), sources, n_steps)
+    unmet_domains = [name for name, error in zip(model.domains, errors) if abs(error) > tolerance]
+    unmet_sources = sources.where(is_unmet)
+    if (n_unmet := unmet_sources.count()) or unmet_domains:
+        _log.warning("after %d steps, %d sources and domains %s miss their targets", n_steps, n_unmet, unmet_domains)
+    return Mixture(rates, dict(zip(model.domains, figures)), sources, n_steps, unmet_domains, unmet_sources)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -170,7 +180,13 @@ def _totals(rated: DataFrame, n_domains: int, carried: Sequence[str] = ()) -> Da
     return rows.agg(F.sum("tokens").alias("expected"), *by_domain, *(F.first(name).alias(name) for name in carried))
 
 
-def _stepped(rate: Column, domain_steps: np.ndarray, source_step: Column, max_rate: float) -> Column:
+def _is_under_way[T: (Column, np.ndarray)](error: T, error_before: T, tolerance: float) -> T:
+    """Whether a total is off its target and still moves. Each is judged alone, so a large miss hides no small one."""
+    return (error**2 > tolerance**2) & ((error**2 - error_before**2) ** 2 > (tolerance * error_before**2) ** 2)
+
+
+def _stepped(rate: Column, domain_steps: np.ndarray, source_step: Column, max_rate: float | None) -> Column:
     """A rate moved against its gradient for each token, and projected back into its bounds."""
     by_domain = (F.col("posteriors")[place] * step for place, step in enumerate(domain_steps.tolist()))
-    return F.least(F.greatest(rate - sum(by_domain, source_step), F.lit(0.0)), F.lit(float(max_rate)))
+    moved = F.greatest(rate - sum(by_domain, source_step), F.lit(0.0))
+    return moved if max_rate is None else F.least(moved, F.lit(float(max_rate)))

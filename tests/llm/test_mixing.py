@@ -76,18 +76,57 @@ def test_each_of_very_many_sources_meets_its_own_target(spark, model):
     assert dict(mixture.sources.select("source", "expected").collect()) == pytest.approx(reached)
 
 
-def test_odd_rows(spark, model, no_broadcasts):
+def skewed_document(n):
+    """Of 10,000 of one length, ``hot`` has a third and ``tiny`` one, and ten are on the topic ``rare``."""
+    topic = "rare" if n % 1000 == 7 else "news" if n % 4 else "code"
+    source = "tiny" if n == 1 else f"site {n % 19}" if n % 3 else "hot"
+    return n, prose(n, 40, SYLLABLES.get(topic, ["zu", "qi"])), source, topic
+
+
+@pytest.fixture(scope="module")
+def skewed(spark):
+    return frame(spark, map(skewed_document, range(10_000)), DOCS)
+
+
+def test_a_tiny_source_and_a_rare_domain_meet_their_targets_beside_a_hot_source(skewed):
+    mixture = jobs.balance_documents(skewed, skewed.select("doc_id"), "topic")
+    rates = mixture.rates.join(skewed.select("doc_id", "topic"), "doc_id").toPandas()
+    for column in ("source", "topic"):
+        weights = rates.groupby(column).n_tokens.sum() ** 0.5
+        reached = (rates.rate * rates.n_tokens).groupby(rates[column]).sum() / rates.n_tokens.sum()
+        assert reached.to_dict() == pytest.approx((weights / weights.sum()).to_dict(), rel=0.01)
+    assert draw_mixture(skewed, mixture).where("source = 'tiny'").count() in (24, 25)
+    assert not mixture.unmet_domains and mixture.unmet_sources.isEmpty()
+
+
+def test_a_cap_on_the_rates_reports_the_targets_that_it_leaves_unmet(skewed, caplog):
+    mixture = fit_mixture(skewed, train_domain_model(skewed, "topic"), max_rate=8, tolerance=0.05)
+    assert mixture.unmet_domains == ["rare"] and "miss their targets" in caplog.text
+    assert [(row.source, row.expected / row.present) for row in mixture.unmet_sources.collect()] == [("tiny", 8)]
+
+
+def test_a_target_out_of_reach_does_not_stop_a_small_source_on_its_way(spark):
+    rows = [(n, prose(n, 200, SYLLABLES["news"]), "web", "news") for n in range(100)]
+    rows += [(100, "ta ri", "tiny", "news"), (101, "ta ri", "starved", "news")]
+    weights = {"web": 10_000, "starved": 9_994, "tiny": 10}
+    no_domains = train_domain_model(frame(spark, [], DOCS), "topic")
+    mixture = fit_mixture(frame(spark, rows, DOCS), no_domains, {}, weights, max_rate=8)
+    assert mixture.sources.where("source = 'tiny'").first().expected == pytest.approx(10, abs=0.002)
+
+
+@pytest.mark.parametrize("max_rate", [8, None])
+def test_odd_rows(spark, model, no_broadcasts, max_rate):
     rows = [*map(document, range(30)), document(1), (None, "if do", "web", None), (1, "ta\x0bri\t el ", None, "news")]
     rows += [(40, None, None, "code"), (41, " \n", "web", "code"), (42, "unknown words", "rare", None)]
     rows += [(43, prose(0, 50_000, SYLLABLES["news"]), "web", "news")]
     odd = with_clashes(frame(spark, rows, DOCS))
     assert train_domain_model(odd, "topic").domains == ["code", "news"]
-    mixture = fit_mixture(odd, model, max_steps=3)
+    mixture = fit_mixture(odd, model, max_rate=max_rate, max_steps=3)
     rates = mixture.rates.collect()
     sizes = Counter((doc_id, source, len(spaced_words(text))) for doc_id, text, source, _ in rows)
     assert {(row.doc_id, row.source, row.n_tokens): row.n_rows for row in rates} == sizes
     for row in rates:
-        assert 0 <= row.rate <= 8 and abs(row.n_copies - row.rate) < 1
+        assert 0 <= row.rate <= (max_rate or np.inf) and abs(row.n_copies - row.rate) < 1
         assert row.doc_id not in (40, 41) or row.posteriors == pytest.approx([0.25, 0.75])
     drawn = draw_mixture(odd, mixture).collect()
     assert_clashes_kept(drawn)
