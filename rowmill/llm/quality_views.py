@@ -1,11 +1,13 @@
 """The two views of a document that co-training plays against each other, and the classifier that each view gets.
 
 A view is a set of hashed features. The content view sees the words, whatever their case and the marks around them.
+Of a long word, such as a clause in a script without spaces, it also sees the character n-grams from end to end.
 The metadata view sees everything but the words: where the page is from, its size, its lines and its kinds of character.
 """
 
 import math
 import string
+import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -14,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from rowmill.llm.hashing import mix, plain_words
 from rowmill.models.lbfgs import minimize
@@ -23,7 +26,13 @@ N_FEATURES = 2**22
 # A word counts by its beginnings of so many bytes, so that the forms of one stem share features.
 _PREFIX_BYTES = (4, 5, 6, 7, 8, 10, 16)
 _SHORTER_PREFIX_BYTES = np.array([0, *_PREFIX_BYTES[:-1]])[:, None]
-_PREFIX_MASKS = np.array([b"\xff" * size for size in _PREFIX_BYTES], "S16").view("<u8").reshape(-1, 2, 1)
+_MASK_OF_SIZE = np.array([b"\xff" * size for size in range(17)], "S16").view("<u8").reshape(-1, 2)
+_PREFIX_MASKS = _MASK_OF_SIZE[list(_PREFIX_BYTES), :, None]
+_IS_PREFIX_SIZE = np.isin(range(17), _PREFIX_BYTES)
+
+# An n-gram has the fewest whole characters that fill so many bytes: 3 to 8 Latin letters, or 1 to 3 Chinese characters.
+_NGRAM_BYTES = (3, 4, 6, 8)
+_ASCII = bytes(range(128))
 
 _SENTENCE_MARKS = ".,;:'\"()-"
 _CHARACTER_KINDS = {
@@ -43,14 +52,44 @@ _PENALTY = 8.0
 
 
 def content_features(text: bytes) -> np.ndarray:
-    """The beginnings of the words, again those that several words have, and how varied the words are."""
-    words = plain_words(text)
-    distinct = np.array(list(set(words)), "S16")
-    halves = distinct.view("<u8").reshape(-1, 2).T & _PREFIX_MASKS
-    prefixes = (halves[:, 0] + 31 * halves[:, 1])[np.strings.str_len(distinct) > _SHORTER_PREFIX_BYTES]
-    features, n_words = np.unique((mix(prefixes) & N_FEATURES - 2).astype(np.int32), return_counts=True)
+    """The words' beginnings and the long words' n-grams, again those that recur, and how varied the words are."""
+    words = _words(text)
+    distinct = list(set(words))
+    beginnings = np.array(distinct, "S16")
+    sizes = np.strings.str_len(beginnings)
+    halves = beginnings.view("<u8").reshape(-1, 2).T & _PREFIX_MASKS
+    pieces = (halves[:, 0] + 31 * halves[:, 1])[sizes > _SHORTER_PREFIX_BYTES]
+    if long := [word for place in np.flatnonzero(sizes == 16).tolist() if len(word := distinct[place]) > 16]:
+        pieces = np.concatenate([pieces, *_ngrams(long)])
+    features, n_uses = np.unique((mix(pieces) & N_FEATURES - 2).astype(np.int32), return_counts=True)
     variety = _levels("variety", math.log(len(distinct) + 2) / math.log(len(words) + 2), 8)
-    return np.concatenate([features, features[n_words > 1] + 1, _hashed(variety)])
+    return np.concatenate([features, features[n_uses > 1] + 1, _hashed(variety)])
+
+
+def _words(text: bytes) -> list[bytes]:
+    """The plain words, split at the spaces and punctuation of all scripts too."""
+    for character in set(text.translate(None, _ASCII).decode(errors="ignore")):
+        if unicodedata.category(character)[0] in "PZ" or character in "\N{NEXT LINE}\N{ZERO WIDTH SPACE}":
+            text = text.replace(character.encode(), b" ")
+    return plain_words(text)
+
+
+def _ngrams(words: Sequence[bytes]) -> Iterator[np.ndarray]:
+    """The n-grams from each character of the words, but for those that already count as a word's beginning.
+
+    They are numbered as beginnings are, so a term that was learned as a word is also found inside a longer one.
+    """
+    joined = np.frombuffer(b" ".join(words) + b" " * 16, np.uint8)
+    is_space, is_boundary = joined == ord(" "), (joined & 0xC0) != 0x80
+    spaces, boundaries, starts = map(np.flatnonzero, (is_space, is_boundary, is_boundary & ~is_space))
+    room, is_first = spaces[spaces.searchsorted(starts)] - starts, is_space[starts - 1]
+    windows, shorter = sliding_window_view(joined, 16), 0
+    for least in _NGRAM_BYTES:
+        sizes = np.minimum(boundaries[boundaries.searchsorted(starts + least)] - starts, 16)
+        is_new = (shorter < sizes) & (sizes <= room) & ~(is_first & _IS_PREFIX_SIZE[sizes])
+        halves = windows[starts[is_new]].view("<u8") & _MASK_OF_SIZE[sizes[is_new]]
+        yield halves[:, 0] + 31 * halves[:, 1]
+        shorter = sizes
 
 
 def metadata_features(text: bytes, metadata: Sequence[str | None]) -> np.ndarray:

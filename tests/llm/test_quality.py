@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowmill.llm import jobs
 from rowmill.llm.quality import co_train, score_documents
+from rowmill.llm.quality_views import content_features
 from tests.llm.support import assert_clashes_kept, frame, prose, with_clashes
 
 PAGES = "doc_id BIGINT, text STRING, source STRING, lang STRING"
@@ -42,6 +43,36 @@ def test_held_out_documents_are_judged_rightly_and_with_honest_odds(spark, data_
     assert ((rows.p_quality - rows.quality) ** 2).mean() <= 0.01
 
 
+@pytest.mark.parametrize("mark", "\u00a0\u2003\u200b\u3000、。—«")
+def test_words_end_at_the_spaces_and_punctuation_of_any_script(mark):
+    words = ["several", "ordinary", "wörter", "слова", "文字"]
+    assert set(content_features(mark.join(words).encode())) == set(content_features(" ".join(words).encode()))
+
+
+@pytest.mark.parametrize("letters", ["ab", "жя", "山川", "𠀀𠀁", "a川"])
+def test_every_character_of_a_long_word_counts(letters):
+    usual, other = letters
+    plain = set(content_features((usual * 30).encode()))
+    for place in range(30):
+        assert set(content_features((usual * place + other + usual * (29 - place)).encode())) - plain
+
+
+def test_a_term_is_learned_wherever_it_stands_in_a_text_without_spaces(spark):
+    # The texts are made up for the test: random characters, and in every other one a term that marks it as junk.
+    def unspaced(n):
+        draw = random.Random(n)
+        characters = draw.choices("山川日月木水火土金石田林花草风云", k=60)
+        if n % 2 == 0:
+            place = draw.randint(10, 58)
+            characters[place : place + 2] = "垃圾"
+        return n, "".join(characters), "web", "zh"
+
+    docs, labels = frame(spark, map(unspaced, range(500)), PAGES), [(n, n % 2) for n in range(400)]
+    model = co_train(docs, frame(spark, labels, LABELS), rounds=0)
+    scored = score_documents(docs.where("doc_id >= 400"), model).collect()
+    assert [row.p_quality_content for row in scored] == pytest.approx([row.doc_id % 2 for row in scored], abs=0.2)
+
+
 def test_odd_rows_and_labels(spark):
     rows = [page(n, "ab"[n % 2], ["farm", "press"][n % 2]) for n in range(100)]
     odd = [(None, "no id", "farm", "xx"), (200, None, None, None), (201, "", None, None)]
