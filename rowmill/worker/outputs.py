@@ -1,18 +1,11 @@
 """Reading back what the runs of a journal wrote. Tasks list and read the outputs, however many there are."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from rowmill.functions.fields import FIELDS, split_fields_by
+from rowmill.sources.drafts import read_models
 from rowmill.sources.line_ranges import list_files, read_line_ranges
-from rowmill.sources.tables import MODEL_SCHEMA
-from rowmill.sources.task_files import locate
 from rowmill.sources.uploads import DATA, MODEL
 
 # For each kind of model: the list that holds its parts, and the name and numbers of the part p at place i.
@@ -50,23 +43,11 @@ def written_rows(runs: DataFrame) -> DataFrame:
 
 def saved_model_parts(runs: DataFrame) -> DataFrame:
     """Each centre, class, node, itemset or word of each saved model: ``(task_id, path, part, kind, numbers)``."""
-    schema = StructType.fromDDL(f"task_id BIGINT, path STRING, {MODEL_SCHEMA}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_struct_array()):
-            file_system, location = locate(file["file"].as_py())
-            with pq.ParquetFile(location, filesystem=file_system) as stored:
-                for rows in stored.iter_batches():
-                    names = [pa.repeat(file[name], len(rows)) for name in schema.names[:2]]
-                    columns = names + rows.select(schema.names[2:]).columns
-                    yield pa.record_batch(columns, schema.names).cast(arrow_schema)
-
     cases = (
         f"WHEN '{kind}' THEN transform({parts}, (p, i) -> struct({name} AS part, {numbers} AS numbers))"
         for kind, (parts, name, numbers) in _PARTS.items()
     )
-    models = _files(runs, MODEL).mapInArrow(read, schema)
+    models = read_models(_files(runs, MODEL), "task_id BIGINT, path STRING")
     parts = models.selectExpr("task_id", "path", "kind", f"inline(CASE kind {' '.join(cases)} END)")
     return parts.select("task_id", "path", "part", "kind", "numbers")
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rowmill.session import BROADCAST_LIMIT, session_builder
+from rowmill.worker.queue import Worker
 from tests.support import tables
 
 
@@ -68,3 +69,23 @@ def executors_get_lost(spark, monkeypatch):
 
     for owner, action in ((type(spark.range(0)), "collect"), (DataFrameWriter, "parquet"), (DataFrameWriter, "text")):
         monkeypatch.setattr(owner, action, after_a_loss(getattr(owner, action)))
+
+
+@pytest.fixture
+def run_alone(monkeypatch):
+    """The ids of the entries that get Spark jobs of their own."""
+    run, ids = Worker._run, []
+
+    def noted(worker, entry, uploads):
+        ids.append(entry.entry_id)
+        return run(worker, entry, uploads)
+
+    monkeypatch.setattr(Worker, "_run", noted)
+    return ids
+
+
+@pytest.fixture
+def waves_of_any_size(monkeypatch):
+    monkeypatch.setattr("rowmill.worker.queue.SHORT_QUEUE", 0)
+    monkeypatch.setattr("rowmill.worker.waves.MIN_WAVE", 1)
+    monkeypatch.setattr("rowmill.plans.batch.PIECE_BYTES", 64)
