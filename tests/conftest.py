@@ -89,3 +89,9 @@ def waves_of_any_size(monkeypatch):
     monkeypatch.setattr("rowmill.worker.queue.SHORT_QUEUE", 0)
     monkeypatch.setattr("rowmill.worker.waves.MIN_WAVE", 1)
     monkeypatch.setattr("rowmill.plans.batch.PIECE_BYTES", 64)
+
+
+@pytest.fixture
+def all_files_are_large(monkeypatch, waves_of_any_size):
+    monkeypatch.setattr("rowmill.worker.waves.MAX_SHARED_BYTES", 50)
+    monkeypatch.setattr("rowmill.plans.batch.LONG_FILE_BYTES", 50)
